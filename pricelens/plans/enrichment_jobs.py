@@ -52,10 +52,11 @@ def price_period_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_PERIOD_ADJUSTMENT_SQL = """
-WITH m AS (
-  SELECT l.invoice_id, l.loaded_at, l.selling_price, l.invoice_date, l.rowid AS rid,
+WITH l AS (SELECT *, row_number() OVER () AS rid FROM invoice_lines),
+m AS (
+  SELECT l.invoice_id, l.loaded_at, l.selling_price, l.invoice_date, l.rid,
          arg_min(p.period_id, p.priority) AS period_id, arg_min(p.multiplier, p.priority) AS multiplier
-  FROM invoice_lines l LEFT JOIN price_periods p ON l.invoice_date BETWEEN p.start_date AND p.end_date
+  FROM l LEFT JOIN price_periods p ON l.invoice_date BETWEEN p.start_date AND p.end_date
   GROUP BY ALL)
 SELECT invoice_id, loaded_at, period_id, coalesce(multiplier, 1.0) AS multiplier,
        selling_price * coalesce(multiplier, 1.0) AS adjusted_price FROM m

@@ -61,7 +61,7 @@ WITH c AS (
                                             WHEN month(invoice_date) IN (6, 7, 8, 9) THEN 'Monsoon'
                                             WHEN month(invoice_date) IN (10, 11) THEN 'Post-Monsoon'
                                             ELSE 'Winter' END) THEN 'calendar_mismatch' END,
-    CASE WHEN abs(revenue - quantity * selling_price) > 0.015 THEN 'bad_revenue' END], x -> x IS NOT NULL))
+    CASE WHEN abs(revenue - quantity * selling_price) > 0.015 THEN 'bad_revenue' END], lambda x: x IS NOT NULL))
     AS reasons
   FROM invoice_lines)
 SELECT invoice_id, loaded_at, len(reasons) = 0 AS is_valid, reasons FROM c
