@@ -109,7 +109,8 @@ def _best_split(Xn: np.ndarray, yn: np.ndarray, wn: np.ndarray):
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = left_s ** 2 / left_w + right_s ** 2 / right_w
     gain = np.where(valid, gain, -np.inf)
-    pos, feature = divmod(int(np.argmax(gain)), p)
+    # Ties go to the first feature, then the lowest threshold.
+    feature, pos = divmod(int(np.argmax(gain.T)), m - 1)
     threshold = 0.5 * (xs[pos, feature] + xs[pos + 1, feature])
     if threshold >= xs[pos + 1, feature]:
         threshold = xs[pos, feature]
@@ -161,17 +162,123 @@ def predict_tree(tree, X: np.ndarray) -> np.ndarray:
     return value[node]
 
 
+def _grow_forest(X: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: int):
+    """Grow all trees of a forest together, one depth level at a time.
+
+    ``weights[t, i]`` is how often row i is in tree t's bootstrap sample. At
+    each level the sampled (tree, row) instances are ordered by node and, per
+    feature, by value (a stable radix sort of presorted instances), so running
+    sums within each node give the squared-error reduction of every threshold
+    of every node of every tree in a few array passes.
+    """
+    n_trees, _ = weights.shape
+    n_features = X.shape[1]
+    tree_of, row_of = np.nonzero(weights)
+    w = weights[tree_of, row_of].astype(float)
+    yv = y[row_of]
+    wy = w * yv
+    presorted = [np.argsort(X[row_of, f], kind="stable") for f in range(n_features)]
+    node = tree_of.copy()
+    feature = np.full(n_trees, -1, dtype=np.int64)
+    threshold = np.zeros(n_trees)
+    left = np.full(n_trees, -1, dtype=np.int64)
+    right = np.full(n_trees, -1, dtype=np.int64)
+    value = np.bincount(node, wy, n_trees) / np.bincount(node, w, n_trees)
+    lo, hi = 0, n_trees
+    for _ in range(max_depth):
+        k = hi - lo
+        in_level = (node >= lo) & (node < hi)
+        if not in_level.any():
+            break
+        # Instances of finished leaves sort last and are ignored.
+        local = np.where(in_level, node - lo, k).astype(np.uint16 if k < 65535 else np.int64)
+        total_w = np.bincount(local, w, k + 1)[:k]
+        total_s = np.bincount(local, wy, k + 1)[:k]
+        total_ss = np.bincount(local, wy * yv, k + 1)[:k]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            impurity = total_ss / total_w - (total_s / total_w) ** 2
+        best_gain = np.full(k, -np.inf)
+        best_feature = np.full(k, -1, dtype=np.int64)
+        best_threshold = np.zeros(k)
+        for f in range(n_features):
+            order = presorted[f][np.argsort(local[presorted[f]], kind="stable")]
+            s_node = local[order].astype(np.int64)
+            keep = s_node < k
+            order, s_node = order[keep], s_node[keep]
+            s_x = X[row_of[order], f]
+            cum_w = np.cumsum(w[order])
+            cum_s = np.cumsum(wy[order])
+            starts = np.flatnonzero(np.r_[True, s_node[1:] != s_node[:-1]])
+            lengths = np.diff(np.r_[starts, s_node.size])
+            base_w = np.repeat(cum_w[starts] - w[order][starts], lengths)
+            base_s = np.repeat(cum_s[starts] - wy[order][starts], lengths)
+            left_w, left_s = cum_w - base_w, cum_s - base_s
+            seg_w, seg_s = total_w[s_node], total_s[s_node]
+            right_w, right_s = seg_w - left_w, seg_s - left_s
+            nxt_x = np.r_[s_x[1:], np.inf]
+            same = np.r_[s_node[1:] == s_node[:-1], False]
+            valid = same & (nxt_x > s_x) & (right_w > 1e-12)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = np.where(valid, left_s ** 2 / left_w + right_s ** 2 / right_w, -np.inf)
+            seg_best = np.maximum.reduceat(gain, starts)
+            hits = np.flatnonzero(gain == np.repeat(seg_best, lengths))
+            segs, first = np.unique(s_node[hits], return_index=True)
+            pos = hits[first]
+            top = gain[pos]
+            # A later feature must beat the best so far by more than rounding noise.
+            better = top > best_gain[segs] + 1e-12 * np.abs(best_gain[segs])
+            segs, pos, top = segs[better], pos[better], top[better]
+            best_gain[segs] = top
+            best_feature[segs] = f
+            best_threshold[segs] = 0.5 * (s_x[pos] + nxt_x[pos])
+        split = np.isfinite(best_gain) & (impurity > 1e-12)
+        chosen = np.flatnonzero(split)
+        if chosen.size == 0:
+            break
+        child_left = hi + 2 * np.arange(chosen.size)
+        n_new = 2 * chosen.size
+        feature = np.concatenate([feature, np.full(n_new, -1, dtype=np.int64)])
+        threshold = np.concatenate([threshold, np.zeros(n_new)])
+        left = np.concatenate([left, np.full(n_new, -1, dtype=np.int64)])
+        right = np.concatenate([right, np.full(n_new, -1, dtype=np.int64)])
+        feature[lo + chosen] = best_feature[chosen]
+        threshold[lo + chosen] = best_threshold[chosen]
+        left[lo + chosen] = child_left
+        right[lo + chosen] = child_left + 1
+        moving = np.flatnonzero(in_level)
+        moving = moving[feature[node[moving]] >= 0]
+        at = node[moving]
+        goes_left = X[row_of[moving], feature[at]] <= threshold[at]
+        node[moving] = np.where(goes_left, left[at], right[at])
+        size = hi + n_new
+        sums_w = np.bincount(node, w, size)
+        sums_s = np.bincount(node, wy, size)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            value = np.concatenate([value, (sums_s / sums_w)[hi:size]])
+        lo, hi = hi, size
+    return feature, threshold, left, right, value
+
+
 def fit_predict_forest(X, y, X_new, n_trees: int, max_depth: int, seed: int) -> np.ndarray:
-    """Average of bootstrapped trees using all features (Breiman, 2001)."""
+    """Average of bootstrapped squared-error trees using all features (Breiman, 2001)."""
     rng = np.random.default_rng(seed)
     n = y.size
-    total = np.zeros(X_new.shape[0])
-    for _ in range(n_trees):
-        counts = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
-        keep = counts > 0
-        tree = grow_tree(X[keep], y[keep], counts[keep], max_depth)
-        total += predict_tree(tree, X_new)
-    return total / n_trees
+    draws = rng.integers(0, n, size=(n_trees, n))
+    weights = np.zeros((n_trees, n))
+    np.add.at(weights, (np.repeat(np.arange(n_trees), n), draws.ravel()), 1.0)
+    feature, threshold, left, right, value = _grow_forest(X, y, weights, max_depth)
+    m = X_new.shape[0]
+    node = np.repeat(np.arange(n_trees)[:, None], m, axis=1)
+    cols = np.broadcast_to(np.arange(m), (n_trees, m))
+    for _ in range(max_depth):
+        f = feature[node]
+        internal = f >= 0
+        if not internal.any():
+            break
+        x = X_new[cols, np.where(internal, f, 0)]
+        nxt = np.where(x <= threshold[node], left[node], right[node])
+        node = np.where(internal, nxt, node)
+    return value[node].mean(axis=0)
 
 
 def fit_predict_boosting(X, y, X_new, n_trees: int, max_depth: int, rate: float) -> np.ndarray:

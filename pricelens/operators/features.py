@@ -138,12 +138,18 @@ PANEL_COLUMNS = (
 
 def weekly_demand_panel(lines: DataFrame, date_col: str = "invoice_date",
                         covid_start: str = config.COVID_START, covid_end: str = config.COVID_END,
-                        drought_years: Sequence[int] = config.MODEL_DROUGHT_YEARS) -> DataFrame:
+                        drought_years: Sequence[int] = config.MODEL_DROUGHT_YEARS,
+                        partitions: int | None = None) -> DataFrame:
     """Invoice lines to the modelling panel: keys, controls, weekly roll-up, logs, lags.
 
     Lines shuffle once on (product, week) after partial aggregation; the much
-    smaller panel then shuffles on product for the lag window.
+    smaller panel then shuffles on product into ``partitions`` parts (default:
+    twice the default parallelism) for the lag window. That fixed count is
+    kept by adaptive execution, so the per-product model fits downstream run
+    spread over the cluster instead of in the one task a byte-sized merge
+    of this small table would give.
     """
+    n_parts = partitions or 2 * lines.sparkSession.sparkContext.defaultParallelism
     keyed = (lines.select("product_name", "specification", date_col, "quantity", "revenue", "selling_price")
              .transform(create_product_id)
              .transform(add_week_id, date_col=date_col)
@@ -152,6 +158,7 @@ def weekly_demand_panel(lines: DataFrame, date_col: str = "invoice_date",
              .transform(add_drought_flag, date_col=date_col, drought_years=drought_years))
     panel = (weekly_aggregation(keyed)
              .transform(prepare_elasticity_features)
+             .repartition(n_parts, "product_id")
              .transform(add_lagged_features)
              .transform(drop_na_lags))
     return panel.select(*PANEL_COLUMNS)

@@ -76,15 +76,23 @@ def _fit_product(pdf: pd.DataFrame, models: Sequence[str], features: Sequence[st
 def model_predictions(panel: DataFrame, models: Sequence[str] = config.LINEAR_MODELS,
                       min_rows: int = config.MIN_PANEL_ROWS, test_size: float = config.TEST_SIZE,
                       features: Sequence[str] = config.FEATURES, target: str = config.TARGET,
-                      params: dict | None = None) -> DataFrame:
+                      params: dict | None = None, fit_partitions: int | None = None) -> DataFrame:
     """Held-out predictions of each model for every eligible product.
 
     Products with fewer than ``min_rows`` panel rows are skipped. The split is
     computed in Spark; only the rows and columns the fit needs cross to Python.
+
+    The panel is small in bytes but costly per row to fit, so it is spread
+    over ``fit_partitions`` tasks (default: twice the default parallelism) by
+    product; an explicit partition count keeps adaptive execution from
+    merging the fits into a single task. The split window and the grouped fit
+    reuse that partitioning.
     """
     settings = dict(MODEL_PARAMS, **(params or {}))
     models, features = tuple(models), tuple(features)
-    split = add_split_columns(panel, test_size).filter(F.col("n_rows") >= min_rows)
+    n_parts = fit_partitions or 2 * panel.sparkSession.sparkContext.defaultParallelism
+    spread = panel.repartition(n_parts, "product_id")
+    split = add_split_columns(spread, test_size).filter(F.col("n_rows") >= min_rows)
     inputs = split.select("product_id", "week_id", "is_train", *features, target)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
