@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Money and percentages are stored as doubles that stand for short decimals.
+_AS_DECIMAL = "decimal(38,12)"
+
 
 def round_half_even(col: Column, places: int = 2) -> Column:
-    """Round a double half to even on its binary value, like NumPy's ``round``.
+    """Round half to even on the decimal value a number stands for; returns a double.
 
-    ``bround`` rounds the shortest decimal text of a double, so 2.675 (stored
-    just below 2.675) would go up; scaling and ``rint`` keeps it at 2.67.
+    A double is first read as its shortest decimal text (2.675 stays 2.675,
+    not the binary value just below it), so ties are judged on the decimal
+    the data means. Exact decimal inputs are rounded as they are.
     """
-    scale = float(10 ** places)
-    return F.rint(col * F.lit(scale)) / F.lit(scale)
+    return F.bround(col.cast(_AS_DECIMAL), places).cast("double")
+
+
+def exact_percent(part: Column, whole: Column, places: int) -> Column:
+    """``100 * part / whole`` computed in decimals and rounded half to even; null if whole is 0."""
+    ratio = F.try_divide(part.cast(_AS_DECIMAL) * F.lit(100), whole.cast(_AS_DECIMAL))
+    return F.bround(ratio, places).cast("double")
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

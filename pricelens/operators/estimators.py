@@ -226,7 +226,9 @@ def _grow_forest(X: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: i
             pos = hits[first]
             top = gain[pos]
             # A later feature must beat the best so far by more than rounding noise.
-            better = top > best_gain[segs] + 1e-12 * np.abs(best_gain[segs])
+            so_far = best_gain[segs]
+            margin = np.where(np.isfinite(so_far), 1e-12 * np.abs(so_far), 0.0)
+            better = top > so_far + margin
             segs, pos, top = segs[better], pos[better], top[better]
             best_gain[segs] = top
             best_feature[segs] = f

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens import config
-from pricelens.functions.numeric import round_half_even
+from pricelens.functions.numeric import exact_percent, round_half_even
 
 
 def _total(value: str) -> Column:
@@ -26,8 +26,8 @@ def _count() -> Column:
 
 
 def exact_mean(name: str) -> Column:
-    """Mean of a two-decimal money column computed exactly, returned as double."""
-    return (F.sum(F.col(name).cast("decimal(18,2)")) / F.count(F.col(name))).cast("double")
+    """Mean of a two-decimal money column as an exact decimal, independent of summation order."""
+    return F.sum(F.col(name).cast("decimal(18,2)")) / F.count(F.col(name))
 
 
 def grouped_total(df: DataFrame, keys: Sequence[str], value: str = "revenue", out: str = "revenue") -> DataFrame:
@@ -161,9 +161,8 @@ def share_of_total(df: DataFrame, value_col: str, out: str = "percent", places:
     The total is a scalar subquery over ``df``; the percentage is null when
     the total is 0.
     """
-    total = df.agg(F.sum(value_col)).scalar()
-    pct = F.try_divide(F.lit(100.0) * F.col(value_col).cast("double"), total.cast("double"))
-    return df.withColumn(out, round_half_even(pct, places))
+    total = df.agg(F.sum(F.col(value_col).cast("decimal(38,12)"))).scalar()
+    return df.withColumn(out, exact_percent(F.col(value_col), total, places))
 
 
 def _top(df: DataFrame, n: int, value: str, key: str) -> DataFrame:

@@ -64,14 +64,21 @@ def attach_elasticity(baseline: DataFrame, elasticities: DataFrame) -> DataFrame
 
 
 def attach_pricing_rules(df: DataFrame, rules: DataFrame, category_col: str = "product_category") -> DataFrame:
-    """Add the limits of each row's lower-cased category; a category without rules fails the job."""
-    lookup = bounded_broadcast(rules.select(
-        F.col("category").alias("_rule_category"), "max_abs_increase", "max_pct_increase", "max_unit_drop"))
+    """Add the limits of each row's lower-cased category; a category without rules fails the job.
+
+    The failure is raised from the category column and every limit column,
+    so any output that carries the category or uses a limit reports the
+    missing category by name.
+    """
+    limits = ("max_abs_increase", "max_pct_increase", "max_unit_drop")
+    lookup = bounded_broadcast(rules.select(F.col("category").alias("_rule_category"), *limits))
     joined = df.join(lookup, F.lower(F.col(category_col)) == F.col("_rule_category"), "left")
-    missing = F.raise_error(F.concat(F.lit("no pricing rule for category: "),
-                                     F.coalesce(F.col(category_col), F.lit("null"))))
-    checked = F.when(F.col("_rule_category").isNull(), missing).otherwise(F.col("max_unit_drop"))
-    return joined.withColumn("max_unit_drop", checked.cast("double")).drop("_rule_category")
+    missing = F.col("_rule_category").isNull()
+    error = F.raise_error(F.concat(F.lit("no pricing rule for category: "),
+                                   F.coalesce(F.col(category_col), F.lit("null"))))
+    checked = {c: F.when(missing, error).otherwise(F.col(c)).cast("double") for c in limits}
+    checked[category_col] = F.when(missing, error).otherwise(F.col(category_col)).cast("string")
+    return joined.withColumns(checked).drop("_rule_category")
 
 
 def max_price(base_price: Column, max_abs_increase: Column, max_pct_increase: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.numeric import round_half_even
+from pricelens.functions.numeric import exact_percent
 
 
 def dataset_shape(df: DataFrame) -> DataFrame:
@@ -43,8 +43,8 @@ def price_below_cost_cases(df: DataFrame) -> DataFrame:
     """Lines sold below unit cost and their percentage of all lines (2 places)."""
     below, rows = _below_cost(df)
     agg = df.agg(below.alias("count"), rows.alias("_rows"))
-    pct = F.try_divide(F.lit(100.0) * F.col("count"), F.col("_rows").cast("double"))
-    return agg.select(F.col("count").cast("long"), round_half_even(pct, 2).alias("percentage"))
+    return agg.select(F.col("count").cast("long"),
+                      exact_percent(F.col("count"), F.col("_rows"), 2).alias("percentage"))
 
 
 def data_quality_summary(df: DataFrame, date_col: str = "invoice_date") -> DataFrame:
@@ -52,8 +52,8 @@ def data_quality_summary(df: DataFrame, date_col: str = "invoice_date") -> DataF
     below, rows = _below_cost(df)
     agg = df.agg(rows.alias("n_rows"), F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date"),
                  below.alias("below_cost_count"))
-    pct = F.try_divide(F.lit(100.0) * F.col("below_cost_count"), F.col("n_rows").cast("double"))
+    pct = exact_percent(F.col("below_cost_count"), F.col("n_rows"), 2)
     return agg.select(
         F.col("n_rows").cast("long"), F.lit(len(df.columns)).cast("long").alias("n_columns"),
         "min_date", "max_date", F.col("below_cost_count").cast("long"),
-        round_half_even(pct, 2).alias("below_cost_pct"))
+        pct.alias("below_cost_pct"))

@@ -177,8 +177,12 @@ def avg_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AVG_PRICE_TREND_SQL = """
-SELECT year, round_even(avg(selling_price), 2) AS avg_selling_price FROM invoice_lines
-WHERE year IS NOT NULL GROUP BY year ORDER BY year
+WITH c AS (SELECT year, sum(round(selling_price * 100)::HUGEINT) AS s, count(*) AS n FROM invoice_lines
+           WHERE year IS NOT NULL GROUP BY year),
+q AS (SELECT year, s // n AS q, s % n AS r, n FROM c)
+SELECT year, (q + CASE WHEN 2 * r > n THEN 1 WHEN 2 * r = n THEN q % 2 ELSE 0 END)::DOUBLE / 100
+       AS avg_selling_price
+FROM q ORDER BY year
 """
 
 
