@@ -36,7 +36,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list[s
     out = df.orderBy(*order_by) if order_by else df
     writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Keep free text exactly: names can carry leading and trailing spaces.
+        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
