@@ -188,6 +188,23 @@ def customer_revenue_percent(df: DataFrame) -> DataFrame:
     return share_of_total(customer_revenue_share(df), "revenue").orderBy(F.desc("revenue"), "customer_type")
 
 
+def customer_transaction_percent(df: DataFrame) -> DataFrame:
+    """Lines per customer type with each type's percentage of all typed lines."""
+    return share_of_total(customer_transaction_share(df), "transactions").orderBy(
+        F.desc("transactions"), "customer_type")
+
+
+def category_revenue_percent(df: DataFrame) -> DataFrame:
+    """Revenue per product category with each category's percentage of the total."""
+    return share_of_total(category_revenue_share(df), "revenue").orderBy("revenue", "product_category")
+
+
+def top_product_revenue_percent(df: DataFrame, n: int = 5) -> DataFrame:
+    """Revenue of the ``n`` top-earning product names and each one's share of those ``n``."""
+    top = top_products_by_revenue(df, n).select("product_name", "revenue")
+    return share_of_total(top, "revenue").orderBy(F.desc("revenue"), "product_name")
+
+
 def top_product_transaction_percent(df: DataFrame, n: int = 5) -> DataFrame:
     """Lines of the ``n`` most sold product names and each one's share of those ``n``."""
     top = top_products_by_transactions(df, n).select("product_name", "transactions")

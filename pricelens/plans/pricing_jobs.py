@@ -92,6 +92,11 @@ def price_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, optimized_prices(spark, data_dir), "price_optimization", "optimized")
 
 
+def price_optimization_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed-form revenue-maximising price per product within its limits (no random search)."""
+    return optimized_prices(spark, data_dir, method="exact")
+
+
 def pricing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final recommendation report, checked against the guardrails, then written.
 

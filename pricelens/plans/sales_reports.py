@@ -339,6 +339,47 @@ FROM r ORDER BY transactions DESC, product_name
 """
 
 
+def customer_transaction_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer type's percentage of invoice lines."""
+    return metrics.customer_transaction_percent(_lines(spark, data_dir))
+
+
+CUSTOMER_TRANSACTION_PERCENT_SQL = """
+WITH r AS (SELECT customer_type, count(*)::BIGINT AS transactions FROM invoice_lines
+           WHERE customer_type IS NOT NULL GROUP BY customer_type)
+SELECT customer_type, transactions, round_even(100.0 * transactions / sum(transactions) OVER (), 1) AS percent
+FROM r ORDER BY transactions DESC, customer_type
+"""
+
+
+def category_revenue_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product category's percentage of revenue."""
+    return metrics.category_revenue_percent(_lines(spark, data_dir))
+
+
+CATEGORY_REVENUE_PERCENT_SQL = """
+WITH r AS (SELECT product_category, coalesce(sum(revenue), 0) AS revenue FROM invoice_lines
+           WHERE product_category IS NOT NULL GROUP BY product_category)
+SELECT product_category, revenue,
+       CASE WHEN sum(revenue) OVER () = 0 THEN NULL
+            ELSE round_even(100.0 * revenue / sum(revenue) OVER (), 1) END AS percent
+FROM r ORDER BY revenue, product_category
+"""
+
+
+def top_product_revenue_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of revenue among the five top-earning product names."""
+    return metrics.top_product_revenue_percent(_lines(spark, data_dir), 5)
+
+
+TOP_PRODUCT_REVENUE_PERCENT_SQL = """
+WITH r AS (SELECT product_name, coalesce(sum(revenue), 0) AS revenue FROM invoice_lines
+           WHERE product_name IS NOT NULL GROUP BY product_name ORDER BY revenue DESC, product_name LIMIT 5)
+SELECT product_name, revenue, round_even(100.0 * revenue / sum(revenue) OVER (), 1) AS percent
+FROM r ORDER BY revenue DESC, product_name
+"""
+
+
 def preview_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five lines in arrival order."""
     return metrics.preview(_lines(spark, data_dir), 5)
