@@ -47,9 +47,9 @@ def add_week_id(df: DataFrame, date_col: str = "invoice_date",
     reset, so a product's missing weeks leave gaps. The earliest date is a
     scalar subquery: one extra pass over the date column only.
     """
-    earliest = df.agg(F.min(date_col)).scalar()
+    first = df.agg(F.min(date_col).alias("_first_day")).select(
+        week_start(F.col("_first_day"), week_end)).scalar()
     start = week_start(F.col(date_col), week_end)
-    first = week_start(earliest, week_end)
     return df.withColumns({
         "week_start_date": start,
         "week_id": (F.datediff(start, first) / F.lit(7)).cast("long") + F.lit(1),

@@ -156,12 +156,13 @@ def category_price_revenue(df: DataFrame) -> DataFrame:
 
 
 def share_of_total(df: DataFrame, value_col: str, out: str = "percent", places: int = 1) -> DataFrame:
-    """Each row's percentage of the column total over the rows given.
+    """Each row's percentage of the column total over the rows given (null when the total is 0).
 
-    The total is a scalar subquery over ``df``; the percentage is null when
-    the total is 0.
+    Meant for aggregated results (one row per customer type, category or top
+    product), whose row count is bounded by the number of groups: the total
+    is a window over that small table, so the underlying lines are scanned once.
     """
-    total = df.agg(F.sum(F.col(value_col).cast("decimal(38,12)"))).scalar()
+    total = F.sum(F.col(value_col).cast("decimal(38,12)")).over(Window.partitionBy())
     return df.withColumn(out, exact_percent(F.col(value_col), total, places))
 
 
@@ -185,18 +186,20 @@ def top_products_by_transactions(df: DataFrame, n: int = 5) -> DataFrame:
 
 def customer_revenue_percent(df: DataFrame) -> DataFrame:
     """Revenue per customer type with its percentage of the total."""
-    return share_of_total(customer_revenue_share(df), "revenue").orderBy(F.desc("revenue"), "customer_type")
+    totals = grouped_total(df, ["customer_type"])
+    return share_of_total(totals, "revenue").orderBy(F.desc("revenue"), "customer_type")
 
 
 def customer_transaction_percent(df: DataFrame) -> DataFrame:
     """Lines per customer type with each type's percentage of all typed lines."""
-    return share_of_total(customer_transaction_share(df), "transactions").orderBy(
-        F.desc("transactions"), "customer_type")
+    counts = grouped_count(df, ["customer_type"])
+    return share_of_total(counts, "transactions").orderBy(F.desc("transactions"), "customer_type")
 
 
 def category_revenue_percent(df: DataFrame) -> DataFrame:
     """Revenue per product category with each category's percentage of the total."""
-    return share_of_total(category_revenue_share(df), "revenue").orderBy("revenue", "product_category")
+    totals = grouped_total(df, ["product_category"])
+    return share_of_total(totals, "revenue").orderBy("revenue", "product_category")
 
 
 def top_product_revenue_percent(df: DataFrame, n: int = 5) -> DataFrame:
