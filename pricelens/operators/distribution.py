@@ -8,47 +8,42 @@ from pyspark.sql import functions as F
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _value_at_rank(rank):
-    """Smallest value whose cumulative count exceeds a 0-based rank."""
-    return F.min(F.when(F.col("_cum") > rank, F.col("_v")))
-
-
 def price_distribution_by_category(df: DataFrame, value: str = "selling_price",
                                    group: str = "product_category") -> DataFrame:
     """Exact quartiles (linear interpolation), whiskers and outlier count per group.
 
-    Rows are first reduced to (group, value, count); a running count over each
-    group's distinct values locates the order statistics. A group's work is
-    bounded by its number of distinct values, not its number of rows, so a hot
-    category does not pull its lines into one task.
+    Rows are first reduced to (group, value, count) with map-side partial
+    counts. One shuffle by group then brings each group's distinct values
+    together; running counts locate the order statistics, and the fences,
+    whiskers and outliers are computed over the same partitions without
+    another shuffle. A group's work is bounded by its number of distinct
+    values, not its number of rows, so a hot category does not pull its
+    lines into one task.
     """
     counts = (df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
               .dropna().groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ordered = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("_g")
-    ranked = counts.withColumns({"_cum": F.sum("_c").over(ordered), "_n": F.sum("_c").over(whole)})
-    aggs = []
-    for i, p in enumerate(QUARTILES):
+    running = whole.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
+    names = ("q1", "median", "q3")
+    for name, p in zip(names, QUARTILES):
         pos = F.lit(p) * (F.col("_n") - 1)
         lo = F.floor(pos)
-        aggs += [_value_at_rank(lo).alias(f"_lo{i}"), _value_at_rank(lo + 1).alias(f"_hi{i}"),
-                 F.max(pos - lo).alias(f"_f{i}")]
-    stats = ranked.groupBy("_g").agg(*aggs)
-    names = ("q1", "median", "q3")
-    for i, name in enumerate(names):
-        hi = F.coalesce(F.col(f"_hi{i}"), F.col(f"_lo{i}"))
-        stats = stats.withColumn(name, F.col(f"_lo{i}") + (hi - F.col(f"_lo{i}")) * F.col(f"_f{i}"))
+        at_lo = F.min(F.when(F.col("_cum") > lo, F.col("_v"))).over(whole)
+        at_hi = F.min(F.when(F.col("_cum") > lo + 1, F.col("_v"))).over(whole)
+        ranked = ranked.withColumns({f"_{name}_lo": at_lo, f"_{name}_hi": at_hi, f"_{name}_f": pos - lo})
+    for name in names:
+        lo, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_f")
+        ranked = ranked.withColumn(name, lo + (F.coalesce(F.col(f"_{name}_hi"), lo) - lo) * frac)
     iqr = F.col("q3") - F.col("q1")
-    stats = stats.select("_g", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_low_fence"),
-                         (F.col("q3") + 1.5 * iqr).alias("_high_fence"))
-    fenced = counts.join(stats, "_g")
-    inside = F.col("_v").between(F.col("_low_fence"), F.col("_high_fence"))
-    whiskers = fenced.groupBy("_g", "q1", "median", "q3").agg(
+    inside = F.col("_v").between(F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr)
+    stats = ranked.groupBy("_g").agg(
+        F.max("q1").alias("q1"), F.max("median").alias("median"), F.max("q3").alias("q3"),
         F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
         F.sum(F.when(~inside, F.col("_c")).otherwise(F.lit(0))).alias("n_outliers"),
     )
-    return whiskers.select(
+    return stats.select(
         F.col("_g").alias(group), "q1", "median", "q3", "lower_whisker", "upper_whisker",
         F.col("n_outliers").cast("long")).orderBy(group)
 

@@ -16,7 +16,9 @@ from pricelens.sources.writers import write_table
 def ingest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load invoice lines with the declared schema and write them as the sales table in date order."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    return publish(spark, lines, "ingest_invoice_lines", "invoice_lines", order_by=["invoice_date"])
+    # Ties within a date are broken by id and arrival so a busy day spreads over several tasks.
+    return publish(spark, lines, "ingest_invoice_lines", "invoice_lines",
+                   order_by=["invoice_date", "invoice_id", "loaded_at"])
 
 
 def invoice_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list[s
 
 
 def write_transactions(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write invoice lines in date order."""
-    return write_table(df, path, fmt, order_by=["invoice_date"])
+    """Write invoice lines in date order.
+
+    The id and arrival time break ties within a date, which also lets the
+    range partitioner split a very busy day across several tasks.
+    """
+    return write_table(df, path, fmt, order_by=["invoice_date", "invoice_id", "loaded_at"])
 
 
 def write_elasticities(df: DataFrame, path: str, fmt: str = "parquet") -> str:
