@@ -112,6 +112,7 @@ def _best_split(Xn: np.ndarray, yn: np.ndarray, wn: np.ndarray):
     # Ties go to the first feature, then the lowest threshold.
     feature, pos = divmod(int(np.argmax(gain.T)), m - 1)
     threshold = 0.5 * (xs[pos, feature] + xs[pos + 1, feature])
+    # Neighbouring values can be so close that their midpoint rounds up to the larger one.
     if threshold >= xs[pos + 1, feature]:
         threshold = xs[pos, feature]
     return feature, float(threshold)
@@ -232,7 +233,9 @@ def _grow_forest(X: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: i
             segs, pos, top = segs[better], pos[better], top[better]
             best_gain[segs] = top
             best_feature[segs] = f
-            best_threshold[segs] = 0.5 * (s_x[pos] + nxt_x[pos])
+            cut = 0.5 * (s_x[pos] + nxt_x[pos])
+            # Neighbouring values can be so close that their midpoint rounds up to the larger one.
+            best_threshold[segs] = np.where(cut >= nxt_x[pos], s_x[pos], cut)
         split = np.isfinite(best_gain) & (impurity > 1e-12)
         chosen = np.flatnonzero(split)
         if chosen.size == 0:
