@@ -136,27 +136,59 @@ PANEL_COLUMNS = (
 )
 
 
+def _weekly_rollup(lines: DataFrame, date_col: str, covid_start: str, covid_end: str,
+                   drought_years: Sequence[int]) -> DataFrame:
+    """``weekly_aggregation`` computed in two stages so keys are built per pair, not per line.
+
+    Lines are first summed per raw (name, specification, week) - sums and
+    counts, which merge exactly - and only those far fewer rows get the
+    regular-expression product key before the final roll-up per
+    (product_id, week_id).
+    """
+    dated = (lines.select("product_name", "specification", date_col, "quantity", "revenue", "selling_price")
+             .transform(add_week_id, date_col=date_col)
+             .transform(add_seasonality, date_col=date_col)
+             .transform(add_covid_flag, date_col=date_col, start=covid_start, end=covid_end)
+             .transform(add_drought_flag, date_col=date_col, drought_years=drought_years))
+    per_pair = dated.groupBy("product_name", "specification", "week_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("selling_price").alias("_price_sum"),
+        F.count("selling_price").alias("_price_n"),
+        F.max("covid_flag").alias("covid_flag"),
+        F.sum("drought_flag").alias("_drought_sum"),
+        F.sum("month_sin").alias("_sin_sum"),
+        F.sum("month_cos").alias("_cos_sum"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    n = F.sum("_n").cast("double")
+    return create_product_id(per_pair).groupBy("product_id", "week_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("revenue").alias("revenue"),
+        F.try_divide(F.sum("_price_sum"), F.sum("_price_n").cast("double")).alias("avg_price"),
+        F.max("covid_flag").alias("covid_flag"),
+        (F.sum("_drought_sum") / n).alias("drought_index"),
+        (F.sum("_sin_sum") / n).alias("month_sin"),
+        (F.sum("_cos_sum") / n).alias("month_cos"),
+    )
+
+
 def weekly_demand_panel(lines: DataFrame, date_col: str = "invoice_date",
                         covid_start: str = config.COVID_START, covid_end: str = config.COVID_END,
                         drought_years: Sequence[int] = config.MODEL_DROUGHT_YEARS,
                         partitions: int | None = None) -> DataFrame:
     """Invoice lines to the modelling panel: keys, controls, weekly roll-up, logs, lags.
 
-    Lines shuffle once on (product, week) after partial aggregation; the much
-    smaller panel then shuffles on product into ``partitions`` parts (default:
-    twice the default parallelism) for the lag window. That fixed count is
-    kept by adaptive execution, so the per-product model fits downstream run
-    spread over the cluster instead of in the one task a byte-sized merge
-    of this small table would give.
+    Lines shuffle once, after map-side partial sums, on (name, specification,
+    week); the product-week roll-up and the lag window then work on rows that
+    number products times weeks. The panel shuffles on product into
+    ``partitions`` parts (default: twice the default parallelism) for the lag
+    window. That fixed count is kept by adaptive execution, so the
+    per-product model fits downstream run spread over the cluster instead of
+    in the one task a byte-sized merge of this small table would give.
     """
     n_parts = partitions or 2 * lines.sparkSession.sparkContext.defaultParallelism
-    keyed = (lines.select("product_name", "specification", date_col, "quantity", "revenue", "selling_price")
-             .transform(create_product_id)
-             .transform(add_week_id, date_col=date_col)
-             .transform(add_seasonality, date_col=date_col)
-             .transform(add_covid_flag, date_col=date_col, start=covid_start, end=covid_end)
-             .transform(add_drought_flag, date_col=date_col, drought_years=drought_years))
-    panel = (weekly_aggregation(keyed)
+    panel = (_weekly_rollup(lines, date_col, covid_start, covid_end, drought_years)
              .transform(prepare_elasticity_features)
              .repartition(n_parts, "product_id")
              .transform(add_lagged_features)
