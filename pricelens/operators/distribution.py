@@ -91,3 +91,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 20) -> DataFram
     return (spine.join(counted, "bin", "left")
             .select("bin", "bin_start", "bin_end", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
             .orderBy("bin"))
+
+
+def elasticity_histogram(elasticities: DataFrame, bins: int = 20) -> DataFrame:
+    """Estimated price elasticities in ``bins`` equal-width bins."""
+    return equal_width_histogram(elasticities, "price_elasticity", bins)

@@ -238,6 +238,11 @@ def train_test_split(panel: DataFrame, test_size: float = config.TEST_SIZE,
         "product_id", "n_rows", "max_week_id", "split_week_id", "n_train", "n_test")
 
 
+def train_test_split_time(panel: DataFrame, test_size: float = config.TEST_SIZE) -> DataFrame:
+    """The panel with each row marked ``is_train`` by its product's time split."""
+    return add_split_columns(panel, test_size)
+
+
 def last_n_weeks(df: DataFrame, n_weeks: int = config.BASELINE_WEEKS,
                  date_col: str = "invoice_date", week_end: str = config.WEEK_END_DAY) -> DataFrame:
     """Rows in the latest ``n_weeks`` observed weeks of the whole table (not per product).

@@ -128,6 +128,11 @@ def category_monthly_revenue(df: DataFrame, category: str = "Motor") -> DataFram
     return grouped_total(rows, ["month"]).orderBy("revenue", "month")
 
 
+def motor_pump_monthly_revenue(df: DataFrame) -> DataFrame:
+    """Revenue of the Motor category per month of the year, smallest first."""
+    return category_monthly_revenue(df, "Motor")
+
+
 def monthly_avg_price(df: DataFrame, date_col: str = "invoice_date", value: str = "selling_price") -> DataFrame:
     """Mean price per calendar month from the first to the last month, gaps kept as nulls.
 

@@ -117,6 +117,47 @@ def evaluate_models(panel: DataFrame, models: Sequence[str] = config.ALL_MODELS,
     return mape_by_model(model_predictions(panel, models, **kwargs))
 
 
+def elasticity_ols(panel: DataFrame, **kwargs) -> DataFrame:
+    """Least-squares demand model per product; elasticity is the ``log_p`` coefficient."""
+    return evaluate_models(panel, ("OLS",), **kwargs)
+
+
+def elasticity_ridge(panel: DataFrame, alpha: float = config.RIDGE_ALPHA, **kwargs) -> DataFrame:
+    """Ridge demand model per product (``RSS + alpha * ||w||^2``)."""
+    return evaluate_models(panel, ("Ridge",), params={"ridge_alpha": alpha}, **kwargs)
+
+
+def elasticity_lasso(panel: DataFrame, alpha: float = config.LASSO_ALPHA, **kwargs) -> DataFrame:
+    """Lasso demand model per product (``RSS/2n + alpha * ||w||_1``)."""
+    return evaluate_models(panel, ("Lasso",), params={"lasso_alpha": alpha}, **kwargs)
+
+
+def elasticity_elastic_net(panel: DataFrame, alpha: float = config.ELASTIC_NET_ALPHA,
+                           l1_ratio: float = config.ELASTIC_NET_L1_RATIO, **kwargs) -> DataFrame:
+    """ElasticNet demand model per product."""
+    return evaluate_models(panel, ("ElasticNet",), params={"enet_alpha": alpha, "enet_l1_ratio": l1_ratio},
+                           **kwargs)
+
+
+def demand_random_forest(panel: DataFrame, **kwargs) -> DataFrame:
+    """Random-forest demand model per product (accuracy only; no elasticity)."""
+    return evaluate_models(panel, ("RandomForest",), **kwargs)
+
+
+def demand_gradient_boosting(panel: DataFrame, **kwargs) -> DataFrame:
+    """Gradient-boosted demand model per product (accuracy only; no elasticity)."""
+    return evaluate_models(panel, ("GradientBoosting",), **kwargs)
+
+
+def elasticity_pipeline_with_models(lines: DataFrame, date_col: str = "invoice_date",
+                                    models: Sequence[str] = config.ALL_MODELS) -> tuple[DataFrame, DataFrame]:
+    """Invoice lines to (model results, weekly panel): keys, weeks, controls, roll-up, lags, fits."""
+    from pricelens.operators.features import weekly_demand_panel
+
+    panel = weekly_demand_panel(lines, date_col=date_col)
+    return evaluate_models(panel, models), panel
+
+
 def prediction_errors(predictions: DataFrame) -> DataFrame:
     """Held-out predictions in units with their absolute percentage error."""
     actual, predicted = F.exp("log_q"), F.exp("log_q_pred")

@@ -58,6 +58,12 @@ def optimization_baseline(lines: DataFrame, n_weeks: int = config.BASELINE_WEEKS
     )
 
 
+def optimization_dataprep(lines: DataFrame, date_col: str = "invoice_date",
+                          n_weeks: int = config.BASELINE_WEEKS) -> DataFrame:
+    """Keys, weeks and the latest-weeks baseline per product (same as ``optimization_baseline``)."""
+    return optimization_baseline(lines, n_weeks, date_col)
+
+
 def attach_elasticity(baseline: DataFrame, elasticities: DataFrame) -> DataFrame:
     """Left join that adds only ``price_elasticity`` (null for products without one)."""
     return baseline.join(elasticities.select("product_id", "price_elasticity"), "product_id", "left")

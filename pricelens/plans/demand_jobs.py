@@ -8,6 +8,7 @@ from pricelens import config
 from pricelens.operators import distribution, features, models
 from pricelens.plans.publish import publish
 from pricelens.sources.readers import read_table
+from pricelens.sources.writers import write_elasticities
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,7 @@ def estimate_elasticities(spark: SparkSession, data_dir: str,
 def elasticity_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all six models per product, choose each product's best, write the elasticity table."""
     chosen = estimate_elasticities(spark, data_dir, config.ALL_MODELS)
-    return publish(spark, chosen, "elasticity_estimation", "elasticities")
+    return publish(spark, chosen, "elasticity_estimation", "elasticities", writer=write_elasticities)
 
 
 def top_models_per_product(spark: SparkSession, data_dir: str) -> DataFrame:

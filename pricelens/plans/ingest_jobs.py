@@ -10,15 +10,13 @@ from pricelens.plans.publish import publish
 from pricelens.sources import schemas
 from pricelens.sources.readers import read_table
 from pricelens.sources.storage import job_folder
-from pricelens.sources.writers import write_table
+from pricelens.sources.writers import write_table, write_transactions
 
 
 def ingest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load invoice lines with the declared schema and write them as the sales table in date order."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    # Ties within a date are broken by id and arrival so a busy day spreads over several tasks.
-    return publish(spark, lines, "ingest_invoice_lines", "invoice_lines",
-                   order_by=["invoice_date", "invoice_id", "loaded_at"])
+    return publish(spark, lines, "ingest_invoice_lines", "invoice_lines", writer=write_transactions)
 
 
 def invoice_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pricelens.plans.demand_jobs import estimate_elasticities
 from pricelens.plans.publish import publish
 from pricelens.sources.readers import read_table
 from pricelens.sources.storage import reliable_checkpoint
+from pricelens.sources.writers import write_optimized, write_recommendations
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def optimized_prices(spark: SparkSession, data_dir: str, method: str = "search",
 
 def price_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue-maximising price per product within its limits, written as the optimised table."""
-    return publish(spark, optimized_prices(spark, data_dir), "price_optimization", "optimized")
+    return publish(spark, optimized_prices(spark, data_dir), "price_optimization", "optimized",
+                   writer=write_optimized)
 
 
 def price_optimization_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,8 @@ def pricing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     optimized = reliable_checkpoint(spark, optimized_prices(spark, data_dir))
     reporting.assert_guardrails(reporting.guardrail_check(optimized, _rules(spark, data_dir)))
-    return publish(spark, reporting.recommendations(optimized), "pricing_recommendations", "recommendations")
+    return publish(spark, reporting.recommendations(optimized), "pricing_recommendations", "recommendations",
+                   writer=write_recommendations)
 
 
 def uplift_summary(spark: SparkSession, data_dir: str) -> DataFrame:

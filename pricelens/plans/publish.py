@@ -9,12 +9,15 @@ from pricelens.sources.writers import write_table
 
 
 def publish(spark: SparkSession, df: DataFrame, job: str, table: str,
-            order_by: list[str] | None = None, folder: str | None = None) -> DataFrame:
+            order_by: list[str] | None = None, folder: str | None = None, writer=None) -> DataFrame:
     """Write ``df`` as ``table`` of a run of ``job`` and return the written table.
 
     Returning the table as read back means callers see exactly what was
     stored, and the upstream plan is not run a second time.
     """
     path = f"{folder or job_folder(spark, job)}/{table}"
-    write_table(df, path, order_by=order_by)
+    if writer is None:
+        write_table(df, path, order_by=order_by)
+    else:
+        writer(df, path)
     return spark.read.schema(df.schema).parquet(path)

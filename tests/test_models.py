@@ -154,3 +154,19 @@ def test_prediction_errors_average_to_test_mape(spark):
     mape = models.mape_by_model(preds).toPandas()
     merged = errors.merge(mape, on=["product_id", "model"])
     assert np.allclose(merged["avg(abs_pct_error)"], merged["test_mape"])
+
+
+def test_pipeline_returns_results_and_panel(spark, data_root):
+    import os
+
+    from pricelens.sources.readers import read_table
+
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "invoice_lines")
+    results, panel = models.elasticity_pipeline_with_models(lines, models=("OLS", "Lasso"))
+    res = results.toPandas()
+    assert set(res.model) == {"OLS", "Lasso"}
+    eligible = panel.groupBy("product_id").count().filter("count >= 30").count()
+    assert res.product_id.nunique() == eligible
+    single = models.elasticity_ols(panel).toPandas().set_index("product_id")
+    ols = res[res.model == "OLS"].set_index("product_id")
+    assert np.allclose(single.loc[ols.index, "price_elasticity"], ols["price_elasticity"])
