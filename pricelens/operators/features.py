@@ -56,10 +56,21 @@ def add_week_id(df: DataFrame, date_col: str = "invoice_date",
     })
 
 
-def week_calendar(lines: DataFrame, date_col: str = "invoice_date") -> DataFrame:
-    """One row per distinct sales date with its week start, week id and line count."""
+def week_calendar(lines: DataFrame, date_col: str = "invoice_date",
+                  week_end: str = config.WEEK_END_DAY) -> DataFrame:
+    """One row per distinct sales date with its week start, week id and line count.
+
+    The lines are scanned once; the first week comes from a window over the
+    per-day table, whose size is bounded by the calendar, not the data.
+    """
     per_day = lines.groupBy(F.col(date_col).alias("invoice_date")).agg(F.count(F.lit(1)).alias("n_lines"))
-    return add_week_id(per_day, "invoice_date").select("invoice_date", "week_start_date", "week_id", "n_lines")
+    start = week_start(F.col("invoice_date"), week_end)
+    first = F.min(start).over(Window.partitionBy())
+    with_start = per_day.withColumn("week_start_date", start)
+    return with_start.select(
+        "invoice_date", "week_start_date",
+        ((F.datediff("week_start_date", first) / F.lit(7)).cast("long") + F.lit(1)).alias("week_id"),
+        "n_lines")
 
 
 def add_seasonality(df: DataFrame, date_col: str = "invoice_date") -> DataFrame:
