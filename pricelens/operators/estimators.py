@@ -92,24 +92,23 @@ def fit_elastic_net(X: np.ndarray, y: np.ndarray, alpha: float, l1_ratio: float
     return w, ym - float(xm @ w)
 
 
-def _best_split(Xn: np.ndarray, yn: np.ndarray, wn: np.ndarray):
-    """Feature and threshold with the largest weighted squared-error reduction."""
-    m, p = Xn.shape
-    order = np.argsort(Xn, axis=0, kind="stable")
-    xs = np.take_along_axis(Xn, order, axis=0)
-    ws = wn[order]
-    wys = (wn * yn)[order]
+def _best_split(xs: np.ndarray, ws: np.ndarray, wys: np.ndarray):
+    """Best (feature, threshold) from per-feature sorted values, weights and weighted targets.
+
+    Columns of the (rows x features) inputs are each sorted by that feature;
+    the split maximising the weighted squared-error reduction wins, ties going
+    to the first feature, then the lowest threshold.
+    """
+    m = xs.shape[0]
     left_w = np.cumsum(ws, axis=0)[:-1]
     left_s = np.cumsum(wys, axis=0)[:-1]
-    total_w, total_s = float(wn.sum()), float((wn * yn).sum())
+    total_w, total_s = left_w[-1, 0] + ws[-1, 0], left_s[-1, 0] + wys[-1, 0]
     right_w, right_s = total_w - left_w, total_s - left_s
     valid = (xs[1:] > xs[:-1]) & (left_w > 0) & (right_w > 0)
     if not valid.any():
         return None
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = left_s ** 2 / left_w + right_s ** 2 / right_w
-    gain = np.where(valid, gain, -np.inf)
-    # Ties go to the first feature, then the lowest threshold.
+        gain = np.where(valid, left_s ** 2 / left_w + right_s ** 2 / right_w, -np.inf)
     feature, pos = divmod(int(np.argmax(gain.T)), m - 1)
     threshold = 0.5 * (xs[pos, feature] + xs[pos + 1, feature])
     # Neighbouring values can be so close that their midpoint rounds up to the larger one.
@@ -118,32 +117,46 @@ def _best_split(Xn: np.ndarray, yn: np.ndarray, wn: np.ndarray):
     return feature, float(threshold)
 
 
-def grow_tree(X: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int):
-    """A depth-limited squared-error regression tree as flat node arrays."""
+def grow_tree(X: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int, order: np.ndarray | None = None):
+    """A depth-limited squared-error regression tree as flat node arrays.
+
+    ``order`` (each column of X argsorted) can be passed when many trees are
+    grown on the same rows; each node keeps its rows sorted per feature by
+    filtering its parent's order, so no node sorts again.
+    """
+    n, p = X.shape
+    if order is None:
+        order = np.argsort(X, axis=0, kind="stable")
+    cols = np.arange(p)
+    wy = weight * y
     feature, threshold, left, right, value = [], [], [], [], []
 
-    def build(idx: np.ndarray, depth: int) -> int:
+    def build(node_order: np.ndarray, depth: int) -> int:
         node = len(feature)
-        wi, yi = weight[idx], y[idx]
+        rows = node_order[:, 0]
+        wi, yi = weight[rows], y[rows]
         mean = float((wi * yi).sum() / wi.sum())
         feature.append(-1)
         threshold.append(0.0)
         left.append(-1)
         right.append(-1)
         value.append(mean)
-        if depth >= max_depth or idx.size < 2 or float((wi * (yi - mean) ** 2).sum()) <= 1e-12:
+        if depth >= max_depth or rows.size < 2 or float((wi * (yi - mean) ** 2).sum()) <= 1e-12:
             return node
-        split = _best_split(X[idx], yi, wi)
+        split = _best_split(X[node_order, cols], weight[node_order], wy[node_order])
         if split is None:
             return node
         f, t = split
-        goes_left = X[idx, f] <= t
+        to_left = np.zeros(n, dtype=bool)
+        to_left[rows[X[rows, f] <= t]] = True
+        flags = to_left[node_order.T]
+        n_left = int(flags[0].sum())
         feature[node], threshold[node] = f, t
-        left[node] = build(idx[goes_left], depth + 1)
-        right[node] = build(idx[~goes_left], depth + 1)
+        left[node] = build(node_order.T[flags].reshape(p, n_left).T, depth + 1)
+        right[node] = build(node_order.T[~flags].reshape(p, rows.size - n_left).T, depth + 1)
         return node
 
-    build(np.arange(y.size), 0)
+    build(order, 0)
     return (np.array(feature), np.array(threshold), np.array(left), np.array(right),
             np.array(value), max_depth)
 
@@ -291,8 +304,9 @@ def fit_predict_boosting(X, y, X_new, n_trees: int, max_depth: int, rate: float)
     fitted = np.full(y.size, float(y.mean()))
     out = np.full(X_new.shape[0], float(y.mean()))
     ones = np.ones(y.size)
+    order = np.argsort(X, axis=0, kind="stable")
     for _ in range(n_trees):
-        tree = grow_tree(X, y - fitted, ones, max_depth)
+        tree = grow_tree(X, y - fitted, ones, max_depth, order)
         fitted += rate * predict_tree(tree, X)
         out += rate * predict_tree(tree, X_new)
     return out

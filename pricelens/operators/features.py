@@ -193,12 +193,12 @@ def weekly_demand_panel(lines: DataFrame, date_col: str = "invoice_date",
     Lines shuffle once, after map-side partial sums, on (name, specification,
     week); the product-week roll-up and the lag window then work on rows that
     number products times weeks. The panel shuffles on product into
-    ``partitions`` parts (default: twice the default parallelism) for the lag
+    ``partitions`` parts (default: four times the default parallelism) for the lag
     window. That fixed count is kept by adaptive execution, so the
     per-product model fits downstream run spread over the cluster instead of
     in the one task a byte-sized merge of this small table would give.
     """
-    n_parts = partitions or 2 * lines.sparkSession.sparkContext.defaultParallelism
+    n_parts = partitions or 4 * lines.sparkSession.sparkContext.defaultParallelism
     panel = (_weekly_rollup(lines, date_col, covid_start, covid_end, drought_years)
              .transform(prepare_elasticity_features)
              .repartition(n_parts, "product_id")

@@ -83,14 +83,14 @@ def model_predictions(panel: DataFrame, models: Sequence[str] = config.LINEAR_MO
     computed in Spark; only the rows and columns the fit needs cross to Python.
 
     The panel is small in bytes but costly per row to fit, so it is spread
-    over ``fit_partitions`` tasks (default: twice the default parallelism) by
+    over ``fit_partitions`` tasks (default: four times the default parallelism) by
     product; an explicit partition count keeps adaptive execution from
     merging the fits into a single task. The split window and the grouped fit
     reuse that partitioning.
     """
     settings = dict(MODEL_PARAMS, **(params or {}))
     models, features = tuple(models), tuple(features)
-    n_parts = fit_partitions or 2 * panel.sparkSession.sparkContext.defaultParallelism
+    n_parts = fit_partitions or 4 * panel.sparkSession.sparkContext.defaultParallelism
     spread = panel.repartition(n_parts, "product_id")
     split = add_split_columns(spread, test_size).filter(F.col("n_rows") >= min_rows)
     inputs = split.select("product_id", "week_id", "is_train", *features, target)
