@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators.ingest import latest_versions, validate_lines
+from pricelens.operators.ingest import validate_lines
+from pricelens.sources.batch_log import CurrentTable
 from pricelens.plans.publish import publish
 from pricelens.sources import schemas
 from pricelens.sources.readers import read_table
@@ -20,9 +21,15 @@ def ingest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all arriving lines into a current table with one valid version per invoice line."""
+    """Upsert the arriving lines into a current table with one valid version per invoice line.
+
+    Repeating the upsert (a rerun after a failure) leaves the table unchanged.
+    """
     lines = read_table(spark, data_dir, "invoice_lines")
-    return publish(spark, latest_versions(lines), "invoice_upsert_merge", "current_invoice_lines")
+    table = CurrentTable(spark, f"{job_folder(spark, 'invoice_upsert_merge')}/current_invoice_lines",
+                         schemas.INVOICE_LINES)
+    table.upsert(lines)
+    return table.read()
 
 
 INVOICE_UPSERT_MERGE_SQL = """

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens.sources import schemas
+from pricelens.sources.batch_log import BATCH_COL, append_batch, read_log
 
-BATCH_COL = "_batch_id"
+__all__ = ["BATCH_COL", "append_batch", "read_log", "invoice_line_stream", "drop_copies", "micros_before_day",
+           "run_until_caught_up", "for_each_batch"]
 
 
 def invoice_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,24 +40,6 @@ def micros_before_day(ts: str, date_expr, days: int):
     return F.unix_micros(F.col(ts)) < deadline
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch's rows, tagged with the batch id, to a log table."""
-    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
-
-
-def read_log(spark: SparkSession, path: str, schema: T.StructType, unique: Sequence[str]) -> DataFrame:
-    """Rows of a batch log with replayed batches' repeats removed (empty before any batch)."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType(), True)])
-    try:
-        rows = spark.read.schema(full).parquet(path)
-        rows.limit(0).collect()
-    except AnalysisException as exc:
-        if not (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
-            raise
-        rows = spark.createDataFrame([], full)
-    return rows.dropDuplicates([BATCH_COL, *unique])
-
-
 def run_until_caught_up(stream_writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; resumes from ``checkpoint`` next time."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from pricelens.functions.calendar import week_start
 from pricelens.functions.text import product_key
-from pricelens.operators.ingest import latest_versions
 from pricelens.sources import schemas
+from pricelens.sources.batch_log import CurrentTable
 from pricelens.streaming.common import (
     append_batch, drop_copies, for_each_batch, micros_before_day, read_log, run_until_caught_up,
 )
@@ -39,24 +39,28 @@ class StreamFolders:
 
 # ---------------------------------------------------------------- ingestion
 
+def current_table(spark: SparkSession, folders: StreamFolders) -> CurrentTable:
+    """The current sales table a stream ingests into."""
+    return CurrentTable(spark, folders.table("current"), schemas.INVOICE_LINES)
+
+
 def ingest_invoice_stream(stream: DataFrame, folders: StreamFolders, tolerance: str = "1 day"):
-    """Upsert each micro-batch into the current sales table (merge on read).
+    """Upsert each micro-batch into the current sales table.
 
-    Each batch appends its latest version per ``invoice_id`` to the change
-    log; the current table is the latest version per id over the log.
+    The micro-batch id tags the appended versions, so a batch replayed after
+    a failure appends the same rows again and readers drop the repeats.
     """
-    log = folders.table("changes")
+    table = current_table(stream.sparkSession, folders)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(latest_versions(batch), log, batch_id)
+        table.upsert(batch, batch_id)
 
     return run_until_caught_up(for_each_batch(drop_copies(stream, tolerance), upsert), folders.checkpoint)
 
 
 def current_invoice_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """One row per ``invoice_id``: the version with the greatest ``loaded_at`` so far."""
-    log = read_log(spark, folders.table("changes"), schemas.INVOICE_LINES, ["invoice_id", "loaded_at"])
-    return latest_versions(log.drop("_batch_id"))
+    return current_table(spark, folders).read()
 
 
 # --------------------------------------------------------------- aggregates

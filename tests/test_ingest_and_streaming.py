@@ -167,3 +167,17 @@ def test_below_cost_alerts_fire_once_per_arrival(spark, arrival_files):
     expected = {(r["invoice_id"], r["loaded_at"]) for r in rows if r["unit_cost"] and r["selling_price"] < r["unit_cost"]}
     assert {(a.invoice_id, a.loaded_at) for a in alerts} == expected and len(alerts) == len(expected)
     assert all(a.margin < 0 for a in alerts)
+
+
+def test_current_table_upserts_are_idempotent_and_order_free(spark):
+    from pricelens.sources.batch_log import CurrentTable
+
+    rows = _arrivals()
+    df = lines_df(spark, rows)
+    late, early = df.filter("loaded_at >= '2024-03-05'"), df.filter("loaded_at < '2024-03-05'")
+    table = CurrentTable(spark, os.path.join(tempfile.mkdtemp(prefix="pricelens-current-"), "t"), schemas.INVOICE_LINES)
+    assert table.read().count() == 0
+    table.upsert(late)
+    table.upsert(early)
+    table.upsert(late)
+    assert sorted(table.read().collect()) == sorted(latest_versions(df).collect())
