@@ -146,11 +146,11 @@ def _exact_price(p0: Column, e: Column, cap: Column, drop: Column) -> Column:
     Elastic demand (e <= -1) keeps p0; positive e goes to the cap; in between
     the price rises until the volume floor or the cap binds.
     """
+    # Near e = 0 the volume bound grows without limit (to infinity), and the cap binds.
     volume_bound = p0 * F.pow(F.lit(1.0) - drop, F.try_divide(F.lit(1.0), e))
-    inelastic = F.when(volume_bound >= cap, cap).otherwise(F.least(cap, volume_bound))
     return (F.when(e <= -1, p0)
             .when(e >= 0, cap)
-            .otherwise(inelastic))
+            .otherwise(F.least(cap, volume_bound)))
 
 
 def optimize_prices(df: DataFrame, rules: DataFrame, method: str = "search",
