@@ -48,9 +48,9 @@ def invoice_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFra
     checked = validate_lines(read_table(spark, data_dir, "invoice_lines"))
     folder = job_folder(spark, "invoice_validation_quarantine")
     path = f"{folder}/validated_lines"
-    write_table(checked.select(*schemas.INVOICE_LINES.fieldNames(), "reasons", "is_valid"), path,
-                partition_by=["is_valid"])
-    stored = spark.read.parquet(path)
+    written = write_table(checked.select(*schemas.INVOICE_LINES.fieldNames(), "reasons", "is_valid"), path,
+                          partition_by=["is_valid"])
+    stored = spark.read.parquet(written)
     return stored.select("invoice_id", "loaded_at", F.col("is_valid").cast("boolean"), "reasons")
 
 

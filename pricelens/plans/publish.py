@@ -17,7 +17,7 @@ def publish(spark: SparkSession, df: DataFrame, job: str, table: str,
     """
     path = f"{folder or job_folder(spark, job)}/{table}"
     if writer is None:
-        write_table(df, path, order_by=order_by)
+        written = write_table(df, path, order_by=order_by)
     else:
-        writer(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+        written = writer(df, path)
+    return spark.read.schema(df.schema).parquet(written)

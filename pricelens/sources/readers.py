@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.sources import schemas
+from pricelens.sources.writers import latest_version
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -22,11 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
 
 def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table at ``path`` with the declared schema of table ``name``."""
+    """Read one table at ``path`` with the declared schema of table ``name``.
+
+    A table written by this library in versions yields its newest version.
+    """
     reader = spark.read.schema(schemas.TABLES[name])
     if fmt == "csv":
-        return reader.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
-    return reader.format(fmt).load(path)
+        reader = reader.option("header", True).option("dateFormat", "yyyy-MM-dd")
+    return latest_version(reader.format(fmt).load(path))
 
 
 def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

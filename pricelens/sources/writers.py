@@ -1,48 +1,66 @@
 """Writers for the job outputs.
 
-A write replaces an earlier version of the same table but never anything
-else: if the target holds data with other columns (or is not a readable
-table), the write stops with an error instead of deleting it.
+Each write adds a new version of a table: a fresh ``_version=<n>`` folder
+below the table path, with ``n`` growing over time. Readers take the latest
+version, so the table is replaced from their point of view, while nothing
+already stored is deleted or rewritten - a failed or repeated write can never
+damage an earlier table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+import time
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION_COL = "_version"
 
-def _existing_columns(df: DataFrame, path: str, fmt: str) -> list[str] | None:
-    reader = df.sparkSession.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    try:
-        return reader.load(path).columns
-    except AnalysisException as exc:
-        if (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
-            return None
-        raise FileExistsError(f"{path} exists and is not a readable {fmt} table") from exc
+
+def _new_version() -> int:
+    return time.time_ns()
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list[str] | None = None,
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``path``, replacing an earlier version of the same table.
+    """Write ``df`` as the newest version of the table at ``path``; returns the version folder.
 
     ``order_by`` sorts the output globally (range partitioning plus a local
     sort), so files and rows follow that order.
     """
-    existing = _existing_columns(df, path, fmt)
-    if existing is not None and existing != df.columns:
-        raise FileExistsError(f"{path} holds another table ({existing}); not replacing it")
+    target = f"{path.rstrip('/')}/{VERSION_COL}={_new_version()}"
     out = df.orderBy(*order_by) if order_by else df
-    writer = out.write.mode("overwrite").format(fmt)
+    writer = out.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         # Keep free text exactly: names can carry leading and trailing spaces.
         writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
+    writer.save(target)
+    return target
+
+
+def latest_version(df: DataFrame) -> DataFrame:
+    """Rows of the newest version of a versioned table (a plain table is returned as is).
+
+    The newest version is a scalar subquery on the partition column, so only
+    its folder is read.
+    """
+    if VERSION_COL not in df.columns:
+        return df
+    newest = df.agg(F.max(VERSION_COL)).scalar()
+    return df.filter(F.col(VERSION_COL) == newest).drop(VERSION_COL)
+
+
+def read_latest(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """The newest version of the table at ``path``."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    return latest_version(reader.load(path))
 
 
 def write_transactions(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -55,15 +73,15 @@ def write_transactions(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 
 
 def write_elasticities(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Replace the elasticity table."""
+    """Write a new version of the elasticity table."""
     return write_table(df, path, fmt)
 
 
 def write_optimized(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Replace the optimiser output table."""
+    """Write a new version of the optimiser output table."""
     return write_table(df, path, fmt)
 
 
 def write_recommendations(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Replace the final recommendation report."""
+    """Write a new version of the final recommendation report."""
     return write_table(df, path, fmt)

@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pytest
-
 from pricelens.sources import readers, writers
 from tests.builders import line, lines_df
 
@@ -25,20 +23,21 @@ def test_csv_round_trip_keeps_values_and_types(spark):
 def test_written_table_is_in_date_order(spark):
     rows = [line(invoice_id=i, invoice_date=d) for i, d in enumerate(["2024-03-01", "2024-01-01", "2024-02-01"])]
     folder = tempfile.mkdtemp(prefix="pricelens-io-")
-    path = writers.write_transactions(lines_df(spark, rows).repartition(3), os.path.join(folder, "lines"))
-    dates = [r.invoice_date.isoformat() for r in spark.read.parquet(path).collect()]
+    written = writers.write_transactions(lines_df(spark, rows).repartition(3), os.path.join(folder, "lines"))
+    dates = [r.invoice_date.isoformat() for r in spark.read.parquet(written).collect()]
     assert dates == sorted(dates)
 
 
-def test_writer_replaces_its_own_table_but_not_another(spark):
+def test_new_versions_replace_for_readers_and_keep_earlier_data(spark):
     folder = tempfile.mkdtemp(prefix="pricelens-io-")
     target = os.path.join(folder, "elasticities")
-    first = spark.createDataFrame([("a", 1.0)], "product_id string, price_elasticity double")
-    writers.write_table(first, target)
-    second = spark.createDataFrame([("b", 2.0)], "product_id string, price_elasticity double")
-    writers.write_table(second, target)
-    assert [r.product_id for r in spark.read.parquet(target).collect()] == ["b"]
-    other = spark.createDataFrame([(1,)], "x int")
-    with pytest.raises(FileExistsError):
-        writers.write_table(other, target)
-    assert [r.product_id for r in spark.read.parquet(target).collect()] == ["b"]
+    first = spark.createDataFrame([("a", "OLS", 1.0, 10, 2, -0.5)],
+                                  "product_id string, model string, test_mape double, n_train_weeks bigint, "
+                                  "n_test_weeks bigint, price_elasticity double")
+    first_path = writers.write_elasticities(first, target)
+    second = spark.createDataFrame([("b", "Ridge", 2.0, 10, 2, 0.1)], first.schema)
+    writers.write_elasticities(second, target)
+    assert [r.product_id for r in readers.read_elasticities(spark, target).collect()] == ["b"]
+    assert [r.product_id for r in writers.read_latest(spark, target).collect()] == ["b"]
+    assert [r.product_id for r in spark.read.parquet(first_path).collect()] == ["a"]
+    assert len(os.listdir(target)) == 2
