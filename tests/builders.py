@@ -1,4 +1,7 @@
-"""Small invoice-line tables built row by row for the tests."""
+"""Small invoice-line tables built row by row for the tests.
+
+All rows here are made up for the tests; names, prices and dates are invented.
+"""
 
 from __future__ import annotations
 

@@ -19,7 +19,10 @@ from tests.builders import line, lines_df
 
 
 def _arrivals() -> list[dict]:
-    """Lines in arrival order with copies, corrections, late lines and a line below cost."""
+    """Lines in arrival order with copies, corrections, late lines and a line below cost.
+
+    Made up for the test: the copies, corrections and late arrivals are deliberate.
+    """
     base = dt.datetime(2024, 3, 1, 9, 0)
     rows = []
     for i in range(24):
@@ -82,6 +85,7 @@ def test_latest_versions_keep_newest_and_merge_in_any_order(spark):
 
 
 def test_validation_reasons_are_sorted_rule_names(spark):
+    # Deliberately broken lines made up for the test.
     rows = [line(), line(product_name=None, quantity=0, revenue=5.0),
             line(invoice_date="2026-01-01", season="Monsoon", unit_cost=None)]
     out = validate_lines(lines_df(spark, rows)).collect()
