@@ -21,12 +21,12 @@ def _new_version() -> int:
     return time.time_ns()
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list[str] | None = None,
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list | None = None,
                 partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the newest version of the table at ``path``; returns the version folder.
 
-    ``order_by`` sorts the output globally (range partitioning plus a local
-    sort), so files and rows follow that order.
+    ``order_by`` (names or columns) sorts the output globally (range
+    partitioning plus a local sort), so files and rows follow that order.
     """
     target = f"{path.rstrip('/')}/{VERSION_COL}={_new_version()}"
     out = df.orderBy(*order_by) if order_by else df
@@ -66,10 +66,12 @@ def read_latest(spark: SparkSession, path: str, fmt: str = "parquet", schema=Non
 def write_transactions(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write invoice lines in date order.
 
-    The id and arrival time break ties within a date, which also lets the
-    range partitioner split a very busy day across several tasks.
+    The id, arrival time and finally a seeded random number break ties
+    within a date, so the range partitioner can split a very busy day - even
+    one made of many copies of the same line - across several tasks.
     """
-    return write_table(df, path, fmt, order_by=["invoice_date", "invoice_id", "loaded_at"])
+    order = [F.col("invoice_date"), F.col("invoice_id"), F.col("loaded_at"), F.rand(17)]
+    return write_table(df, path, fmt, order_by=order)
 
 
 def write_elasticities(df: DataFrame, path: str, fmt: str = "parquet") -> str:
