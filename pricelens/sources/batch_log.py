@@ -28,14 +28,22 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_log(spark: SparkSession, path: str, schema: T.StructType, unique: Sequence[str]) -> DataFrame:
     """Rows of a batch log with replayed batches' repeats removed (empty before any batch)."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType(), True)])
+    return _read_or_empty(spark, path, full).dropDuplicates([BATCH_COL, *unique])
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        rows = spark.read.schema(full).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
         rows.limit(0).collect()
+        return rows
     except AnalysisException as exc:
         if not (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
             raise
-        rows = spark.createDataFrame([], full)
-    return rows.dropDuplicates([BATCH_COL, *unique])
+        return spark.createDataFrame([], schema)
+
+
+SNAPSHOT_DIR = "_snapshot"
+COVERED_COL = "_covered"
 
 
 class CurrentTable:
@@ -44,7 +52,10 @@ class CurrentTable:
     ``upsert`` appends the latest version per key of a batch of arrivals;
     ``read`` returns one row per key, the one with the greatest version. An
     older version never replaces a newer one, and merging batches in any
-    grouping or order gives the same table.
+    grouping or order gives the same table. ``compact`` writes the current
+    rows as a snapshot so later reads skip the batches it covers. Batch ids
+    must grow with the order of appends (micro-batch ids, or the default
+    clock-based ids of batch upserts).
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
@@ -60,5 +71,22 @@ class CurrentTable:
     def read(self) -> DataFrame:
         from pricelens.operators.ingest import latest_versions
 
+        snapshot_schema = T.StructType([*self.schema.fields, T.StructField(COVERED_COL, T.LongType(), True)])
+        snapshots = _read_or_empty(self.spark, f"{self.path}/{SNAPSHOT_DIR}", snapshot_schema)
+        covered = snapshots.agg(F.coalesce(F.max(COVERED_COL), F.lit(-1).cast("long"))).scalar()
+        snapshot = snapshots.filter(F.col(COVERED_COL) == covered).drop(COVERED_COL)
+        log = read_log(self.spark, self.path, self.schema, [self.key, self.version])
+        newer = log.filter(F.col(BATCH_COL) > covered).drop(BATCH_COL)
+        return latest_versions(snapshot.unionByName(newer), self.key, self.version)
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot covering every batch appended so far.
+
+        Nothing is deleted; reads then use the newest snapshot plus later batches.
+        """
         log = read_log(self.spark, self.path, self.schema, [self.key, self.version])
-        return latest_versions(log.drop(BATCH_COL), self.key, self.version)
+        newest = log.agg(F.max(BATCH_COL)).first()[0]
+        if newest is None:
+            return
+        current = self.read()
+        current.write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT_DIR}/{COVERED_COL}={newest}")

@@ -185,3 +185,22 @@ def test_current_table_upserts_are_idempotent_and_order_free(spark):
     table.upsert(early)
     table.upsert(late)
     assert sorted(table.read().collect()) == sorted(latest_versions(df).collect())
+
+
+def test_compaction_keeps_the_same_current_rows(spark):
+    from pricelens.sources.batch_log import CurrentTable
+
+    rows = _arrivals()
+    df = lines_df(spark, rows)
+    first, second = df.filter("loaded_at < '2024-03-04'"), df.filter("loaded_at >= '2024-03-04'")
+    path = os.path.join(tempfile.mkdtemp(prefix="pricelens-compact-"), "t")
+    table = CurrentTable(spark, path, schemas.INVOICE_LINES)
+    table.upsert(first, batch_id=1)
+    table.compact()
+    table.upsert(second, batch_id=2)
+    table.upsert(first, batch_id=3)
+    expected = sorted(latest_versions(df).collect())
+    assert sorted(table.read().collect()) == expected
+    table.compact()
+    assert sorted(table.read().collect()) == expected
+    assert len(os.listdir(os.path.join(path, "_snapshot"))) == 2
