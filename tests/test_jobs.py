@@ -138,3 +138,56 @@ def test_optimised_prices_respect_the_contract_bounds(spark, sf001):
         if price is not None:
             assert p0 * (1 - 1e-9) <= price <= best_price * (1 + 1e-9)
             assert row.optimized_price == round(price)
+
+
+def test_held_out_predictions_match_brute_force(spark, sf001, panel_pdf):
+    got = demand_jobs.demand_model_predictions(spark, sf001).toPandas()
+    got = got[got.model == "OLS"].set_index(["product_id", "week_id"])
+    checked = 0
+    for pid, g in panel_pdf.groupby("product_id"):
+        if len(g) < 30:
+            continue
+        train, test = _split(g)
+        X, y = train[FEATURES].to_numpy(float), train["log_q"].to_numpy(float)
+        Xc = X - X.mean(0)
+        w = np.linalg.lstsq(Xc, y - y.mean(), rcond=None)[0]
+        pred = np.exp(test[FEATURES].to_numpy(float) @ w + y.mean() - X.mean(0) @ w)
+        rows = got.loc[[(pid, wk) for wk in test.week_id]]
+        assert np.allclose(rows.predicted_quantity.to_numpy(), pred, rtol=1e-6)
+        assert np.allclose(rows.actual_quantity.to_numpy(), np.exp(test.log_q.to_numpy()))
+        checked += 1
+    assert checked == got.reset_index().product_id.nunique()
+
+
+def test_top_models_rank_the_usable_models(spark, sf001):
+    results = demand_jobs.linear_demand_models(spark, sf001).toPandas()
+    top = demand_jobs.top_models_per_product(spark, sf001).toPandas()
+    usable = results[results.price_elasticity.abs() > 1e-7].sort_values(["product_id", "test_mape", "model"])
+    want = usable.groupby("product_id").head(3).copy()
+    want["rank"] = want.groupby("product_id").cumcount() + 1
+    merged = want.merge(top, on=["product_id", "rank"], suffixes=("_w", "_g"))
+    assert len(merged) == len(want) == len(top)
+    assert (merged.model_w == merged.model_g).all()
+
+
+def test_exact_prices_match_the_closed_form(spark, sf001):
+    out = pricing_jobs.price_optimization_exact(spark, sf001).toPandas().set_index("product_id")
+    base = pricing_jobs.optimization_baseline(spark, sf001).toPandas().set_index("product_id")
+    chosen = demand_jobs.estimate_elasticities(spark, sf001).toPandas().set_index("product_id")
+    rules = duck_connection(sf001).execute("SELECT * FROM pricing_rules").fetchdf().set_index("category")
+    for pid, b in base.iterrows():
+        rule = rules.loc[b.product_category.lower()]
+        p0, q0 = float(b.base_price), float(b.units_sold)
+        e = chosen.price_elasticity.get(pid, np.nan)
+        cap = p0 + min(rule.max_abs_increase, rule.max_pct_increase * p0)
+        if np.isnan(e) or e <= -1 or p0 <= 0 or q0 <= 0:
+            price = p0
+        elif e >= 0:
+            price = cap
+        else:
+            price = min(cap, p0 * (1 - rule.max_unit_drop) ** (1 / e))
+        units = q0 * (price / p0) ** e if price != p0 else q0
+        row = out.loc[pid]
+        assert row.optimized_units == pytest.approx(units, rel=1e-9)
+        assert row.optimized_revenue == pytest.approx(price * units, rel=1e-9)
+        assert row.optimized_price == (b.base_price if price == p0 else round(price))
