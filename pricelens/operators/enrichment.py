@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.calendar import add_calendar_columns
 from pricelens.functions.numeric import round_half_even, safe_ratio
-from pricelens.operators.joins import bounded_broadcast
+from pricelens.operators.joins import bounded_broadcast, is_small
 
 
 def calendar_enrichment(lines: DataFrame, date_col: str = "invoice_date") -> DataFrame:
@@ -71,14 +71,17 @@ def apply_price_periods(lines: DataFrame, periods: DataFrame, date_col: str = "i
         "adjusted_price", F.col(price_col) * F.col("multiplier"))
 
 
-def _join_factor(df: DataFrame, factors: DataFrame, kind: str, key, category_col: str, name: str) -> DataFrame:
+def _join_factor(df: DataFrame, factors: DataFrame, kind: str, key, category_col: str, name: str,
+                 small: bool) -> DataFrame:
     """Add column ``name``: the ``kind`` factor for ``key``, category-specific before general."""
     chosen = factors.filter(F.col("factor_kind") == kind)
-    specific = bounded_broadcast(chosen.filter(F.col("category").isNotNull()).select(
+    specific = chosen.filter(F.col("category").isNotNull()).select(
         F.col("factor_key").alias(f"{name}_sk"), F.col("category").alias(f"{name}_sc"),
-        F.col("factor").alias(f"{name}_s")))
-    general = bounded_broadcast(chosen.filter(F.col("category").isNull()).select(
-        F.col("factor_key").alias(f"{name}_gk"), F.col("factor").alias(f"{name}_g")))
+        F.col("factor").alias(f"{name}_s"))
+    general = chosen.filter(F.col("category").isNull()).select(
+        F.col("factor_key").alias(f"{name}_gk"), F.col("factor").alias(f"{name}_g"))
+    if small:
+        specific, general = F.broadcast(specific), F.broadcast(general)
     joined = (df.join(specific, (key == F.col(f"{name}_sk")) & (F.col(category_col) == F.col(f"{name}_sc")), "left")
               .join(general, key == F.col(f"{name}_gk"), "left"))
     value = F.coalesce(F.col(f"{name}_s"), F.col(f"{name}_g"), F.lit(1.0))
@@ -90,9 +93,11 @@ def apply_demand_factors(sales: DataFrame, factors: DataFrame, quantity_col: str
     """Scale quantities by season, customer-type, year and promotion factors.
 
     Keys match exactly (the year as text, promotion as ``true``). A missing
-    factor counts as 1; a category-specific factor beats a general one.
+    factor counts as 1; a category-specific factor beats a general one. The
+    factor table's size is checked once; its lookups are then broadcast.
     """
     distinct = factors.dropDuplicates(["factor_kind", "factor_key", "category"])
+    small = is_small(distinct)
     keys = {
         "season": F.col("season"),
         "customer_type": F.col("customer_type"),
@@ -101,7 +106,7 @@ def apply_demand_factors(sales: DataFrame, factors: DataFrame, quantity_col: str
     }
     out = sales
     for kind, key in keys.items():
-        out = _join_factor(out, distinct, kind, key, category_col, f"_{kind}_factor")
+        out = _join_factor(out, distinct, kind, key, category_col, f"_{kind}_factor", small)
     factor = F.lit(1.0)
     for kind in keys:
         factor = factor * F.col(f"_{kind}_factor")
