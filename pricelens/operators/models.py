@@ -68,7 +68,8 @@ def _fit_product(pdf: pd.DataFrame, models: Sequence[str], features: Sequence[st
             "log_q_pred": np.asarray(pred, dtype=float),
             "n_train_weeks": len(train),
             "n_test_weeks": len(test),
-            "price_elasticity": elasticity,
+            # Tree models have no elasticity: NaN here, turned into null in Spark.
+            "price_elasticity": np.nan if elasticity is None else float(elasticity),
         }))
     return pd.concat(parts, ignore_index=True)
 
@@ -108,10 +109,14 @@ def mape_by_model(predictions: DataFrame) -> DataFrame:
         (F.lit(100.0) * F.avg(F.abs(actual - predicted) / actual)).alias("test_mape"),
         F.max("n_train_weeks").alias("n_train_weeks"),
         F.max("n_test_weeks").alias("n_test_weeks"),
-        F.max("price_elasticity").alias("price_elasticity"),
+        F.max(_nan_to_null(F.col("price_elasticity"))).alias("price_elasticity"),
     )
 
 
+def _nan_to_null(col):
+    return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
+
+
 def evaluate_models(panel: DataFrame, models: Sequence[str] = config.ALL_MODELS, **kwargs) -> DataFrame:
     """One row per product and model: test MAPE, train/test weeks and elasticity."""
     return mape_by_model(model_predictions(panel, models, **kwargs))
@@ -171,7 +176,8 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
 
 def usable_elasticities(results: DataFrame, min_abs: float = config.MIN_USABLE_ELASTICITY) -> DataFrame:
     """Results whose elasticity is known and not shrunk to zero (trees drop out)."""
-    return results.filter(F.abs(F.col("price_elasticity")) > F.lit(min_abs))
+    e = F.col("price_elasticity")
+    return results.filter(~F.isnan(e) & (F.abs(e) > F.lit(min_abs)))
 
 
 def top_models(results: DataFrame, k: int = 3) -> DataFrame:

@@ -170,3 +170,14 @@ def test_pipeline_returns_results_and_panel(spark, data_root):
     single = models.elasticity_ols(panel).toPandas().set_index("product_id")
     ols = res[res.model == "OLS"].set_index("product_id")
     assert np.allclose(single.loc[ols.index, "price_elasticity"], ols["price_elasticity"])
+
+
+def test_tree_models_report_null_elasticity(spark):
+    from pyspark.sql import functions as F
+
+    pdf = _panel_pdf({"a": (-0.7, 40)}, seed=2)
+    results = models.evaluate_models(spark.createDataFrame(pdf), ("RandomForest", "OLS"), fit_partitions=2,
+                                     params={"forest_trees": 5})
+    trees = results.filter(F.col("model") == "RandomForest")
+    assert trees.filter(F.col("price_elasticity").isNull()).count() == 1
+    assert [r.model for r in models.best_model(results).collect()] == ["OLS"]
