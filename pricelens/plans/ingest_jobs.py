@@ -17,7 +17,10 @@ from pricelens.sources.writers import write_table, write_transactions
 def ingest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load invoice lines with the declared schema and write them as the sales table in date order."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    return publish(spark, lines, "ingest_invoice_lines", "invoice_lines", writer=write_transactions)
+    stored = publish(spark, lines, "ingest_invoice_lines", "invoice_lines", writer=write_transactions)
+    # The files are written in date order; reading splits them into tasks by size, so the
+    # returned view restores the order for consumers that read it as one sequence.
+    return stored.orderBy("invoice_date", "invoice_id", "loaded_at")
 
 
 def invoice_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
