@@ -67,25 +67,21 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 20) -> DataFram
     """Counts in ``bins`` equal-width bins from the least to the greatest value.
 
     Bins are closed on the left, the last also on the right; empty bins are
-    kept. Constant input spans value +/- 0.5. No values give no rows.
+    kept. Constant input spans value +/- 0.5. No values give no rows. The
+    range is one scalar subquery, the counts one grouped pass.
     """
     values = df.select(F.col(value).cast("double").alias("_v")).dropna()
-    bounds = values.agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
-    same = F.col("_lo0") == F.col("_hi0")
-    bounds = bounds.filter(F.col("_lo0").isNotNull()).select(
-        F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
-        F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    spine = bounds.select("_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")).select(
-        F.col("bin").cast("long").alias("bin"),
-        (F.col("_lo") + (F.col("bin") - 1) * width).alias("bin_start"),
-        F.when(F.col("bin") == bins, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * width).alias("bin_end"),
-        "_lo", "_hi")
-    lo = values.agg(F.min("_v")).scalar()
-    hi = values.agg(F.max("_v")).scalar()
-    span_lo = F.when(lo == hi, lo - 0.5).otherwise(lo)
-    span_hi = F.when(lo == hi, hi + 0.5).otherwise(hi)
-    index = F.floor((F.col("_v") - span_lo) / (span_hi - span_lo) * F.lit(float(bins))).cast("long") + 1
+    span = values.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"))).scalar()
+    same = span["lo"] == span["hi"]
+    lo = F.when(same, span["lo"] - 0.5).otherwise(span["lo"])
+    hi = F.when(same, span["hi"] + 0.5).otherwise(span["hi"])
+    width = (hi - lo) / F.lit(float(bins))
+    bin_no = F.col("bin")
+    spine = (df.sparkSession.range(1, bins + 1).select(F.col("id").alias("bin"))
+             .filter(span["lo"].isNotNull())
+             .select(bin_no, (lo + (bin_no - 1) * width).alias("bin_start"),
+                     F.when(bin_no == bins, hi).otherwise(lo + bin_no * width).alias("bin_end")))
+    index = F.floor((F.col("_v") - lo) / (hi - lo) * F.lit(float(bins))).cast("long") + 1
     counted = (values.select(F.least(F.greatest(index, F.lit(1)), F.lit(bins)).alias("bin"))
                .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
     return (spine.join(counted, "bin", "left")

@@ -8,6 +8,7 @@ from pricelens import config
 from pricelens.operators import distribution, features, models
 from pricelens.plans.publish import publish
 from pricelens.sources.readers import read_table
+from pricelens.sources.storage import reliable_checkpoint
 from pricelens.sources.writers import write_elasticities
 
 
@@ -137,7 +138,12 @@ def top_models_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elasticity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated elasticities in twenty equal-width bins."""
-    chosen = estimate_elasticities(spark, data_dir)
+    """Estimated elasticities in twenty equal-width bins.
+
+    The elasticity table (one row per product) is checkpointed first: the
+    histogram reads it several times (range, bins, counts), and the models
+    behind it must be fitted once.
+    """
+    chosen = reliable_checkpoint(spark, estimate_elasticities(spark, data_dir))
     return distribution.equal_width_histogram(chosen, "price_elasticity", 20)
 

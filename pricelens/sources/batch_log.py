@@ -25,10 +25,15 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType, unique: Sequence[str]) -> DataFrame:
-    """Rows of a batch log with replayed batches' repeats removed (empty before any batch)."""
+def read_log(spark: SparkSession, path: str, schema: T.StructType, unique: Sequence[str] | None) -> DataFrame:
+    """Rows of a batch log (empty before any batch).
+
+    With ``unique`` given, a replayed batch's repeats are removed by the batch
+    id and those columns; ``None`` leaves that to the caller.
+    """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType(), True)])
-    return _read_or_empty(spark, path, full).dropDuplicates([BATCH_COL, *unique])
+    rows = _read_or_empty(spark, path, full)
+    return rows if unique is None else rows.dropDuplicates([BATCH_COL, *unique])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -75,7 +80,8 @@ class CurrentTable:
         snapshots = _read_or_empty(self.spark, f"{self.path}/{SNAPSHOT_DIR}", snapshot_schema)
         covered = snapshots.agg(F.coalesce(F.max(COVERED_COL), F.lit(-1).cast("long"))).scalar()
         snapshot = snapshots.filter(F.col(COVERED_COL) == covered).drop(COVERED_COL)
-        log = read_log(self.spark, self.path, self.schema, [self.key, self.version])
+        # Repeated versions need no separate removal: the latest-version pick collapses them.
+        log = read_log(self.spark, self.path, self.schema, None)
         newer = log.filter(F.col(BATCH_COL) > covered).drop(BATCH_COL)
         return latest_versions(snapshot.unionByName(newer), self.key, self.version)
 
@@ -84,7 +90,7 @@ class CurrentTable:
 
         Nothing is deleted; reads then use the newest snapshot plus later batches.
         """
-        log = read_log(self.spark, self.path, self.schema, [self.key, self.version])
+        log = read_log(self.spark, self.path, self.schema, None)
         newest = log.agg(F.max(BATCH_COL)).first()[0]
         if newest is None:
             return
