@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pricelens.sources import readers, writers
 from tests.builders import line, lines_df
 
@@ -41,3 +43,12 @@ def test_new_versions_replace_for_readers_and_keep_earlier_data(spark):
     assert [r.product_id for r in writers.read_latest(spark, target).collect()] == ["b"]
     assert [r.product_id for r in spark.read.parquet(first_path).collect()] == ["a"]
     assert len(os.listdir(target)) == 2
+
+
+def test_command_line_finds_jobs_by_name():
+    from pricelens.__main__ import find_job
+    from pricelens.plans import pricing_jobs
+
+    assert find_job("pricing_recommendations") is pricing_jobs.pricing_recommendations
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
