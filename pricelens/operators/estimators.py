@@ -191,7 +191,8 @@ def _grow_forest(X: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: i
     w = weights[tree_of, row_of].astype(float)
     yv = y[row_of]
     wy = w * yv
-    presorted = [np.argsort(X[row_of, f], kind="stable") for f in range(n_features)]
+    inst_x = [X[row_of, f] for f in range(n_features)]
+    presorted = [np.argsort(inst_x[f], kind="stable") for f in range(n_features)]
     node = tree_of.copy()
     feature = np.full(n_trees, -1, dtype=np.int64)
     threshold = np.zeros(n_trees)
@@ -215,17 +216,19 @@ def _grow_forest(X: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: i
         best_feature = np.full(k, -1, dtype=np.int64)
         best_threshold = np.zeros(k)
         for f in range(n_features):
-            order = presorted[f][np.argsort(local[presorted[f]], kind="stable")]
-            s_node = local[order].astype(np.int64)
-            keep = s_node < k
-            order, s_node = order[keep], s_node[keep]
-            s_x = X[row_of[order], f]
-            cum_w = np.cumsum(w[order])
-            cum_s = np.cumsum(wy[order])
+            by_node = local[presorted[f]]
+            ranked = np.argsort(by_node, kind="stable")
+            n_kept = int(np.count_nonzero(by_node < k))
+            order = presorted[f][ranked[:n_kept]]
+            s_node = by_node[ranked[:n_kept]].astype(np.int64)
+            s_x = inst_x[f][order]
+            s_w, s_wy = w[order], wy[order]
+            cum_w = np.cumsum(s_w)
+            cum_s = np.cumsum(s_wy)
             starts = np.flatnonzero(np.r_[True, s_node[1:] != s_node[:-1]])
             lengths = np.diff(np.r_[starts, s_node.size])
-            base_w = np.repeat(cum_w[starts] - w[order][starts], lengths)
-            base_s = np.repeat(cum_s[starts] - wy[order][starts], lengths)
+            base_w = np.repeat(cum_w[starts] - s_w[starts], lengths)
+            base_s = np.repeat(cum_s[starts] - s_wy[starts], lengths)
             left_w, left_s = cum_w - base_w, cum_s - base_s
             seg_w, seg_s = total_w[s_node], total_s[s_node]
             right_w, right_s = seg_w - left_w, seg_s - left_s
