@@ -96,3 +96,43 @@ class CurrentTable:
             return
         current = self.read()
         current.write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT_DIR}/{COVERED_COL}={newest}")
+
+
+class SummedTable:
+    """Running totals per key, stored as per-batch partial sums.
+
+    ``add`` appends one batch's partial sums; ``read`` adds the partials up
+    per key (a replayed batch's repeats are dropped by batch id and key).
+    Sums merge in any order, so totals do not depend on batch sizes.
+    ``compact`` writes the current totals as a snapshot so later reads only
+    add the batches after it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 sums: Sequence[str]):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.keys, self.sums = list(keys), list(sums)
+
+    def add(self, partials: DataFrame, batch_id: int) -> None:
+        append_batch(partials.select(*self.schema.fieldNames()), self.path, batch_id)
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        agg = rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+        return agg.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def read(self) -> DataFrame:
+        snapshot_schema = T.StructType([*self.schema.fields, T.StructField(COVERED_COL, T.LongType(), True)])
+        snapshots = _read_or_empty(self.spark, f"{self.path}/{SNAPSHOT_DIR}", snapshot_schema)
+        covered = snapshots.agg(F.coalesce(F.max(COVERED_COL), F.lit(-1).cast("long"))).scalar()
+        snapshot = snapshots.filter(F.col(COVERED_COL) == covered).drop(COVERED_COL)
+        log = read_log(self.spark, self.path, self.schema, self.keys)
+        newer = log.filter(F.col(BATCH_COL) > covered).drop(BATCH_COL)
+        return self._totals(snapshot.unionByName(newer))
+
+    def compact(self) -> None:
+        """Write the current totals as a snapshot covering every batch added so far."""
+        log = read_log(self.spark, self.path, self.schema, None)
+        newest = log.agg(F.max(BATCH_COL)).first()[0]
+        if newest is None:
+            return
+        self.read().write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT_DIR}/{COVERED_COL}={newest}")

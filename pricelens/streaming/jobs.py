@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pricelens.functions.calendar import week_start
 from pricelens.functions.text import product_key
 from pricelens.sources import schemas
-from pricelens.sources.batch_log import CurrentTable
+from pricelens.sources.batch_log import CurrentTable, SummedTable
 from pricelens.streaming.common import (
     append_batch, drop_copies, for_each_batch, micros_before_day, read_log, run_until_caught_up,
 )
@@ -97,23 +97,27 @@ def weekly_product_sales_stream(stream: DataFrame, folders: StreamFolders, grace
         "week_start_date": week_start(F.col("invoice_date")),
     }).withColumn("_counted", micros_before_day("loaded_at", F.col("week_start_date"), 7 + grace_days))
 
+    totals = weekly_totals(stream.sparkSession, folders)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         append_batch(batch.filter(~F.col("_counted")).select(*schemas.INVOICE_LINES.fieldNames()),
                      folders.table("late_lines"), batch_id)
-        append_batch(_partials(batch.filter("_counted"), ["product_id", "week_start_date"]),
-                     folders.table("partials"), batch_id)
+        totals.add(_partials(batch.filter("_counted"), ["product_id", "week_start_date"]), batch_id)
         batch.unpersist()
 
     return run_until_caught_up(for_each_batch(keyed, handle), folders.checkpoint)
 
 
+def weekly_totals(spark: SparkSession, folders: StreamFolders) -> SummedTable:
+    """Weekly sales per product kept as summed per-batch partials."""
+    return SummedTable(spark, folders.table("partials"), WEEKLY_SCHEMA, ["product_id", "week_start_date"],
+                       ["n_lines", "quantity", "revenue"])
+
+
 def weekly_product_sales_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Current weekly sales per (product_id, week_start_date)."""
-    partials = read_log(spark, folders.table("partials"), WEEKLY_SCHEMA, ["product_id", "week_start_date"])
-    return (partials.groupBy("product_id", "week_start_date")
-            .agg(F.sum("n_lines").alias("n_lines"), F.sum("quantity").alias("quantity"),
-                 F.sum("revenue").alias("revenue")))
+    return weekly_totals(spark, folders).read()
 
 
 def late_lines_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -132,29 +136,37 @@ def daily_category_revenue_stream(stream: DataFrame, folders: StreamFolders, acc
     flagged = drop_copies(stream, tolerance).withColumn(
         "_counted", micros_before_day("loaded_at", F.col("invoice_date"), accept_days))
 
+    totals, late = daily_totals(stream.sparkSession, folders), late_counts(stream.sparkSession, folders)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        append_batch(_partials(batch.filter("_counted"), ["invoice_date", "product_category"]),
-                     folders.table("partials"), batch_id)
-        append_batch(batch.agg(F.count_if(~F.col("_counted")).alias("late_lines")),
-                     folders.table("late_counts"), batch_id)
+        totals.add(_partials(batch.filter("_counted"), ["invoice_date", "product_category"]), batch_id)
+        late.add(batch.agg(F.count_if(~F.col("_counted")).alias("late_lines")), batch_id)
         batch.unpersist()
 
     return run_until_caught_up(for_each_batch(flagged, handle), folders.checkpoint)
 
 
+def daily_totals(spark: SparkSession, folders: StreamFolders) -> SummedTable:
+    """Daily revenue per category kept as summed per-batch partials."""
+    return SummedTable(spark, folders.table("partials"), DAILY_SCHEMA, ["invoice_date", "product_category"],
+                       ["n_lines", "quantity", "revenue"])
+
+
+def late_counts(spark: SparkSession, folders: StreamFolders) -> SummedTable:
+    """Number of lines dropped as late, summed over batches."""
+    return SummedTable(spark, folders.table("late_counts"), LATE_COUNT_SCHEMA, [], ["late_lines"])
+
+
 def daily_category_revenue_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Current daily revenue per (invoice_date, product_category)."""
-    partials = read_log(spark, folders.table("partials"), DAILY_SCHEMA, ["invoice_date", "product_category"])
-    return (partials.groupBy("invoice_date", "product_category")
-            .agg(F.sum("n_lines").alias("n_lines"), F.sum("quantity").alias("quantity"),
-                 F.sum("revenue").alias("revenue")))
+    return daily_totals(spark, folders).read()
 
 
 def dropped_late_lines(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Total number of lines dropped as late so far (one row)."""
-    counts = read_log(spark, folders.table("late_counts"), LATE_COUNT_SCHEMA, [])
-    return counts.agg(F.coalesce(F.sum("late_lines"), F.lit(0)).cast("long").alias("late_lines"))
+    total = late_counts(spark, folders).read()
+    return total.agg(F.coalesce(F.sum("late_lines"), F.lit(0)).cast("long").alias("late_lines"))
 
 
 # ------------------------------------------------------------------- alerts

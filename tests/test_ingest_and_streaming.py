@@ -204,3 +204,21 @@ def test_compaction_keeps_the_same_current_rows(spark):
     table.compact()
     assert sorted(table.read().collect()) == expected
     assert len(os.listdir(os.path.join(path, "_snapshot"))) == 2
+
+
+def test_summed_table_compaction_keeps_totals(spark):
+    from pyspark.sql import types as T
+
+    from pricelens.sources.batch_log import SummedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("v", T.DoubleType())])
+    path = os.path.join(tempfile.mkdtemp(prefix="pricelens-sums-"), "t")
+    table = SummedTable(spark, path, schema, ["k"], ["n", "v"])
+    table.add(spark.createDataFrame([("a", 1, 1.5), ("b", 2, 2.0)], schema), 0)
+    table.add(spark.createDataFrame([("a", 1, 1.5), ("b", 2, 2.0)], schema), 0)  # a replayed batch
+    table.compact()
+    table.add(spark.createDataFrame([("a", 3, 0.5)], schema), 1)
+    assert sorted(table.read().collect()) == [("a", 4, 2.0), ("b", 2, 2.0)]
+    table.compact()
+    assert sorted(table.read().collect()) == [("a", 4, 2.0), ("b", 2, 2.0)]
