@@ -5,7 +5,7 @@ from pricelens.functions.calendar import (
     season_of_month,
     week_start,
 )
-from pricelens.functions.numeric import round_half_even, safe_ratio
+from pricelens.functions.numeric import exact_percent, round_half_even, safe_ratio
 from pricelens.functions.text import product_key, slug
 from pricelens.functions.draws import uniform_draw
 
@@ -13,6 +13,7 @@ __all__ = [
     "add_calendar_columns",
     "season_of_month",
     "week_start",
+    "exact_percent",
     "round_half_even",
     "safe_ratio",
     "product_key",
