@@ -191,3 +191,29 @@ def test_exact_prices_match_the_closed_form(spark, sf001):
         assert row.optimized_units == pytest.approx(units, rel=1e-9)
         assert row.optimized_revenue == pytest.approx(price * units, rel=1e-9)
         assert row.optimized_price == (b.base_price if price == p0 else round(price))
+
+
+def test_forest_agrees_roughly_with_spark_ml_on_one_product(spark, panel_pdf):
+    """Cross-check against Spark ML's forest (binned splits, other random streams)."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    from pricelens.operators import estimators
+
+    pid, g = next((p, g) for p, g in panel_pdf.groupby("product_id") if len(g) >= 200)
+    train, test = _split(g)
+    X, y = train[FEATURES].to_numpy(float), train["log_q"].to_numpy(float)
+    Xt, yt = test[FEATURES].to_numpy(float), test["log_q"].to_numpy(float)
+    ours = estimators.fit_predict_forest(X, y, Xt, 200, 5, 42)
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    forest = RandomForestRegressor(labelCol="log_q", numTrees=200, maxDepth=5, featureSubsetStrategy="all",
+                                   seed=42, maxBins=256)
+    model = forest.fit(assemble.transform(spark.createDataFrame(train[FEATURES + ["log_q"]])))
+    theirs = np.array([r.prediction for r in model.transform(
+        assemble.transform(spark.createDataFrame(test[FEATURES + ["log_q"]]))).select("prediction").collect()])
+
+    def mape(pred):
+        return 100 * np.mean(np.abs(np.exp(yt) - np.exp(pred)) / np.exp(yt))
+
+    assert abs(mape(ours) - mape(theirs)) <= 0.25 * mape(theirs)
+    assert np.corrcoef(ours, theirs)[0, 1] > 0.7
