@@ -217,3 +217,24 @@ def test_forest_agrees_roughly_with_spark_ml_on_one_product(spark, panel_pdf):
 
     assert abs(mape(ours) - mape(theirs)) <= 0.25 * mape(theirs)
     assert np.corrcoef(ours, theirs)[0, 1] > 0.7
+
+
+def test_boosting_agrees_with_spark_ml_on_one_product(spark, panel_pdf):
+    """Cross-check against Spark ML's gradient-boosted trees with the same settings."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    from pricelens.operators import estimators
+
+    pid, g = next((p, g) for p, g in panel_pdf.groupby("product_id") if len(g) >= 200)
+    train, test = _split(g)
+    X, y = train[FEATURES].to_numpy(float), train["log_q"].to_numpy(float)
+    Xt = test[FEATURES].to_numpy(float)
+    ours = estimators.fit_predict_boosting(X, y, Xt, 200, 3, 0.05)
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    boost = GBTRegressor(labelCol="log_q", maxIter=200, maxDepth=3, stepSize=0.05, seed=42, maxBins=256)
+    model = boost.fit(assemble.transform(spark.createDataFrame(train[FEATURES + ["log_q"]])))
+    theirs = np.array([r.prediction for r in model.transform(
+        assemble.transform(spark.createDataFrame(test[FEATURES + ["log_q"]]))).select("prediction").collect()])
+    # Spark ML starts from the first tree instead of the mean, so compare shapes, not values.
+    assert np.corrcoef(ours, theirs)[0, 1] > 0.7
