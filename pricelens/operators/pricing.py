@@ -28,14 +28,20 @@ def _money_sum(name: str) -> Column:
 
 
 def optimization_baseline(lines: DataFrame, n_weeks: int = config.BASELINE_WEEKS,
-                          date_col: str = "invoice_date") -> DataFrame:
+                          date_col: str = "invoice_date", since: str | None = None) -> DataFrame:
     """Per (product_id, product_category) over the latest ``n_weeks`` weeks of the table.
 
     ``base_price`` is the mean line price, ``revenue``, ``profit`` and
     ``discount`` (a sum of percentages) are totals, each truncated toward zero;
     ``units_sold`` sums quantity. Money is summed as exact decimals so the
     truncation does not depend on summation order.
+
+    ``since`` (a date known to lie before the latest ``n_weeks`` observed
+    weeks) adds a literal date filter that date-partitioned or date-sorted
+    tables can prune on before the latest weeks are even looked up.
     """
+    if since is not None:
+        lines = lines.filter(F.col(date_col) >= F.lit(since).cast("date"))
     recent = last_n_weeks(lines.select("product_name", "specification", "product_category", date_col,
                                        "selling_price", "revenue", "profit", "discount_pct", "quantity"),
                           n_weeks, date_col)
