@@ -222,3 +222,29 @@ def test_summed_table_compaction_keeps_totals(spark):
     assert sorted(table.read().collect()) == [("a", 4, 2.0), ("b", 2, 2.0)]
     table.compact()
     assert sorted(table.read().collect()) == [("a", 4, 2.0), ("b", 2, 2.0)]
+
+
+def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark, arrival_files):
+    """A crash after a batch's rows were appended but before the batch committed."""
+    from pricelens.sources.batch_log import CurrentTable
+    from pricelens.streaming.common import drop_copies, for_each_batch, run_until_caught_up
+
+    rows, paths, inbox = arrival_files
+    _deliver(paths, inbox)
+    folders = jobs.StreamFolders(tempfile.mkdtemp(prefix="pricelens-crash-"))
+    table = CurrentTable(spark, folders.table("current"), schemas.INVOICE_LINES)
+    crashed = []
+
+    def flaky(batch, batch_id):
+        table.upsert(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated executor loss after the write")
+
+    stream = drop_copies(invoice_line_stream(spark, inbox, max_files_per_trigger=1))
+    with pytest.raises(Exception):
+        run_until_caught_up(for_each_batch(stream, flaky), folders.checkpoint)
+    stream = drop_copies(invoice_line_stream(spark, inbox, max_files_per_trigger=1))
+    run_until_caught_up(for_each_batch(stream, flaky), folders.checkpoint)
+    assert crashed == [1]
+    assert sorted(table.read().collect()) == sorted(latest_versions(lines_df(spark, rows)).collect())
