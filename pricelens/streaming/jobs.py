@@ -1,8 +1,8 @@
 """Streaming jobs: current-table ingestion, running sales aggregates and alerts.
 
 Aggregates are kept as per-batch partial sums (a batch log) rather than in
-streaming state, so the only state is the bounded copy-removal state; the
-current values are the sums of the partials. Lateness is judged per line
+streaming state, so the only state is the bounded copy-removal state of the
+aggregate and alert jobs; ingestion needs none. Lateness is judged per line
 from its own dates, which makes results independent of batch sizes.
 """
 
@@ -44,18 +44,21 @@ def current_table(spark: SparkSession, folders: StreamFolders) -> CurrentTable:
     return CurrentTable(spark, folders.table("current"), schemas.INVOICE_LINES)
 
 
-def ingest_invoice_stream(stream: DataFrame, folders: StreamFolders, tolerance: str = "1 day"):
+def ingest_invoice_stream(stream: DataFrame, folders: StreamFolders):
     """Upsert each micro-batch into the current sales table.
 
-    The micro-batch id tags the appended versions, so a batch replayed after
-    a failure appends the same rows again and readers drop the repeats.
+    No streaming state is needed: each batch keeps its latest version per
+    invoice id (copies collapse map-side), and reading the table keeps the
+    latest version over all batches, so copies arriving in different batches
+    and batches replayed after a failure never add a row, however late or
+    out of order lines arrive.
     """
     table = current_table(stream.sparkSession, folders)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
 
-    return run_until_caught_up(for_each_batch(drop_copies(stream, tolerance), upsert), folders.checkpoint)
+    return run_until_caught_up(for_each_batch(stream, upsert), folders.checkpoint)
 
 
 def current_invoice_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
