@@ -113,7 +113,7 @@ def test_chosen_elasticity_is_the_best_usable_model(spark, sf001):
         assert chosen.loc[pid, "price_elasticity"] == pytest.approx(best.price_elasticity)
 
 
-def test_optimised_prices_respect_the_contract_bounds(spark, sf001):
+def test_optimised_prices_stay_within_their_bounds(spark, sf001):
     out = pricing_jobs.optimized_prices(spark, sf001).toPandas().set_index("product_id")
     base = pricing_jobs.optimization_baseline(spark, sf001).toPandas().set_index("product_id")
     chosen = demand_jobs.estimate_elasticities(spark, sf001).toPandas().set_index("product_id")
