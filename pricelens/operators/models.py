@@ -60,12 +60,19 @@ def _fit_product(pdf: pd.DataFrame, models: Sequence[str], features: Sequence[st
     parts = []
     for model in models:
         pred, elasticity = fit_predict(model, X_train, y_train, X_test, params)
+        pred = np.asarray(pred, dtype=float)
+        if len(test) == 0:
+            # No held-out week (possible only with a small minimum of rows): one row
+            # without a week keeps the model's result, with a null error.
+            weeks_out, actual, pred = pd.array([None], dtype="Int64"), np.array([np.nan]), np.array([np.nan])
+        else:
+            weeks_out, actual = weeks, y_test
         parts.append(pd.DataFrame({
             "product_id": product,
             "model": model,
-            "week_id": weeks,
-            "log_q": y_test,
-            "log_q_pred": np.asarray(pred, dtype=float),
+            "week_id": weeks_out,
+            "log_q": actual,
+            "log_q_pred": pred,
             "n_train_weeks": len(train),
             "n_test_weeks": len(test),
             # Tree models have no elasticity: NaN here, turned into null in Spark.
@@ -166,7 +173,7 @@ def elasticity_pipeline_with_models(lines: DataFrame, date_col: str = "invoice_d
 def prediction_errors(predictions: DataFrame) -> DataFrame:
     """Held-out predictions in units with their absolute percentage error."""
     actual, predicted = F.exp("log_q"), F.exp("log_q_pred")
-    return predictions.select(
+    return predictions.filter(F.col("week_id").isNotNull()).select(
         "product_id", "model", "week_id",
         actual.alias("actual_quantity"),
         predicted.alias("predicted_quantity"),

@@ -181,3 +181,12 @@ def test_tree_models_report_null_elasticity(spark):
     trees = results.filter(F.col("model") == "RandomForest")
     assert trees.filter(F.col("price_elasticity").isNull()).count() == 1
     assert [r.model for r in models.best_model(results).collect()] == ["OLS"]
+
+
+def test_products_without_held_out_weeks_keep_a_row(spark):
+    pdf = _panel_pdf({"a": (-0.7, 4)}, seed=3)
+    results = models.evaluate_models(spark.createDataFrame(pdf), ("OLS",), min_rows=3, test_size=0.2,
+                                     fit_partitions=1).collect()
+    assert len(results) == 1
+    assert results[0].n_test_weeks == 0 and results[0].test_mape is None
+    assert results[0].price_elasticity is not None
