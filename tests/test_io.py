@@ -52,3 +52,14 @@ def test_command_line_finds_jobs_by_name():
     assert find_job("pricing_recommendations") is pricing_jobs.pricing_recommendations
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_command_line_writes_a_new_table_version(spark, data_root, capsys):
+    from pricelens.__main__ import main
+    from pricelens.sources.writers import read_latest
+
+    out = os.path.join(tempfile.mkdtemp(prefix="pricelens-cli-"), "shape")
+    main(["dataset_shape", os.path.join(data_root, "sf0.001"), "--output", out])
+    assert "_version=" in capsys.readouterr().out
+    row = read_latest(spark, out).collect()[0]
+    assert row["columns"] == 18 and row["rows"] > 0
