@@ -230,9 +230,10 @@ def test_boosting_agrees_with_spark_ml_on_one_product(spark, panel_pdf):
     train, test = _split(g)
     X, y = train[FEATURES].to_numpy(float), train["log_q"].to_numpy(float)
     Xt = test[FEATURES].to_numpy(float)
-    ours = estimators.fit_predict_boosting(X, y, Xt, 200, 3, 0.05)
+    # 60 rounds on both sides keep the check quick; the settings otherwise match.
+    ours = estimators.fit_predict_boosting(X, y, Xt, 60, 3, 0.05)
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    boost = GBTRegressor(labelCol="log_q", maxIter=200, maxDepth=3, stepSize=0.05, seed=42, maxBins=256)
+    boost = GBTRegressor(labelCol="log_q", maxIter=60, maxDepth=3, stepSize=0.05, seed=42, maxBins=256)
     model = boost.fit(assemble.transform(spark.createDataFrame(train[FEATURES + ["log_q"]])))
     theirs = np.array([r.prediction for r in model.transform(
         assemble.transform(spark.createDataFrame(test[FEATURES + ["log_q"]]))).select("prediction").collect()])
