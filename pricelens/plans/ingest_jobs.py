@@ -45,16 +45,29 @@ WHERE rn = 1
 def invoice_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every line; valid lines go to the clean table, the rest with reasons to quarantine.
 
-    One pass writes both tables as the two partitions of ``is_valid``
-    (``is_valid=true`` is the clean table, ``is_valid=false`` the quarantine).
+    One pass over the lines writes both tables, as the folders
+    ``table=clean`` and ``table=quarantine`` of one output (each task writes
+    its valid and its invalid lines side by side); ``clean_lines`` and
+    ``quarantined_lines`` read them back.
     """
     checked = validate_lines(read_table(spark, data_dir, "invoice_lines"))
+    routed = checked.withColumn("table", F.when(F.col("is_valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
     folder = job_folder(spark, "invoice_validation_quarantine")
-    path = f"{folder}/validated_lines"
-    written = write_table(checked.select(*schemas.INVOICE_LINES.fieldNames(), "reasons", "is_valid"), path,
-                          partition_by=["is_valid"])
+    written = write_table(routed.select(*schemas.INVOICE_LINES.fieldNames(), "reasons", "is_valid", "table"),
+                          f"{folder}/validated_lines", partition_by=["table"])
     stored = spark.read.parquet(written)
-    return stored.select("invoice_id", "loaded_at", F.col("is_valid").cast("boolean"), "reasons")
+    return stored.select("invoice_id", "loaded_at", "is_valid", "reasons")
+
+
+def clean_lines(spark: SparkSession, validated_path: str) -> DataFrame:
+    """The valid lines written by ``invoice_validation_quarantine`` (its 18 columns)."""
+    return spark.read.parquet(f"{validated_path}/table=clean").select(*schemas.INVOICE_LINES.fieldNames())
+
+
+def quarantined_lines(spark: SparkSession, validated_path: str) -> DataFrame:
+    """The invalid lines written by ``invoice_validation_quarantine``, with their failed rules."""
+    return spark.read.parquet(f"{validated_path}/table=quarantine").select(
+        *schemas.INVOICE_LINES.fieldNames(), "reasons")
 
 
 INVOICE_VALIDATION_QUARANTINE_SQL = """

@@ -142,3 +142,20 @@ def test_what_if_uses_the_baseline(spark, sf001):
     want = duck_connection(sf001).execute(pricing_jobs.PRICE_WHAT_IF_SQL).fetchdf()
     assert len(got) == len(want) == duck_connection(sf001).execute(
         "SELECT count(DISTINCT proposal_id) FROM price_proposals").fetchone()[0]
+
+
+def test_validation_writes_a_clean_and_a_quarantine_table(spark, sf001, lines_pdf):
+    import glob
+
+    from pricelens.plans.ingest_jobs import clean_lines, quarantined_lines
+    from pricelens.sources.storage import checkpoint_root
+
+    result = ingest_jobs.invoice_validation_quarantine(spark, sf001).toPandas()
+    written = sorted(glob.glob(os.path.join(checkpoint_root(spark).replace("file:", ""), "pricelens",
+                                            "invoice_validation_quarantine-*", "validated_lines", "_version=*")),
+                     key=os.path.getmtime)[-1]
+    clean, quarantine = clean_lines(spark, written), quarantined_lines(spark, written)
+    assert clean.count() == int(result.is_valid.sum())
+    assert quarantine.count() == int((~result.is_valid).sum()) > 0
+    assert quarantine.filter("size(reasons) = 0").count() == 0
+    assert len(result) == len(lines_pdf)
