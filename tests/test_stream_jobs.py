@@ -73,3 +73,14 @@ def test_alerts_stream_matches_pandas(spark, odd, lines):
     assert len(got) == len(want)
     assert set(zip(got.invoice_id, pd.to_datetime(got.loaded_at))) == set(zip(want.invoice_id, want.loaded_at))
     assert (got.margin < 0).all()
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder_of_files(spark, odd):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="pricelens-folder-table-")
+    lines = spark.read.parquet(os.path.join(odd, "invoice_lines.parquet"))
+    lines.repartition(4).write.parquet(os.path.join(folder, "invoice_lines.parquet"))
+    got = stream_jobs.invoice_stream_ingest(spark, folder).toPandas()
+    want = duck_connection(odd).execute(INVOICE_UPSERT_MERGE_SQL).fetchdf()
+    assert_same_rows(got, want)
