@@ -51,8 +51,9 @@ def period_by_day(periods: DataFrame) -> DataFrame:
     Periods are expanded to their days and reduced per day, which turns the
     interval join into an equi-join on the date.
     """
-    days = periods.select("period_id", "multiplier", "priority",
-                          F.explode(F.sequence("start_date", "end_date")).alias("_day"))
+    valid = periods.filter(F.col("start_date") <= F.col("end_date"))  # an inverted period matches no day
+    days = valid.select("period_id", "multiplier", "priority",
+                        F.explode(F.sequence("start_date", "end_date")).alias("_day"))
     return days.groupBy("_day").agg(
         F.min_by(F.struct("period_id", "multiplier"), F.struct("priority", "period_id")).alias("_win")
     ).select("_day", F.col("_win.period_id").alias("period_id"), F.col("_win.multiplier").alias("multiplier"))

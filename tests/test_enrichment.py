@@ -95,3 +95,12 @@ def test_line_economics(spark):
     out = enrichment.line_economics_check(lines_df(spark, rows)).collect()
     assert out[0].calc_selling_price == 234.1 and out[0].consistent
     assert out[1].calc_profit is None and not out[1].consistent
+
+
+def test_inverted_period_matches_nothing(spark):
+    rows = [line(invoice_id=1, invoice_date="2024-01-05", selling_price=100.0)]
+    periods = spark.createDataFrame([(1, dt.date(2024, 1, 9), dt.date(2024, 1, 1), 2.0, 1)],
+                                    "period_id bigint, start_date date, end_date date, multiplier double, "
+                                    "priority bigint")
+    out = enrichment.apply_price_periods(lines_df(spark, rows), periods).collect()[0]
+    assert (out.period_id, out.multiplier, out.adjusted_price) == (None, 1.0, 100.0)
