@@ -176,7 +176,8 @@ def optimize_prices(df: DataFrame, rules: DataFrame, method: str = "search",
     p0 = F.col("base_price").cast("double")
     q0 = F.col("units_sold").cast("double")
     e = F.nanvl(F.col("price_elasticity").cast("double"), F.lit(None).cast("double"))
-    cap = max_price(p0, F.col("max_abs_increase"), F.col("max_pct_increase"))
+    # Rules never lower a price: a negative limit leaves the base price as the cap.
+    cap = F.greatest(max_price(p0, F.col("max_abs_increase"), F.col("max_pct_increase")), p0)
     drop = F.col("max_unit_drop")
     if method == "search":
         best = _searched_price(p0, q0, e, cap, q0 * (F.lit(1.0) - drop), F.col("product_id"),
