@@ -26,6 +26,17 @@ def product_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.product_key_map(_lines(spark, data_dir))
 
 
+PRODUCT_KEY_MAP_SQL = """
+WITH p AS (SELECT product_name, specification, count(*)::BIGINT AS n_lines FROM invoice_lines GROUP BY ALL),
+k AS (SELECT *, trim(regexp_replace(lower(coalesce(product_name, 'nan')), '[^a-z0-9]+', '_', 'g'), '_') || '__' ||
+               trim(regexp_replace(lower(coalesce(specification, 'nan')), '[^a-z0-9]+', '_', 'g'), '_') AS product_id
+      FROM p)
+SELECT product_name, specification, product_id, n_lines,
+       count(*) OVER (PARTITION BY product_id)::BIGINT AS n_variants
+FROM k
+"""
+
+
 def week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales date with its Tuesday-start week and sequential week number."""
     return features.week_calendar(_lines(spark, data_dir))

@@ -71,6 +71,31 @@ def demand_factor_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
                       "demand_factor", "adjusted_quantity")
 
 
+DEMAND_FACTOR_ADJUSTMENT_SQL = """
+WITH f AS (SELECT DISTINCT ON (factor_kind, factor_key, category) * FROM demand_factors),
+s AS (SELECT *, CAST(year(date) AS VARCHAR) AS year_key,
+             CASE WHEN promotion_flag THEN 'true' END AS promo_key FROM store_sales),
+j AS (
+  SELECT s.*,
+    coalesce((SELECT factor FROM f WHERE factor_kind = 'season' AND factor_key = s.season AND category = s.category),
+             (SELECT factor FROM f WHERE factor_kind = 'season' AND factor_key = s.season AND category IS NULL), 1.0)
+    * coalesce((SELECT factor FROM f WHERE factor_kind = 'customer_type' AND factor_key = s.customer_type
+                AND category = s.category),
+               (SELECT factor FROM f WHERE factor_kind = 'customer_type' AND factor_key = s.customer_type
+                AND category IS NULL), 1.0)
+    * coalesce((SELECT factor FROM f WHERE factor_kind = 'year' AND factor_key = s.year_key AND category = s.category),
+               (SELECT factor FROM f WHERE factor_kind = 'year' AND factor_key = s.year_key AND category IS NULL), 1.0)
+    * coalesce((SELECT factor FROM f WHERE factor_kind = 'promotion' AND factor_key = s.promo_key
+                AND category = s.category),
+               (SELECT factor FROM f WHERE factor_kind = 'promotion' AND factor_key = s.promo_key
+                AND category IS NULL), 1.0) AS demand_factor
+  FROM s)
+SELECT date, store_id, product_id, customer_type, quantity_sold, demand_factor,
+       quantity_sold * demand_factor AS adjusted_quantity
+FROM j
+"""
+
+
 def segment_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand response of each store sale to its price deviation, by customer segment."""
     out = enrichment.segment_price_response(read_table(spark, data_dir, "store_sales"),
