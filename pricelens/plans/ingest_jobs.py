@@ -23,6 +23,11 @@ def ingest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orderBy("invoice_date", "invoice_id", "loaded_at")
 
 
+INGEST_INVOICE_LINES_SQL = """
+SELECT * FROM invoice_lines ORDER BY invoice_date, invoice_id, loaded_at
+"""
+
+
 def invoice_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the arriving lines into a current table with one valid version per invoice line.
 

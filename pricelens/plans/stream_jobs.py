@@ -46,3 +46,33 @@ def streaming_below_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     folders = jobs.StreamFolders(job_folder(spark, "streaming_below_cost_alerts"))
     jobs.below_cost_alert_stream(_stream(spark, data_dir), folders)
     return jobs.alerts_table(spark, folders)
+
+
+_SLUG_ID = ("trim(regexp_replace(lower(coalesce(product_name, 'nan')), '[^a-z0-9]+', '_', 'g'), '_') || '__' || "
+            "trim(regexp_replace(lower(coalesce(specification, 'nan')), '[^a-z0-9]+', '_', 'g'), '_')")
+
+_ARRIVED_ONCE = "SELECT DISTINCT ON (invoice_id, loaded_at) * FROM invoice_lines"
+
+STREAMING_BELOW_COST_ALERTS_SQL = f"""
+SELECT invoice_id, loaded_at, invoice_date, {_SLUG_ID} AS product_id, selling_price, unit_cost,
+       selling_price - unit_cost AS margin
+FROM ({_ARRIVED_ONCE}) WHERE selling_price < unit_cost
+"""
+
+STREAMING_DAILY_CATEGORY_REVENUE_SQL = f"""
+SELECT invoice_date, product_category, count(*)::BIGINT AS n_lines, sum(quantity)::BIGINT AS quantity,
+       sum(revenue) AS revenue
+FROM ({_ARRIVED_ONCE})
+WHERE loaded_at < CAST(invoice_date + INTERVAL 3 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+GROUP BY invoice_date, product_category
+"""
+
+STREAMING_WEEKLY_PRODUCT_SALES_SQL = f"""
+WITH w AS (SELECT *, {_SLUG_ID} AS product_id,
+                  invoice_date - CAST(((dayofweek(invoice_date) - 2 + 7) % 7) AS INTEGER) AS week_start_date
+           FROM ({_ARRIVED_ONCE}))
+SELECT product_id, week_start_date, count(*)::BIGINT AS n_lines, sum(quantity)::BIGINT AS quantity,
+       sum(revenue) AS revenue
+FROM w WHERE loaded_at < CAST(week_start_date + INTERVAL 35 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+GROUP BY product_id, week_start_date
+"""
