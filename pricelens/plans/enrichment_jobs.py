@@ -117,3 +117,18 @@ FROM j
 def line_economics_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputed line price, revenue and profit, flagging inconsistent lines."""
     return enrichment.line_economics_check(read_table(spark, data_dir, "invoice_lines"))
+
+
+LINE_ECONOMICS_CHECK_SQL = """
+WITH c AS (
+  SELECT *,
+    round_even(CAST(mrp * (1 - discount_pct / 100) AS DECIMAL(38, 12)), 2)::DOUBLE AS calc_selling_price,
+    round_even(CAST(quantity * selling_price AS DECIMAL(38, 12)), 2)::DOUBLE AS calc_revenue,
+    round_even(CAST(quantity * (selling_price - unit_cost) AS DECIMAL(38, 12)), 2)::DOUBLE AS calc_profit
+  FROM invoice_lines)
+SELECT invoice_id, loaded_at, calc_selling_price, calc_revenue, calc_profit,
+       coalesce(abs(selling_price - calc_selling_price) <= greatest(0.015, 0.0001 * abs(mrp))
+                AND abs(revenue - calc_revenue) <= 0.015
+                AND (unit_cost IS NULL OR abs(profit - calc_profit) <= 0.015), false) AS consistent
+FROM c
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import distribution, metrics, profiling
+from pricelens.sources import schemas
 from pricelens.sources.readers import read_table
 
 
@@ -31,6 +32,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(_lines(spark, data_dir))
 
 
+# One branch per declared column of the sales table, with its Spark type name.
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    f"count({f.name})::BIGINT AS non_null, (count(*) - count({f.name}))::BIGINT AS null_count FROM invoice_lines"
+    for f in schemas.INVOICE_LINES.fields)
+
+
 def date_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest invoice date."""
     return profiling.date_range_check(_lines(spark, data_dir))
