@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -67,23 +67,35 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 20) -> DataFram
     """Counts in ``bins`` equal-width bins from the least to the greatest value.
 
     Bins are closed on the left, the last also on the right; empty bins are
-    kept. Constant input spans value +/- 0.5. No values give no rows. The
-    range is one scalar subquery, the counts one grouped pass.
+    kept. Constant input spans value +/- 0.5. No values give no rows. Edges
+    are ``lo + i * (hi - lo) / bins`` and a value is placed by scaling, then
+    checked against its bin's edges, as NumPy's histogram does.
     """
     values = df.select(F.col(value).cast("double").alias("_v")).dropna()
-    span = values.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"))).scalar()
-    same = span["lo"] == span["hi"]
-    lo = F.when(same, span["lo"] - 0.5).otherwise(span["lo"])
-    hi = F.when(same, span["hi"] + 0.5).otherwise(span["hi"])
-    width = (hi - lo) / F.lit(float(bins))
-    bin_no = F.col("bin")
-    spine = (df.sparkSession.range(1, bins + 1).select(F.col("id").alias("bin"))
-             .filter(span["lo"].isNotNull())
-             .select(bin_no, (lo + (bin_no - 1) * width).alias("bin_start"),
-                     F.when(bin_no == bins, hi).otherwise(lo + bin_no * width).alias("bin_end")))
-    index = F.floor((F.col("_v") - lo) / (hi - lo) * F.lit(float(bins))).cast("long") + 1
-    counted = (values.select(F.least(F.greatest(index, F.lit(1)), F.lit(bins)).alias("bin"))
-               .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
+    stats = values.agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0")).filter(F.col("_lo0").isNotNull())
+    same = F.col("_lo0") == F.col("_hi0")
+    span = stats.select(F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
+                        F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
+    span = span.withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    lo, hi, step = F.col("_lo"), F.col("_hi"), F.col("_step")
+
+    def edge(i: Column) -> Column:
+        return F.when(i >= bins, hi).otherwise(lo + i.cast("double") * step)
+
+    spine = span.select("_lo", "_hi", "_step", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")).select(
+        F.col("bin").cast("long").alias("bin"), edge(F.col("bin") - 1).alias("bin_start"),
+        edge(F.col("bin")).alias("bin_end"))
+    # The range enters the per-value pass as one scalar: a struct of the span row.
+    scalars = span.select(F.struct("_lo", "_hi", "_step").alias("s")).scalar()
+    placed = values.withColumn("_s", scalars).select(
+        "_v", F.col("_s._lo").alias("_lo"), F.col("_s._hi").alias("_hi"), F.col("_s._step").alias("_step"))
+    guess = F.least(F.greatest(
+        F.floor((F.col("_v") - lo) * (F.lit(float(bins)) / (hi - lo))).cast("long"), F.lit(0)), F.lit(bins - 1))
+    placed = placed.withColumn("_i", guess)
+    index = (F.col("_i")
+             - F.when(F.col("_v") < edge(F.col("_i")), 1).otherwise(0)
+             + F.when((F.col("_v") >= edge(F.col("_i") + 1)) & (F.col("_i") != bins - 1), 1).otherwise(0))
+    counted = placed.select((index + 1).alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     return (spine.join(counted, "bin", "left")
             .select("bin", "bin_start", "bin_end", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
             .orderBy("bin"))

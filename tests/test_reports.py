@@ -113,3 +113,14 @@ def test_preview_orders_by_arrival(spark):
     rows = [line(invoice_id=i, loaded_at=dt.datetime(2024, 1, 1, 10 - i)) for i in range(1, 8)]
     out = [r.invoice_id for r in metrics.preview(lines_df(spark, rows), 3).collect()]
     assert out == [7, 6, 5]
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2, 3])
+def test_histogram_matches_numpy_including_edge_values(spark, seed):
+    rng = np.random.default_rng(seed)
+    values = np.concatenate([rng.normal(0, 1, 300), np.linspace(-1, 1, 21), [0.1, 0.3, -0.7]])
+    df = spark.createDataFrame([(float(v),) for v in values], "price_elasticity double")
+    got = distribution.equal_width_histogram(df, "price_elasticity", 20).collect()
+    counts, edges = np.histogram(values, bins=20)
+    assert [r.n for r in got] == list(counts)
+    assert np.allclose([r.bin_start for r in got], edges[:-1], rtol=0, atol=1e-12)
