@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import mixing, pieces, private_data, secrets, simhash, spans, toxicity
+from pricelens.llm import exact_topk, licenses, mixing, neighbours, pieces, private_data, repeats, secrets, simhash, spans, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,32 @@ def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", pieces.sample_pieces(F.col("doc_id"), F.col("text"), vocabulary).alias("pieces"))
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                           pieces.decode_pieces(F.col("pieces"), vocabulary).eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def _every_twentieth(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % 20 == 0)
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth vector over all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return exact_topk.exact_topk(vectors, _every_twentieth(vectors), 20)
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, _every_twentieth(vectors), 20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 50-byte strings that an earlier document has."""
+    return repeats.drop_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families named in every document, and the paragraphs that name them."""
+    documents = _table(spark, data_dir, "documents")
+    found = documents.select("doc_id", licenses.license_notices(F.col("text"), licenses.fit(documents)).alias("notices"))
+    return found.select("doc_id", F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"), "notices")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r" *[^ \n]+|\n| +")
 RANK_OFFSET = 10.0
 SEED = 7
-BATCH_CHARACTERS = 1_500_000
+BATCH_CHARACTERS = 1_000_000
 _TOP = 45
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_END = np.uint64(0x110000)
@@ -214,18 +215,19 @@ def sample_pieces(key: Column, text: Column, vocabulary: Vocabulary, seed: int =
     Rows with the same key and text get the same ids.
     """
     @F.pandas_udf("array<int>")
-    def encode(keys: pd.Series, texts: pd.Series) -> pd.Series:
-        return _batched(lambda k, t: encode_texts(k, t, vocabulary, seed), keys, texts)
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for keys, texts in batches:
+            for part in _parts(texts):
+                yield pd.Series(encode_texts(keys.iloc[part].tolist(), texts.iloc[part].tolist(), vocabulary, seed), dtype=object)
 
     return F.when(text.isNotNull(), encode(key.cast("string"), F.coalesce(text, F.lit(""))))
 
 
-def _batched(encode, keys: pd.Series, texts: pd.Series) -> pd.Series:
-    """Encode so many texts at a time that the lattice stays small."""
+def _parts(texts: pd.Series) -> list[slice]:
+    """Cut a batch so that the lattice and the encodings held at once stay small."""
     group = (texts.str.len().cumsum() // BATCH_CHARACTERS).to_numpy()
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
-    return pd.Series([ids for a, b in zip(cuts, cuts[1:]) if a < b
-                      for ids in encode(keys.iloc[a:b].tolist(), texts.iloc[a:b].tolist())], dtype=object)
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
 def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
