@@ -84,13 +84,22 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     return taken
 
 
-def _plan(histogram: pd.DataFrame) -> pd.DataFrame:
-    """Passes over a whole source, and how many documents of each length to take once more."""
+def _plan(histogram: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
+    """How often to take every document of each length, and how many of them once more.
+
+    Where single further copies cannot fill the budget, because one document
+    holds much of its source, the others are taken again up to the limit.
+    """
     histogram = histogram.sort_values("size")
     size, target = int(histogram["source_size"].iloc[0]), round(float(histogram["target"].iloc[0]))
+    lengths, documents = histogram["size"].to_numpy(), histogram["documents"].to_numpy()
     passes = target // size if size else 0
-    extra = fit_lengths(histogram["size"].to_numpy(), histogram["documents"].to_numpy(), target - passes * size)
-    return histogram.assign(passes=passes, extra=extra)[["source_key", "size", "source_size", "target", "passes", "extra"]]
+    rest, extra = target - passes * size, documents * 0
+    for _ in range(passes, max_repeats):
+        more = fit_lengths(lengths, documents, rest)
+        extra, rest = extra + more, rest - int((lengths * more).sum())
+    return histogram.assign(passes=passes + extra // documents, extra=extra % documents)[
+        ["source_key", "size", "source_size", "target", "passes", "extra"]]
 
 
 def mix(documents: DataFrame, keep: list[str] | None = None, weights: tuple[float, ...] = WEIGHTS,
@@ -110,7 +119,7 @@ def mix(documents: DataFrame, keep: list[str] | None = None, weights: tuple[floa
     sources = source_targets(lengths.groupBy("source_key").agg(
         F.min("source").alias("source"), F.sum(F.col("size") * F.col("documents")).alias("source_size")), weights, max_repeats)
     plan = lengths.drop("source").join(sources.drop("source"), "source_key").groupBy("source_key").applyInPandas(
-        _plan, "source_key string, size long, source_size long, target double, passes long, extra long")
+        lambda histogram: _plan(histogram, max_repeats), "source_key string, size long, source_size long, target double, passes long, extra long")
 
     earlier = Window.partitionBy("source_key", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     drawn = parts.drop("source").withColumn("before", F.coalesce(F.sum("documents").over(earlier), F.lit(0))).drop("documents")
