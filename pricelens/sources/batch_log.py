@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 BATCH_COL = "_batch_id"
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Append one batch's rows, tagged with the batch id, to a log table."""
-    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType, unique: Sequence[str] | None) -> DataFrame:
@@ -120,19 +120,22 @@ class SummedTable:
         agg = rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
         return agg.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
-    def read(self) -> DataFrame:
+    def read(self, last_batch: int | None = None) -> DataFrame:
+        """Current totals, or those up to ``last_batch``."""
         snapshot_schema = T.StructType([*self.schema.fields, T.StructField(COVERED_COL, T.LongType(), True)])
         snapshots = _read_or_empty(self.spark, f"{self.path}/{SNAPSHOT_DIR}", snapshot_schema)
         covered = snapshots.agg(F.coalesce(F.max(COVERED_COL), F.lit(-1).cast("long"))).scalar()
         snapshot = snapshots.filter(F.col(COVERED_COL) == covered).drop(COVERED_COL)
         log = read_log(self.spark, self.path, self.schema, self.keys)
+        if last_batch is not None:
+            log = log.filter(F.col(BATCH_COL) <= last_batch)
         newer = log.filter(F.col(BATCH_COL) > covered).drop(BATCH_COL)
         return self._totals(snapshot.unionByName(newer))
 
     def compact(self) -> None:
-        """Write the current totals as a snapshot covering every batch added so far."""
+        """Write the totals of every batch added so far as a snapshot; batches that arrive meanwhile stay outside it."""
         log = read_log(self.spark, self.path, self.schema, None)
         newest = log.agg(F.max(BATCH_COL)).first()[0]
         if newest is None:
             return
-        self.read().write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT_DIR}/{COVERED_COL}={newest}")
+        self.read(newest).write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT_DIR}/{COVERED_COL}={newest}")

@@ -6,12 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens.sources import schemas
 from pricelens.sources.batch_log import BATCH_COL, append_batch, read_log
 
-__all__ = ["BATCH_COL", "append_batch", "read_log", "invoice_line_stream", "drop_copies", "micros_before_day",
+__all__ = ["BATCH_COL", "append_batch", "read_log", "invoice_line_stream", "new_arrivals", "micros_before_day",
            "run_until_caught_up", "for_each_batch"]
 
 
@@ -23,15 +24,32 @@ def invoice_line_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def drop_copies(stream: DataFrame, tolerance: str = "1 day") -> DataFrame:
-    """Drop repeated lines (equal ``invoice_id`` and ``loaded_at``).
+_SEEN = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("loaded_at", T.TimestampType()),
+                      T.StructField("loaded_month", T.DateType())])
 
-    Lines arrive in ``loaded_at`` order; the watermark lets the dedupe state
-    for a line expire ``tolerance`` after newer arrivals, so state stays
-    bounded however long the stream runs.
+
+def _utc_month(time: str):
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int")), "month")
+
+
+def new_arrivals(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """Lines of a micro-batch that no other batch had, copies (equal ``invoice_id`` and ``loaded_at``) once.
+
+    The keys of all lines are logged by the month of ``loaded_at``. Copies share
+    that month, so a batch is compared only with the months that it holds,
+    however late or out of order its lines arrive. Entries of the batch itself are
+    ignored: a batch replayed after a failure gives the same lines again. The
+    result is cached; the caller releases it.
     """
-    return (stream.withWatermark("loaded_at", tolerance)
-            .dropDuplicatesWithinWatermark(["invoice_id", "loaded_at"]))
+    spark = batch.sparkSession
+    keyed = batch.dropDuplicates(["invoice_id", "loaded_at"]).withColumn("loaded_month", _utc_month("loaded_at"))
+    months = [r["loaded_month"] for r in keyed.select("loaded_month").distinct().collect()]
+    seen = read_log(spark, seen_path, _SEEN, None).where(
+        F.col("loaded_month").isin(months) & (F.col(BATCH_COL) != batch_id)).select("invoice_id", "loaded_at")
+    fresh = keyed.join(seen, ["invoice_id", "loaded_at"], "left_anti").drop("loaded_month").persist()
+    keys = fresh.select("invoice_id", "loaded_at", _utc_month("loaded_at").alias("loaded_month"))
+    append_batch(keys.hint("rebalance", "loaded_month"), seen_path, batch_id, ["loaded_month"])  # few files for each month
+    return fresh
 
 
 def micros_before_day(ts: str, date_expr, days: int):

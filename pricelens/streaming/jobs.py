@@ -1,8 +1,7 @@
 """Streaming jobs: current-table ingestion, running sales aggregates and alerts.
 
 Aggregates are kept as per-batch partial sums (a batch log) rather than in
-streaming state, so the only state is the bounded copy-removal state of the
-aggregate and alert jobs; ingestion needs none. Lateness is judged per line
+streaming state, and copies are recognised by a log of the lines seen. Lateness is judged per line
 from its own dates, which makes results independent of batch sizes.
 """
 
@@ -19,7 +18,7 @@ from pricelens.functions.text import product_key
 from pricelens.sources import schemas
 from pricelens.sources.batch_log import CurrentTable, SummedTable
 from pricelens.streaming.common import (
-    append_batch, drop_copies, for_each_batch, micros_before_day, read_log, run_until_caught_up,
+    append_batch, for_each_batch, micros_before_day, new_arrivals, read_log, run_until_caught_up,
 )
 
 
@@ -83,33 +82,42 @@ DAILY_SCHEMA = T.StructType([
 LATE_COUNT_SCHEMA = T.StructType([T.StructField("late_lines", T.LongType())])
 
 
+def _with_new_lines(handle, folders: StreamFolders):
+    """Hand each batch's new lines to ``handle`` and free them afterwards, also when it fails."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        lines = new_arrivals(batch, folders.table("seen"), batch_id)
+        try:
+            handle(lines, batch_id)
+        finally:
+            lines.unpersist()
+
+    return run
+
+
 def _partials(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("quantity"),
                                    F.sum("revenue").alias("revenue"))
 
 
-def weekly_product_sales_stream(stream: DataFrame, folders: StreamFolders, grace_days: int = 28,
-                                tolerance: str = "1 day"):
+def weekly_product_sales_stream(stream: DataFrame, folders: StreamFolders, grace_days: int = 28):
     """Weekly sales per product, accepting lines up to ``grace_days`` after their week ends.
 
     A line counts when it arrives before 00:00 UTC of week start + 7 + grace
     days; later lines go whole to the ``late_lines`` side table.
     """
-    keyed = drop_copies(stream, tolerance).withColumns({
+    keyed = stream.withColumns({
         "product_id": product_key(F.col("product_name"), F.col("specification")),
         "week_start_date": week_start(F.col("invoice_date")),
     }).withColumn("_counted", micros_before_day("loaded_at", F.col("week_start_date"), 7 + grace_days))
 
     totals = weekly_totals(stream.sparkSession, folders)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        append_batch(batch.filter(~F.col("_counted")).select(*schemas.INVOICE_LINES.fieldNames()),
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        append_batch(lines.filter(~F.col("_counted")).select(*schemas.INVOICE_LINES.fieldNames()),
                      folders.table("late_lines"), batch_id)
-        totals.add(_partials(batch.filter("_counted"), ["product_id", "week_start_date"]), batch_id)
-        batch.unpersist()
+        totals.add(_partials(lines.filter("_counted"), ["product_id", "week_start_date"]), batch_id)
 
-    return run_until_caught_up(for_each_batch(keyed, handle), folders.checkpoint)
+    return run_until_caught_up(for_each_batch(keyed, _with_new_lines(handle, folders)), folders.checkpoint)
 
 
 def weekly_totals(spark: SparkSession, folders: StreamFolders) -> SummedTable:
@@ -129,25 +137,22 @@ def late_lines_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
                     ["invoice_id", "loaded_at"]).drop("_batch_id")
 
 
-def daily_category_revenue_stream(stream: DataFrame, folders: StreamFolders, accept_days: int = 3,
-                                  tolerance: str = "1 day"):
+def daily_category_revenue_stream(stream: DataFrame, folders: StreamFolders, accept_days: int = 3):
     """Daily revenue per category, counting lines that arrive within ``accept_days``.
 
     A line counts when it arrives before 00:00 UTC of its date + ``accept_days``;
     the number of dropped late lines is kept per batch.
     """
-    flagged = drop_copies(stream, tolerance).withColumn(
+    flagged = stream.withColumn(
         "_counted", micros_before_day("loaded_at", F.col("invoice_date"), accept_days))
 
     totals, late = daily_totals(stream.sparkSession, folders), late_counts(stream.sparkSession, folders)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        totals.add(_partials(batch.filter("_counted"), ["invoice_date", "product_category"]), batch_id)
-        late.add(batch.agg(F.count_if(~F.col("_counted")).alias("late_lines")), batch_id)
-        batch.unpersist()
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        totals.add(_partials(lines.filter("_counted"), ["invoice_date", "product_category"]), batch_id)
+        late.add(lines.agg(F.count_if(~F.col("_counted")).alias("late_lines")), batch_id)
 
-    return run_until_caught_up(for_each_batch(flagged, handle), folders.checkpoint)
+    return run_until_caught_up(for_each_batch(flagged, _with_new_lines(handle, folders)), folders.checkpoint)
 
 
 def daily_totals(spark: SparkSession, folders: StreamFolders) -> SummedTable:
@@ -191,16 +196,17 @@ def below_cost_alerts(lines: DataFrame) -> DataFrame:
         "selling_price", "unit_cost", (F.col("selling_price") - F.col("unit_cost")).alias("margin"))
 
 
-def below_cost_alert_stream(stream: DataFrame, folders: StreamFolders, tolerance: str = "1 day"):
-    """Append an alert for every arriving line sold below cost to the alert sink.
+def below_cost_alert_stream(stream: DataFrame, folders: StreamFolders):
+    """Append an alert for every arriving line sold below cost to the alert log.
 
-    The parquet file sink commits each batch exactly once through its own log.
+    Copies have equal prices and costs, so only lines that alert are compared with earlier ones.
     """
-    alerts = below_cost_alerts(drop_copies(stream, tolerance))
-    writer = alerts.writeStream.format("parquet").outputMode("append").option("path", folders.table("alerts"))
-    return run_until_caught_up(writer, folders.checkpoint)
+    def handle(alerts: DataFrame, batch_id: int) -> None:
+        append_batch(alerts, folders.table("alerts"), batch_id)
+
+    return run_until_caught_up(for_each_batch(below_cost_alerts(stream), _with_new_lines(handle, folders)), folders.checkpoint)
 
 
 def alerts_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Alerts written so far (only committed batches are visible)."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(folders.table("alerts"))
+    """Alerts written so far; those of a replayed batch count once."""
+    return read_log(spark, folders.table("alerts"), ALERT_SCHEMA, ["invoice_id", "loaded_at"]).drop("_batch_id")

@@ -227,7 +227,7 @@ def test_summed_table_compaction_keeps_totals(spark):
 def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark, arrival_files):
     """A crash after a batch's rows were appended but before the batch committed."""
     from pricelens.sources.batch_log import CurrentTable
-    from pricelens.streaming.common import drop_copies, for_each_batch, run_until_caught_up
+    from pricelens.streaming.common import for_each_batch, run_until_caught_up
 
     rows, paths, inbox = arrival_files
     _deliver(paths, inbox)
@@ -241,10 +241,29 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark,
             crashed.append(batch_id)
             raise RuntimeError("simulated executor loss after the write")
 
-    stream = drop_copies(invoice_line_stream(spark, inbox, max_files_per_trigger=1))
+    stream = invoice_line_stream(spark, inbox, max_files_per_trigger=1)
     with pytest.raises(Exception):
         run_until_caught_up(for_each_batch(stream, flaky), folders.checkpoint)
-    stream = drop_copies(invoice_line_stream(spark, inbox, max_files_per_trigger=1))
+    stream = invoice_line_stream(spark, inbox, max_files_per_trigger=1)
     run_until_caught_up(for_each_batch(stream, flaky), folders.checkpoint)
     assert crashed == [1]
     assert sorted(table.read().collect()) == sorted(latest_versions(lines_df(spark, rows)).collect())
+
+
+def test_compaction_leaves_out_batches_that_arrive_meanwhile(spark, monkeypatch):
+    from pyspark.sql import types as T
+
+    from pricelens.sources.batch_log import SummedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = SummedTable(spark, os.path.join(tempfile.mkdtemp(prefix="pricelens-meanwhile-"), "t"), schema, ["k"], ["n"])
+    table.add(spark.createDataFrame([("a", 1)], schema), 0)
+    read = table.read
+
+    def late_arrival(last_batch=None):
+        table.add(spark.createDataFrame([("a", 10)], schema), 1)
+        return read(last_batch)
+
+    monkeypatch.setattr(table, "read", late_arrival)
+    table.compact()
+    assert read().collect() == [("a", 11)]

@@ -8,6 +8,8 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from pricelens.plans import stream_jobs
 from pricelens.plans.ingest_jobs import INVOICE_UPSERT_MERGE_SQL
@@ -84,3 +86,34 @@ def test_stream_jobs_read_a_table_stored_as_a_folder_of_files(spark, odd):
     got = stream_jobs.invoice_stream_ingest(spark, folder).toPandas()
     want = duck_connection(odd).execute(INVOICE_UPSERT_MERGE_SQL).fetchdf()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("order", ["forward", "reverse", "shuffled"])
+def test_streams_do_not_depend_on_arrival_order_or_batches(spark, odd, lines, order, tmp_path):
+    """Every line counts once, as late or not, when files arrive one per batch in any order."""
+    from pricelens.streaming import jobs
+    from pricelens.streaming.common import invoice_line_stream
+
+    table = spark.read.parquet(os.path.join(odd, "invoice_lines.parquet"))
+    place = F.xxhash64("invoice_id", "quantity") if order == "shuffled" else F.col("loaded_at")
+    table = table.withColumn("part", F.ntile(4).over(Window.orderBy(place)) - 1).cache()
+    for number in range(4):
+        path = tmp_path / "inbox" / f"{number}"
+        part = table.where(F.col("part") == (3 - number if order == "reverse" else number))
+        part.drop("part").coalesce(1).write.parquet(str(path))
+        for file in path.glob("*.parquet"):
+            os.utime(file, (1_700_000_000 + number, 1_700_000_000 + number))
+    stream = lambda: invoice_line_stream(spark, str(tmp_path / "inbox" / "*"), max_files_per_trigger=1)
+    weekly, daily, alerts = (jobs.StreamFolders(str(tmp_path / name)) for name in ("weekly", "daily", "alerts"))
+    jobs.weekly_product_sales_stream(stream(), weekly)
+    jobs.daily_category_revenue_stream(stream(), daily)
+    jobs.below_cost_alert_stream(stream(), alerts)
+
+    counted = jobs.weekly_product_sales_table(spark, weekly).toPandas().n_lines.sum()
+    week = lines.invoice_date - pd.to_timedelta((lines.invoice_date.dt.weekday - 1) % 7, unit="D")
+    assert counted == (lines.loaded_at < week + pd.Timedelta(days=35)).sum()
+    assert counted + jobs.late_lines_table(spark, weekly).count() == len(lines)
+    counted = jobs.daily_category_revenue_table(spark, daily).toPandas().n_lines.sum()
+    assert counted == (lines.loaded_at < lines.invoice_date + pd.Timedelta(days=3)).sum()
+    assert counted + jobs.dropped_late_lines(spark, daily).first()[0] == len(lines)
+    assert jobs.alerts_table(spark, alerts).count() == (lines.selling_price < lines.unit_cost).sum()
