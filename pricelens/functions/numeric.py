@@ -20,9 +20,19 @@ def round_half_even(col: Column, places: int = 2) -> Column:
 
 
 def exact_percent(part: Column, whole: Column, places: int) -> Column:
-    """``100 * part / whole`` computed in decimals and rounded half to even; null if whole is 0."""
-    ratio = F.try_divide(part.cast(_AS_DECIMAL) * F.lit(100), whole.cast(_AS_DECIMAL))
-    return F.bround(ratio, places).cast("double")
+    """``100 * part / whole`` rounded half to even once, on the exact fraction; null if whole is 0.
+
+    The digits come from a whole-number division and the rounding from its
+    remainder, since a decimal quotient would be rounded before.
+    """
+    exact = "decimal(28,6)"
+    size = F.abs(part.cast(exact)) * F.lit(10 ** (places + 2)).cast("decimal(6,0)")
+    unit = F.nullif(F.abs(whole.cast(exact)), F.lit(0).cast(exact))
+    digits = F.call_function("div", size, unit)
+    twice_rest = (size - digits.cast("decimal(20,0)") * unit) * 2
+    up = (twice_rest > unit) | ((twice_rest == unit) & (digits % 2 == 1))
+    sign = F.signum(part.cast("double")) * F.signum(whole.cast("double"))
+    return sign * (digits + up.cast("long")) / F.lit(float(10 ** places))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

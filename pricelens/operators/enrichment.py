@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.calendar import add_calendar_columns
 from pricelens.functions.numeric import round_half_even, safe_ratio
-from pricelens.operators.joins import bounded_broadcast, is_small
 
 
 def calendar_enrichment(lines: DataFrame, date_col: str = "invoice_date") -> DataFrame:
@@ -34,8 +33,8 @@ def inflation_adjust(lines: DataFrame, rates: DataFrame, corrections: DataFrame,
     ``price_index = (1 + annual_rate) ** (year - base_year) * correction``,
     the rate matched on category, the correction only in its own year (else 1).
     """
-    rate_lookup = bounded_broadcast(rates.select(F.col("category").alias("_rate_category"), "annual_rate"))
-    fix_lookup = bounded_broadcast(corrections.select(F.col("year").alias("_fix_year"), "correction"))
+    rate_lookup = rates.select(F.col("category").alias("_rate_category"), "annual_rate")
+    fix_lookup = corrections.select(F.col("year").alias("_fix_year"), "correction")
     joined = (lines.join(rate_lookup, F.col("product_category") == F.col("_rate_category"), "left")
               .join(fix_lookup, F.col("year") == F.col("_fix_year"), "left"))
     index = (F.pow(F.lit(1.0) + F.col("annual_rate"), (F.col("year") - F.lit(base_year)).cast("double"))
@@ -45,15 +44,13 @@ def inflation_adjust(lines: DataFrame, rates: DataFrame, corrections: DataFrame,
         "_rate_category", "annual_rate", "_fix_year", "correction")
 
 
-def period_by_day(periods: DataFrame) -> DataFrame:
-    """Each covered day with the winning period (lowest priority) and its multiplier.
+def period_by_day(periods: DataFrame, days: DataFrame) -> DataFrame:
+    """Each of ``days`` (``_day``, no repeats) that a period covers, with the winning period (lowest priority).
 
-    Periods are expanded to their days and reduced per day, which turns the
-    interval join into an equi-join on the date.
+    Only days that have lines are matched, so an open-ended period costs no
+    more than a short one, and lines join on the date alone.
     """
-    valid = periods.filter(F.col("start_date") <= F.col("end_date"))  # an inverted period matches no day
-    days = valid.select("period_id", "multiplier", "priority",
-                        F.explode(F.sequence("start_date", "end_date")).alias("_day"))
+    days = days.join(periods, F.col("_day").between(F.col("start_date"), F.col("end_date")))
     return days.groupBy("_day").agg(
         F.min_by(F.struct("period_id", "multiplier"), F.struct("priority", "period_id")).alias("_win")
     ).select("_day", F.col("_win.period_id").alias("period_id"), F.col("_win.multiplier").alias("multiplier"))
@@ -65,15 +62,14 @@ def apply_price_periods(lines: DataFrame, periods: DataFrame, date_col: str = "i
 
     Each line matches at most one day row, so lines are never duplicated.
     """
-    lookup = bounded_broadcast(period_by_day(periods))
+    lookup = period_by_day(periods, lines.select(F.col(date_col).alias("_day")).distinct())
     joined = lines.join(lookup, F.col(date_col) == F.col("_day"), "left").drop("_day")
     multiplier = F.coalesce(F.col("multiplier"), F.lit(1.0))
     return joined.withColumn("multiplier", multiplier).withColumn(
         "adjusted_price", F.col(price_col) * F.col("multiplier"))
 
 
-def _join_factor(df: DataFrame, factors: DataFrame, kind: str, key, category_col: str, name: str,
-                 small: bool) -> DataFrame:
+def _join_factor(df: DataFrame, factors: DataFrame, kind: str, key, category_col: str, name: str) -> DataFrame:
     """Add column ``name``: the ``kind`` factor for ``key``, category-specific before general."""
     chosen = factors.filter(F.col("factor_kind") == kind)
     specific = chosen.filter(F.col("category").isNotNull()).select(
@@ -81,8 +77,6 @@ def _join_factor(df: DataFrame, factors: DataFrame, kind: str, key, category_col
         F.col("factor").alias(f"{name}_s"))
     general = chosen.filter(F.col("category").isNull()).select(
         F.col("factor_key").alias(f"{name}_gk"), F.col("factor").alias(f"{name}_g"))
-    if small:
-        specific, general = F.broadcast(specific), F.broadcast(general)
     joined = (df.join(specific, (key == F.col(f"{name}_sk")) & (F.col(category_col) == F.col(f"{name}_sc")), "left")
               .join(general, key == F.col(f"{name}_gk"), "left"))
     value = F.coalesce(F.col(f"{name}_s"), F.col(f"{name}_g"), F.lit(1.0))
@@ -94,11 +88,9 @@ def apply_demand_factors(sales: DataFrame, factors: DataFrame, quantity_col: str
     """Scale quantities by season, customer-type, year and promotion factors.
 
     Keys match exactly (the year as text, promotion as ``true``). A missing
-    factor counts as 1; a category-specific factor beats a general one. The
-    factor table's size is checked once; its lookups are then broadcast.
+    factor counts as 1; a category-specific factor beats a general one.
     """
     distinct = factors.dropDuplicates(["factor_kind", "factor_key", "category"])
-    small = is_small(distinct)
     keys = {
         "season": F.col("season"),
         "customer_type": F.col("customer_type"),
@@ -107,7 +99,7 @@ def apply_demand_factors(sales: DataFrame, factors: DataFrame, quantity_col: str
     }
     out = sales
     for kind, key in keys.items():
-        out = _join_factor(out, distinct, kind, key, category_col, f"_{kind}_factor", small)
+        out = _join_factor(out, distinct, kind, key, category_col, f"_{kind}_factor")
     factor = F.lit(1.0)
     for kind in keys:
         factor = factor * F.col(f"_{kind}_factor")
@@ -121,7 +113,7 @@ def segment_price_response(sales: DataFrame, sensitivities: DataFrame, k: float
     ``response = exp(-k * s * (actual/base - 1))``; ``s`` is 1 for segments
     without a sensitivity, the ratio null when the base price is 0.
     """
-    lookup = bounded_broadcast(sensitivities.select(F.col("customer_type").alias("_seg"), "sensitivity"))
+    lookup = sensitivities.select(F.col("customer_type").alias("_seg"), "sensitivity")
     joined = sales.join(lookup, F.col("customer_type") == F.col("_seg"), "left").drop("_seg")
     s = F.coalesce(F.col("sensitivity"), F.lit(1.0))
     ratio = safe_ratio(F.col("actual_price"), F.col("base_price"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pricelens import config
 from pricelens.functions.draws import uniform_draw
 from pricelens.operators.features import create_product_id, last_n_weeks
-from pricelens.operators.joins import bounded_broadcast
 from pricelens.sources import schemas
 
 
@@ -83,7 +82,7 @@ def attach_pricing_rules(df: DataFrame, rules: DataFrame, category_col: str = "p
     missing category by name.
     """
     limits = ("max_abs_increase", "max_pct_increase", "max_unit_drop")
-    lookup = bounded_broadcast(rules.select(F.col("category").alias("_rule_category"), *limits))
+    lookup = rules.select(F.col("category").alias("_rule_category"), *limits)
     joined = df.join(lookup, F.lower(F.col(category_col)) == F.col("_rule_category"), "left")
     missing = F.col("_rule_category").isNull()
     error = F.raise_error(F.concat(F.lit("no pricing rule for category: "),

@@ -54,7 +54,7 @@ FROM w ORDER BY invoice_date
 
 def weekly_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product-by-week demand panel and write it as the panel table."""
-    return publish(spark, panel_from(spark, data_dir), "weekly_demand_panel", "weekly_panel")
+    return publish(spark, panel_from(spark, data_dir), "weekly_demand_panel", "weekly_panel", data_dir)
 
 
 WEEKLY_DEMAND_PANEL_SQL = """
@@ -140,7 +140,7 @@ def estimate_elasticities(spark: SparkSession, data_dir: str,
 def elasticity_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all six models per product, choose each product's best, write the elasticity table."""
     chosen = estimate_elasticities(spark, data_dir, config.ALL_MODELS)
-    return publish(spark, chosen, "elasticity_estimation", "elasticities", writer=write_elasticities)
+    return publish(spark, chosen, "elasticity_estimation", "elasticities", data_dir, writer=write_elasticities)
 
 
 def top_models_per_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens.operators.ingest import validate_lines
 from pricelens.sources.batch_log import CurrentTable
 from pricelens.plans.publish import publish
 from pricelens.sources import schemas
 from pricelens.sources.readers import read_table
-from pricelens.sources.storage import job_folder
+from pricelens.sources.storage import table_folder
 from pricelens.sources.writers import write_table, write_transactions
 
 
 def ingest_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load invoice lines with the declared schema and write them as the sales table in date order."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    stored = publish(spark, lines, "ingest_invoice_lines", "invoice_lines", writer=write_transactions)
-    # The files are written in date order; reading splits them into tasks by size, so the
-    # returned view restores the order for consumers that read it as one sequence.
-    return stored.orderBy("invoice_date", "invoice_id", "loaded_at")
+    return publish(spark, lines, "ingest_invoice_lines", "invoice_lines", data_dir, writer=write_transactions)
 
 
 INGEST_INVOICE_LINES_SQL = """
-SELECT * FROM invoice_lines ORDER BY invoice_date, invoice_id, loaded_at
+SELECT * FROM invoice_lines
 """
 
 
@@ -34,7 +32,7 @@ def invoice_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeating the upsert (a rerun after a failure) leaves the table unchanged.
     """
     lines = read_table(spark, data_dir, "invoice_lines")
-    table = CurrentTable(spark, f"{job_folder(spark, 'invoice_upsert_merge')}/current_invoice_lines",
+    table = CurrentTable(spark, f"{table_folder(spark, 'invoice_upsert_merge', data_dir)}/current_invoice_lines",
                          schemas.INVOICE_LINES)
     table.upsert(lines)
     return table.read()
@@ -57,21 +55,27 @@ def invoice_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFra
     """
     checked = validate_lines(read_table(spark, data_dir, "invoice_lines"))
     routed = checked.withColumn("table", F.when(F.col("is_valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
-    folder = job_folder(spark, "invoice_validation_quarantine")
+    folder = table_folder(spark, "invoice_validation_quarantine", data_dir)
     written = write_table(routed.select(*schemas.INVOICE_LINES.fieldNames(), "reasons", "is_valid", "table"),
                           f"{folder}/validated_lines", partition_by=["table"])
-    stored = spark.read.parquet(written)
+    stored = _validated(spark, written)
     return stored.select("invoice_id", "loaded_at", "is_valid", "reasons")
 
 
+def _validated(spark: SparkSession, path: str) -> DataFrame:
+    columns = [*schemas.INVOICE_LINES.fields, T.StructField("reasons", T.ArrayType(T.StringType())),
+               T.StructField("is_valid", T.BooleanType()), T.StructField("table", T.StringType())]
+    return spark.read.schema(T.StructType(columns)).parquet(path)
+
+
 def clean_lines(spark: SparkSession, validated_path: str) -> DataFrame:
     """The valid lines written by ``invoice_validation_quarantine`` (its 18 columns)."""
-    return spark.read.parquet(f"{validated_path}/table=clean").select(*schemas.INVOICE_LINES.fieldNames())
+    return _validated(spark, validated_path).where("table = 'clean'").select(*schemas.INVOICE_LINES.fieldNames())
 
 
 def quarantined_lines(spark: SparkSession, validated_path: str) -> DataFrame:
     """The invalid lines written by ``invoice_validation_quarantine``, with their failed rules."""
-    return spark.read.parquet(f"{validated_path}/table=quarantine").select(
+    return _validated(spark, validated_path).where("table = 'quarantine'").select(
         *schemas.INVOICE_LINES.fieldNames(), "reasons")
 
 

@@ -90,7 +90,7 @@ def optimized_prices(spark: SparkSession, data_dir: str, method: str = "search",
 
 def price_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue-maximising price per product within its limits, written as the optimised table."""
-    return publish(spark, optimized_prices(spark, data_dir), "price_optimization", "optimized",
+    return publish(spark, optimized_prices(spark, data_dir), "price_optimization", "optimized", data_dir,
                    writer=write_optimized)
 
 
@@ -107,7 +107,7 @@ def pricing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     optimized = reliable_checkpoint(spark, optimized_prices(spark, data_dir))
     reporting.assert_guardrails(reporting.guardrail_check(optimized, _rules(spark, data_dir)))
-    return publish(spark, reporting.recommendations(optimized), "pricing_recommendations", "recommendations",
+    return publish(spark, reporting.recommendations(optimized), "pricing_recommendations", "recommendations", data_dir,
                    writer=write_recommendations)
 
 

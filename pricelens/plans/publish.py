@@ -1,21 +1,21 @@
-"""Publishing job outputs as tables below the session's checkpoint folder."""
+"""Publishing job outputs as tables that later runs replace."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.sources.storage import job_folder
+from pricelens.sources.storage import table_folder
 from pricelens.sources.writers import write_table
 
 
-def publish(spark: SparkSession, df: DataFrame, job: str, table: str,
+def publish(spark: SparkSession, df: DataFrame, job: str, table: str, data_dir: str,
             order_by: list[str] | None = None, folder: str | None = None, writer=None) -> DataFrame:
-    """Write ``df`` as ``table`` of a run of ``job`` and return the written table.
+    """Write ``df`` as the newest version of ``job``'s ``table`` for ``data_dir`` and return it as written.
 
     Returning the table as read back means callers see exactly what was
     stored, and the upstream plan is not run a second time.
     """
-    path = f"{folder or job_folder(spark, job)}/{table}"
+    path = f"{folder or table_folder(spark, job, data_dir)}/{table}"
     if writer is None:
         written = write_table(df, path, order_by=order_by)
     else:

@@ -1,8 +1,7 @@
 """Streaming jobs run over the invoice lines of a data folder until caught up.
 
-Each run gets fresh output and progress folders below the checkpoint
-folder; restarting a job on the same ``StreamFolders`` resumes from its
-saved progress.
+Output and progress of a job have a fixed folder per data folder, so the next
+run resumes where the last one stopped.
 """
 
 from __future__ import annotations
@@ -10,40 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.sources.readers import table_path
-from pricelens.sources.storage import job_folder
+from pricelens.sources.storage import table_folder
 from pricelens.streaming import jobs
 from pricelens.streaming.common import invoice_line_stream
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    # A glob accepts both a single file and a folder of part files.
-    return invoice_line_stream(spark, table_path(data_dir, "invoice_lines") + "*")
+    # A pattern accepts both a single file and a folder of part files; this one matches the table alone.
+    return invoice_line_stream(spark, table_path(data_dir, "invoice_lines").removesuffix("t") + "[t]")
 
 
 def invoice_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the line stream into the current sales table (one row per invoice line)."""
-    folders = jobs.StreamFolders(job_folder(spark, "invoice_stream_ingest"))
+    folders = jobs.StreamFolders(table_folder(spark, "invoice_stream_ingest", data_dir))
     jobs.ingest_invoice_stream(_stream(spark, data_dir), folders)
     return jobs.current_invoice_table(spark, folders)
 
 
 def streaming_weekly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales per product from the line stream, accepting lines up to 28 days late."""
-    folders = jobs.StreamFolders(job_folder(spark, "streaming_weekly_product_sales"))
+    folders = jobs.StreamFolders(table_folder(spark, "streaming_weekly_product_sales", data_dir))
     jobs.weekly_product_sales_stream(_stream(spark, data_dir), folders, grace_days=28)
     return jobs.weekly_product_sales_table(spark, folders)
 
 
 def streaming_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per category from the line stream, accepting lines within three days."""
-    folders = jobs.StreamFolders(job_folder(spark, "streaming_daily_category_revenue"))
+    folders = jobs.StreamFolders(table_folder(spark, "streaming_daily_category_revenue", data_dir))
     jobs.daily_category_revenue_stream(_stream(spark, data_dir), folders, accept_days=3)
     return jobs.daily_category_revenue_table(spark, folders)
 
 
 def streaming_below_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every arriving line sold below its unit cost."""
-    folders = jobs.StreamFolders(job_folder(spark, "streaming_below_cost_alerts"))
+    folders = jobs.StreamFolders(table_folder(spark, "streaming_below_cost_alerts", data_dir))
     jobs.below_cost_alert_stream(_stream(spark, data_dir), folders)
     return jobs.alerts_table(spark, folders)
 

@@ -7,6 +7,7 @@ local-mode session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -34,6 +35,18 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/pricelens/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def table_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of the tables and the progress that ``job`` keeps for ``data_dir``.
+
+    It lies below ``spark.checkpoint.dir``, so a later session finds it again;
+    without that setting it lasts as long as the session's own checkpoint folder.
+    """
+    root = checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{(configured or root).rstrip('/')}/pricelens/{job}/{source}"
+
+
 def reliable_checkpoint(spark: SparkSession, df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import datetime as dt
 import math
 
@@ -104,3 +106,22 @@ def test_inverted_period_matches_nothing(spark):
                                     "priority bigint")
     out = enrichment.apply_price_periods(lines_df(spark, rows), periods).collect()[0]
     assert (out.period_id, out.multiplier, out.adjusted_price) == (None, 1.0, 100.0)
+
+
+def test_percentages_are_rounded_once(spark):
+    from pricelens.functions.numeric import exact_percent
+
+    cases = [(123_450_004, 1_000_000_000, 12.35), (12_345, 100_000, 12.34), (12_355, 100_000, 12.36), (-12_345, 100_000, -12.34), (1, 0, None), (0, 5, 0.0), (1, 3, 33.33)]
+    rows = spark.createDataFrame([c[:2] for c in cases], "part long, whole long")
+    assert [r[0] for r in rows.select(exact_percent(F.col("part"), F.col("whole"), 2)).collect()] == [c[2] for c in cases]
+
+
+def test_an_open_ended_price_period_applies(spark):
+    import datetime as dt
+
+    from pricelens.operators.enrichment import apply_price_periods
+
+    lines = spark.createDataFrame([(dt.date(2024, 1, 1), 10.0), (dt.date(2024, 6, 1), 10.0)], "invoice_date date, selling_price double")
+    periods = spark.createDataFrame([(1, dt.date(2024, 3, 1), dt.date(9999, 12, 31), 2.0, 1)],
+                                    "period_id long, start_date date, end_date date, multiplier double, priority long")
+    assert sorted(r["adjusted_price"] for r in apply_price_periods(lines, periods).collect()) == [10.0, 20.0]
