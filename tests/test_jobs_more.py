@@ -148,14 +148,28 @@ def test_validation_writes_a_clean_and_a_quarantine_table(spark, sf001, lines_pd
     import glob
 
     from pricelens.plans.ingest_jobs import clean_lines, quarantined_lines
-    from pricelens.sources.storage import checkpoint_root
+    from pricelens.sources.storage import table_folder
 
     result = ingest_jobs.invoice_validation_quarantine(spark, sf001).toPandas()
-    written = sorted(glob.glob(os.path.join(checkpoint_root(spark).replace("file:", ""), "pricelens",
-                                            "invoice_validation_quarantine-*", "validated_lines", "_version=*")),
-                     key=os.path.getmtime)[-1]
+    folder = table_folder(spark, "invoice_validation_quarantine", sf001).replace("file:", "")
+    written = max(glob.glob(os.path.join(folder, "validated_lines", "_version=*")), key=os.path.getmtime)
     clean, quarantine = clean_lines(spark, written), quarantined_lines(spark, written)
     assert clean.count() == int(result.is_valid.sum())
     assert quarantine.count() == int((~result.is_valid).sum()) > 0
     assert quarantine.filter("size(reasons) = 0").count() == 0
     assert len(result) == len(lines_pdf)
+
+
+def test_a_second_run_replaces_tables_and_resumes_streams(spark, sf001):
+    from pricelens.plans import stream_jobs
+
+    assert ingest_jobs.invoice_upsert_merge(spark, sf001).count() == ingest_jobs.invoice_upsert_merge(spark, sf001).count()
+    first = sorted(stream_jobs.streaming_daily_category_revenue(spark, sf001).collect())
+    assert sorted(stream_jobs.streaming_daily_category_revenue(spark, sf001).collect()) == first
+
+
+def test_validating_an_empty_table(spark, tmp_path):
+    from pricelens.sources import schemas
+
+    spark.createDataFrame([], schemas.INVOICE_LINES).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    assert ingest_jobs.invoice_validation_quarantine(spark, str(tmp_path)).count() == 0
