@@ -165,10 +165,11 @@ def train(paragraphs: list[str], rounds: int = 300) -> LicenseModel:
 def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenseModel:
     """Train with up to ``sample_paragraphs`` paragraphs of ``documents`` (doc_id, text) as ordinary text.
 
-    One paragraph of each sampled document is taken, drawn by hash; paragraphs
+    One paragraph of each sampled document is taken, drawn by hash of id and
+    text, so that copies of a text fill no more than their share; paragraphs
     that share half of a notice's word pairs are left out.
     """
-    lines, draw = F.split("text", "\n"), F.xxhash64("text")
+    lines, draw = F.split("text", "\n"), F.xxhash64("doc_id", "text")
     line = F.substring(F.element_at(lines, (F.pmod(draw, F.size(lines)) + 1).cast("int")), 1, 2000)
     drawn = documents.where("text is not null").select(draw.alias("draw"), line.alias("line")).orderBy("draw", "line").limit(sample_paragraphs)
     paragraphs = [r["line"] for r in drawn.collect()]
