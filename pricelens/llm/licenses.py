@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.samples import smallest_draws
+
 #: Usual wordings of licence notices, by SPDX-like family name.
 NOTICES = {
     "MIT": (
@@ -171,8 +173,8 @@ def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> Lic
     """
     lines, draw = F.split("text", "\n"), F.xxhash64("doc_id", "text")
     line = F.substring(F.element_at(lines, (F.pmod(draw, F.size(lines)) + 1).cast("int")), 1, 2000)
-    drawn = documents.where("text is not null").select(draw.alias("draw"), line.alias("line")).orderBy("draw", "line").limit(sample_paragraphs)
-    paragraphs = [r["line"] for r in drawn.collect()]
+    drawn = smallest_draws(documents.select("doc_id", "text"), draw, sample_paragraphs).select(line.alias("line"))
+    paragraphs = [r["line"] for r in drawn.collect() if r["line"]]
 
     def ordinary(paragraph: str) -> bool:
         words = _words(paragraph)

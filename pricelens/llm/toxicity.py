@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.samples import smallest_draws
 from pricelens.sources.storage import reliable_checkpoint
 
 #: Insults of four languages, one voter for English and one for the others.
@@ -145,13 +146,14 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     """Learn a model from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``sample_rows`` labelled rows, drawn by a hash of their id, are
-    read; null texts, ids and labels are left out. Without any labelled row
+    read; null texts, ids and labels are left out, and of several texts with
+    one id the first in order is taken. Without any labelled row
     the model knows the built-in insults only.
     """
-    chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows))
+    labelled = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
+    chosen = smallest_draws(labelled, F.xxhash64("doc_id"), sample_rows)
     sample = reliable_checkpoint(documents.sparkSession, documents.where("text is not null").select("doc_id", "text")
-                                 .join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+                                 .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

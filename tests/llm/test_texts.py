@@ -226,6 +226,16 @@ def test_cuts_are_drawn_in_proportion_to_their_weight(vocabulary):
 
 # -- classifiers -----------------------------------------------------------
 
+def test_samples_hold_the_smallest_draws(spark, nothing):
+    from pyspark.sql import functions as F
+    from pricelens.llm.samples import smallest_draws
+    rows, draw = spark.range(20_000), F.xxhash64("id")
+    wanted = {r[0] for r in rows.orderBy(draw).limit(500).collect()}
+    assert {r[0] for r in smallest_draws(rows, draw, 500).collect()} == wanted
+    assert smallest_draws(rows, draw, 30_000).count() == 20_000
+    assert smallest_draws(nothing, F.xxhash64("doc_id"), 5).count() == 0
+
+
 def test_toxicity_on_held_out_rows(spark, odd, nothing):
     from pyspark.sql import functions as F
     draw = random.Random(5)
