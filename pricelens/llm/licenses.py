@@ -173,7 +173,7 @@ def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> Lic
     """
     lines, draw = F.split("text", "\n"), F.xxhash64("doc_id", "text")
     line = F.substring(F.element_at(lines, (F.pmod(draw, F.size(lines)) + 1).cast("int")), 1, 2000)
-    drawn = smallest_draws(documents.select("doc_id", "text"), draw, sample_paragraphs).select(line.alias("line"))
+    drawn = smallest_draws(documents.select(draw.alias("draw"), line.alias("line")), F.col("draw"), sample_paragraphs)
     paragraphs = [r["line"] for r in drawn.collect() if r["line"]]
 
     def ordinary(paragraph: str) -> bool:
