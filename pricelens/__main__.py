@@ -7,7 +7,7 @@ or ``PYSPARK_SUBMIT_ARGS``), so the same command runs locally or on a cluster.
 
 ``<job>`` is the name of a job function in ``pricelens.plans`` (for example
 ``pricing_recommendations`` or ``weekly_demand_panel``); ``<data_dir>`` holds
-the input tables as ``<name>.parquet``. The result is shown, or written as a
+the input tables as ``<name>.parquet`` or ``<name>.csv``. The result is shown, or written as a
 new version of the table at ``--output``.
 """
 
@@ -18,10 +18,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from pricelens.plans import demand_jobs, enrichment_jobs, ingest_jobs, pricing_jobs, sales_reports, stream_jobs
+from pricelens.plans import demand_jobs, enrichment_jobs, ingest_jobs, pricing_jobs, sales_reports, store_reports, stream_jobs
 from pricelens.sources.writers import write_table
 
-_MODULES = (sales_reports, demand_jobs, pricing_jobs, enrichment_jobs, ingest_jobs, stream_jobs)
+_MODULES = (sales_reports, store_reports, demand_jobs, pricing_jobs, enrichment_jobs, ingest_jobs, stream_jobs)
 
 
 def find_job(name: str):

@@ -95,15 +95,15 @@ def add_drought_flag(df: DataFrame, date_col: str = "invoice_date",
     return df.withColumn("drought_flag", F.when(listed, F.lit(1)).otherwise(F.lit(0)).cast("long"))
 
 
-def weekly_aggregation(df: DataFrame) -> DataFrame:
-    """Roll lines up to (product_id, week_id).
+def weekly_aggregation(df: DataFrame, keys: Sequence[str] = ("product_id",)) -> DataFrame:
+    """Roll lines up to ``keys`` and week_id.
 
     Sums quantity and revenue; ``avg_price`` is the unweighted mean line price;
     ``covid_flag`` the max flag; ``drought_index`` the mean flag; seasonality
     the mean of the line values. Partial aggregation before the shuffle keeps
     a hot product from landing whole on one task.
     """
-    return df.groupBy("product_id", "week_id").agg(
+    return df.groupBy(*keys, "week_id").agg(
         F.sum("quantity").alias("quantity"),
         F.sum("revenue").alias("revenue"),
         F.avg("selling_price").alias("avg_price"),
@@ -127,9 +127,10 @@ def lag_columns(price_lags: Sequence[int] = config.PRICE_LAGS,
 
 
 def add_lagged_features(df: DataFrame, price_lags: Sequence[int] = config.PRICE_LAGS,
-                        demand_lags: Sequence[int] = config.DEMAND_LAGS) -> DataFrame:
-    """Per product in week order, lag ``log_p`` and ``log_q`` by kept rows (not calendar weeks)."""
-    w = Window.partitionBy("product_id").orderBy("week_id")
+                        demand_lags: Sequence[int] = config.DEMAND_LAGS,
+                        keys: Sequence[str] = ("product_id",)) -> DataFrame:
+    """Per ``keys`` in week order, lag ``log_p`` and ``log_q`` by kept rows (not calendar weeks)."""
+    w = Window.partitionBy(*keys).orderBy("week_id")
     cols = {f"log_p_lag{k}": F.lag("log_p", k).over(w) for k in price_lags}
     cols.update({f"log_q_lag{k}": F.lag("log_q", k).over(w) for k in demand_lags})
     return df.withColumns(cols)
@@ -207,6 +208,22 @@ def weekly_demand_panel(lines: DataFrame, date_col: str = "invoice_date",
     return panel.select(*PANEL_COLUMNS)
 
 
+def store_elasticity_panel(sales: DataFrame) -> DataFrame:
+    """Store-level sales to the modelling panel of each product in each store.
+
+    The columns and controls are those of ``weekly_demand_panel``, with the
+    store beside the product. Product codes are taken as they are.
+    """
+    keys = ("product_id", "store_id")
+    dated = (sales.select(*keys, "date", "revenue", F.col("quantity_sold").alias("quantity"),
+                          F.col("actual_price").alias("selling_price"))
+             .transform(add_week_id, date_col="date").transform(add_seasonality, date_col="date")
+             .transform(add_covid_flag, date_col="date").transform(add_drought_flag, date_col="date"))
+    panel = (weekly_aggregation(dated, keys).transform(prepare_elasticity_features)
+             .transform(add_lagged_features, keys=keys).transform(drop_na_lags))
+    return panel.select("product_id", "store_id", *PANEL_COLUMNS[1:])
+
+
 def get_feature_target(panel: DataFrame, features: Sequence[str] = config.FEATURES,
                        target: str = config.TARGET) -> DataFrame:
     """The design matrix columns in model order plus the target, keeping panel keys."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens import config
 from pricelens.functions.numeric import exact_percent, round_half_even
+from pricelens.operators.features import add_week_id
 
 
 def _total(value: str) -> Column:
@@ -229,3 +230,22 @@ def price_cost_pairs(df: DataFrame) -> DataFrame:
     """Selling price against unit cost per line, with a below-cost flag (null without a cost)."""
     return df.select("invoice_id", "product_category", "selling_price", "unit_cost",
                      (F.col("selling_price") < F.col("unit_cost")).alias("below_cost"))
+
+
+def competitor_price_gap(sales: DataFrame, noise: float = 1e-6) -> DataFrame:
+    """Mean own and competitor price per product and week, and the share of weeks priced above competitors.
+
+    Only rows with an observed competitor price count. A gap smaller than
+    ``noise`` is no gap.
+    """
+    gap = F.col("own_price") - F.col("competitor_price")
+    weekly = (add_week_id(sales.select("product_id", "date", "actual_price", "competitor_price"), date_col="date")
+              .where("competitor_price is not null").groupBy("product_id", "week_id")
+              .agg(F.avg("actual_price").alias("own_price"), F.avg("competitor_price").alias("competitor_price"))
+              .withColumn("price_gap", F.when(F.abs(gap) < noise, F.lit(0.0)).otherwise(gap)))
+    above = F.col("price_gap") > 0
+    return weekly.withColumns({
+        "price_gap_pct": F.try_divide("price_gap", "competitor_price"),
+        "is_above": above,
+        "weeks_above_share": F.avg(above.cast("double")).over(Window.partitionBy("product_id")),
+    })

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens import config
+from pricelens.operators.features import create_product_id
 from pricelens.operators.pricing import attach_pricing_rules, max_price
 
 
@@ -84,3 +85,22 @@ def risk_flagged_products(report: DataFrame, threshold: float = config.RISK_THRE
     """Products whose recommended price changes by more than ``threshold`` of base."""
     return add_risk_flag(report, threshold).filter("risk_flag").select(
         "product_id", "category", "base_price", "optimized_price", "price_change_pct")
+
+
+def recommendation_follow_up(optimized: DataFrame, lines: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Weekly units and revenue, and the mean price, from ``first_day`` to ``last_day`` beside what was recommended.
+
+    ``optimized`` holds the sums of the baseline's weeks. A product without
+    lines in those days has no actual price and sold nothing.
+    """
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    weeks = (F.datediff(last, first) + 1) / 7
+    sold = (create_product_id(lines.where(F.col("invoice_date").between(first, last)))
+            .groupBy("product_id", F.col("product_category").alias("category"))
+            .agg(F.avg("selling_price").alias("actual_price"), F.sum("quantity").alias("_units"), F.sum("revenue").alias("_revenue")))
+    return optimized.join(sold, ["product_id", "category"], "left").select(
+        "product_id", "category", "base_price", "optimized_price", "actual_price",
+        (F.col("optimized_units") / config.BASELINE_WEEKS).alias("expected_weekly_units"),
+        F.coalesce(F.col("_units") / weeks, F.lit(0.0)).alias("actual_weekly_units"),
+        (F.col("optimized_revenue") / config.BASELINE_WEEKS).alias("expected_weekly_revenue"),
+        F.coalesce(F.col("_revenue") / weeks, F.lit(0.0)).alias("actual_weekly_revenue"))

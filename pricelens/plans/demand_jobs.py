@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import config
 from pricelens.operators import distribution, features, models
-from pricelens.plans.publish import publish
+from pricelens.plans.publish import publish, published
 from pricelens.sources.readers import read_table
-from pricelens.sources.storage import reliable_checkpoint
 from pricelens.sources.writers import write_elasticities
 
 
@@ -139,8 +138,18 @@ def estimate_elasticities(spark: SparkSession, data_dir: str,
 
 def elasticity_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all six models per product, choose each product's best, write the elasticity table."""
-    chosen = estimate_elasticities(spark, data_dir, config.ALL_MODELS)
-    return publish(spark, chosen, "elasticity_estimation", "elasticities", data_dir, writer=write_elasticities)
+    return _publish_elasticities(spark, data_dir, config.ALL_MODELS)
+
+
+def _publish_elasticities(spark: SparkSession, data_dir: str, model_names) -> DataFrame:
+    return publish(spark, estimate_elasticities(spark, data_dir, model_names), "elasticity_estimation", "elasticities",
+                   data_dir, writer=write_elasticities, inputs=["invoice_lines"])
+
+
+def current_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved elasticity table, estimated and saved first where it is missing or older than the sales."""
+    saved = published(spark, "elasticity_estimation", "elasticities", data_dir, ["invoice_lines"])
+    return _publish_elasticities(spark, data_dir, config.LINEAR_MODELS) if saved is None else saved
 
 
 def top_models_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +158,5 @@ def top_models_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elasticity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated elasticities in twenty equal-width bins.
-
-    The elasticity table (one row per product) is checkpointed first: the
-    histogram reads it several times (range, bins, counts), and the models
-    behind it must be fitted once.
-    """
-    chosen = reliable_checkpoint(spark, estimate_elasticities(spark, data_dir))
-    return distribution.equal_width_histogram(chosen, "price_elasticity", 20)
-
+    """Estimated elasticities of the saved table in twenty equal-width bins."""
+    return distribution.equal_width_histogram(current_elasticities(spark, data_dir), "price_elasticity", 20)

@@ -10,7 +10,7 @@ from pricelens.operators.ingest import validate_lines
 from pricelens.sources.batch_log import CurrentTable
 from pricelens.plans.publish import publish
 from pricelens.sources import schemas
-from pricelens.sources.readers import read_table
+from pricelens.sources.readers import read_path, read_table
 from pricelens.sources.storage import table_folder
 from pricelens.sources.writers import write_table, write_transactions
 
@@ -26,6 +26,16 @@ SELECT * FROM invoice_lines
 """
 
 
+def csv_sales_import(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Load the sales lines delivered as CSV files at ``path`` and write them as the sales table of ``data_dir``.
+
+    Every line and value is kept as delivered; a field that does not fit its
+    declared type fails the import.
+    """
+    lines = read_path(spark, path, "invoice_lines", "csv")
+    return publish(spark, lines, "csv_sales_import", "invoice_lines", data_dir)
+
+
 def invoice_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the arriving lines into a current table with one valid version per invoice line.
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import config
 from pricelens.operators import features, pricing, reporting
-from pricelens.plans.demand_jobs import estimate_elasticities
-from pricelens.plans.publish import publish
-from pricelens.sources.readers import read_table
-from pricelens.sources.storage import reliable_checkpoint
+from pricelens.plans.demand_jobs import current_elasticities
+from pricelens.plans.publish import publish, published
+from pricelens.sources.readers import read_elasticities, read_optimized, read_table
 from pricelens.sources.writers import write_optimized, write_recommendations
 
+#: The tables that optimised prices follow from.
+_INPUTS = ("invoice_lines", "pricing_rules")
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
@@ -81,9 +83,10 @@ FROM b JOIN pricing_rules r ON lower(b.product_category) = r.category
 
 
 def optimized_prices(spark: SparkSession, data_dir: str, method: str = "search",
-                     n_iterations: int = config.SEARCH_DRAWS) -> DataFrame:
-    """Estimate elasticities, build the baseline and recommend a price per product."""
-    elasticities = estimate_elasticities(spark, data_dir)
+                     n_iterations: int = config.SEARCH_DRAWS, elasticities: DataFrame | None = None) -> DataFrame:
+    """Recommend a price per product from its baseline and the given or the current elasticities."""
+    if elasticities is None:
+        elasticities = current_elasticities(spark, data_dir)
     priced = pricing.attach_elasticity(baseline_from(spark, data_dir), elasticities)
     return pricing.optimize_prices(priced, _rules(spark, data_dir), method, n_iterations)
 
@@ -91,7 +94,27 @@ def optimized_prices(spark: SparkSession, data_dir: str, method: str = "search",
 def price_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue-maximising price per product within its limits, written as the optimised table."""
     return publish(spark, optimized_prices(spark, data_dir), "price_optimization", "optimized", data_dir,
-                   writer=write_optimized)
+                   writer=write_optimized, inputs=_INPUTS)
+
+
+def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved optimised table, computed and saved first where it is missing or older than its inputs."""
+    saved = published(spark, "price_optimization", "optimized", data_dir, _INPUTS)
+    return price_optimization(spark, data_dir) if saved is None else saved
+
+
+def reprice_from_saved_elasticities(spark: SparkSession, data_dir: str, elasticities: str) -> DataFrame:
+    """Recommend prices from the newest sales with the elasticity table that an earlier run saved at a path."""
+    saved = read_elasticities(spark, elasticities)
+    prices = pricing.attach_elasticity(optimized_prices(spark, data_dir, elasticities=saved), saved)
+    return publish(spark, prices.select("product_id", "category", "price_elasticity", *prices.columns[2:-1]),
+                   "reprice_from_saved_elasticities", "optimized", data_dir, writer=write_optimized)
+
+
+def recommendation_follow_up(spark: SparkSession, data_dir: str, optimized: str, first_day: str, last_day: str) -> DataFrame:
+    """How prices, units and revenue turned out between two days against the optimised table saved at a path."""
+    report = reporting.recommendation_follow_up(read_optimized(spark, optimized), _lines(spark, data_dir), first_day, last_day)
+    return publish(spark, report, "recommendation_follow_up", "follow_up", data_dir)
 
 
 def price_optimization_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +125,9 @@ def price_optimization_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def pricing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final recommendation report, checked against the guardrails, then written.
 
-    The optimised table is checkpointed first, so the check and the write
-    read the same rows and the models are fitted once.
+    The check and the report read the saved optimised table.
     """
-    optimized = reliable_checkpoint(spark, optimized_prices(spark, data_dir))
+    optimized = current_prices(spark, data_dir)
     reporting.assert_guardrails(reporting.guardrail_check(optimized, _rules(spark, data_dir)))
     return publish(spark, reporting.recommendations(optimized), "pricing_recommendations", "recommendations", data_dir,
                    writer=write_recommendations)
@@ -113,22 +135,22 @@ def pricing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uplift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total actual against optimised revenue with the uplift ratio."""
-    return reporting.uplift_summary(optimized_prices(spark, data_dir))
+    return reporting.uplift_summary(current_prices(spark, data_dir))
 
 
 def uplift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against optimised revenue and uplift per category."""
-    return reporting.uplift_by_category(optimized_prices(spark, data_dir))
+    return reporting.uplift_by_category(current_prices(spark, data_dir))
 
 
 def guardrail_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price decreases, unit-floor breaches and cap breaches of the recommendations."""
-    return reporting.guardrail_check(optimized_prices(spark, data_dir), _rules(spark, data_dir))
+    return reporting.guardrail_check(current_prices(spark, data_dir), _rules(spark, data_dir))
 
 
 def risk_flagged_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose recommended price change exceeds eight percent."""
-    report = reporting.recommendations(optimized_prices(spark, data_dir))
+    report = reporting.recommendations(current_prices(spark, data_dir))
     return reporting.risk_flagged_products(report, config.RISK_THRESHOLD)
 
 

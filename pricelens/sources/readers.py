@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.sources import schemas
-from pricelens.sources.writers import latest_version
+from pricelens.sources.writers import CSV_READ, latest_version
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -13,23 +14,32 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 
-    Parquet is the default; ``fmt="csv"`` reads a headed CSV folder with the
-    same schema (dates as ``yyyy-MM-dd``), as earlier exports were written.
+    Without ``fmt`` the table is ``<name>.parquet`` or, where that does not
+    exist, the CSV file or folder ``<name>.csv``.
     """
-    return read_path(spark, table_path(data_dir, name, fmt), name, fmt)
+    if fmt:
+        return read_path(spark, table_path(data_dir, name, fmt), name, fmt)
+    try:
+        return read_path(spark, table_path(data_dir, name), name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_path(spark, table_path(data_dir, name, "csv"), name, "csv")
 
 
 def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table at ``path`` with the declared schema of table ``name``.
 
     A table written by this library in versions yields its newest version.
+    CSV files have a header line; texts may hold line breaks, so each file is
+    read by one task. A field that does not fit its type fails the job.
     """
     reader = spark.read.schema(schemas.TABLES[name])
     if fmt == "csv":
-        reader = reader.option("header", True).option("dateFormat", "yyyy-MM-dd")
+        reader = reader.options(**CSV_READ)
     return latest_version(reader.format(fmt).load(path))
 
 

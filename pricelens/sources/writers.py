@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 
 VERSION_COL = "_version"
 
+#: CSV as sales systems deliver it: quotes are doubled, null is an empty field, empty text a quoted empty field.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: An empty field is read as this text first, and that as null, so quoted empty fields stay texts.
+_CSV_NULL = "\u0001null\u0001"
+CSV_READ = CSV_FORMAT | {"nullValue": _CSV_NULL, "emptyValue": "", "multiLine": True, "mode": "FAILFAST",
+                         "enforceSchema": False, "dateFormat": "yyyy-MM-dd"}
+CSV_WRITE = CSV_FORMAT | {"nullValue": "", "emptyValue": '""', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def _new_version() -> int:
     return time.time_ns()
@@ -32,9 +40,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", order_by: list |
     out = df.orderBy(*order_by) if order_by else df
     writer = out.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        # Keep free text exactly: names can carry leading and trailing spaces.
-        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                  .option("ignoreTrailingWhiteSpace", False))
+        writer = writer.options(**CSV_WRITE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
@@ -59,7 +65,7 @@ def read_latest(spark: SparkSession, path: str, fmt: str = "parquet", schema=Non
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_READ)
     return latest_version(reader.load(path))
 
 

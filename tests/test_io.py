@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.sources import readers, writers
 from tests.builders import line, lines_df
@@ -22,6 +24,46 @@ def test_csv_round_trip_keeps_values_and_types(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_keeps_every_text_and_moment(spark):
+    # Odd texts, made up for this test.
+    texts = ["", None, " edge ", 'quo"te', '"', "a,b", "back\\slash", 'both\\"', "line\nbreak", "cr\r\nlf", "\t", "null", "45° –", "#x"]
+    moment = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
+    df = lines_df(spark, [line(invoice_id=i, product_name=t, season=t, selling_price=0.1 + 0.2, loaded_at=moment)
+                          for i, t in enumerate(texts)])
+    path = writers.write_table(df, os.path.join(tempfile.mkdtemp(prefix="pricelens-io-"), "lines"), "csv")
+    back = readers.read_invoice_lines(spark, path, fmt="csv")
+    assert {r.invoice_id: r for r in back.collect()} == {r.invoice_id: r for r in df.collect()}
+
+
+def test_csv_field_of_the_wrong_type_fails(spark):
+    df = lines_df(spark, [line(), line()]).withColumn("quantity", F.lit("many"))
+    path = writers.write_table(df, os.path.join(tempfile.mkdtemp(prefix="pricelens-io-"), "lines"), "csv")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        readers.read_invoice_lines(spark, path, fmt="csv").collect()
+
+
+def test_jobs_read_csv_folders_as_well(spark, data_root):
+    from pricelens.plans import demand_jobs, sales_reports
+
+    source, folder = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="pricelens-io-")
+    writers.write_table(readers.read_table(spark, source, "invoice_lines"), f"{folder}/invoice_lines.csv", "csv")
+    for job in (sales_reports.data_quality_summary, demand_jobs.eligible_products, sales_reports.dataset_shape):
+        assert sorted(job(spark, folder).collect()) == sorted(job(spark, source).collect())
+
+
+def test_saved_prices_serve_until_the_sales_change(spark, data_root):
+    from pricelens.plans import pricing_jobs
+
+    source, folder = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="pricelens-io-")
+    lines = readers.read_table(spark, source, "invoice_lines")
+    lines.write.parquet(f"{folder}/invoice_lines.parquet")
+    readers.read_table(spark, source, "pricing_rules").write.parquet(f"{folder}/pricing_rules.parquet")
+    first = pricing_jobs.current_prices(spark, folder)
+    assert pricing_jobs.current_prices(spark, folder).inputFiles() == first.inputFiles()
+    lines.write.mode("append").parquet(f"{folder}/invoice_lines.parquet")
+    assert pricing_jobs.current_prices(spark, folder).inputFiles() != first.inputFiles()
+
+
 def test_written_table_is_in_date_order(spark):
     rows = [line(invoice_id=i, invoice_date=d) for i, d in enumerate(["2024-03-01", "2024-01-01", "2024-02-01"])]
     folder = tempfile.mkdtemp(prefix="pricelens-io-")

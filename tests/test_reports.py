@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from pricelens.operators import distribution, metrics, profiling
+from pricelens.operators.reporting import recommendation_follow_up
+from pricelens.sources import schemas
 from tests.builders import line, lines_df
 
 
@@ -124,3 +126,14 @@ def test_histogram_matches_numpy_including_edge_values(spark, seed):
     counts, edges = np.histogram(values, bins=20)
     assert [r.n for r in got] == list(counts)
     assert np.allclose([r.bin_start for r in got], edges[:-1], rtol=0, atol=1e-12)
+
+
+def test_follow_up_sets_what_was_sold_beside_what_was_recommended(spark):
+    saved = spark.createDataFrame([("pvc_pipe__1_inch", "Pipe", 10, 11, 100, 90.0, 1000, 990.0, -0.01),
+                                   ("gone__x", "Pipe", 5, 5, 10, 10.0, 50, 50.0, 0.0)], schemas.OPTIMIZED)
+    lines = lines_df(spark, [line(invoice_date="2025-04-01", quantity=7, selling_price=12.0),
+                             line(invoice_date="2025-04-14", quantity=7, selling_price=10.0),
+                             line(invoice_date="2025-04-15", quantity=99),
+                             line(invoice_date="2025-04-02", product_category="Motor")])
+    rows = {r.product_id: tuple(r)[4:] for r in recommendation_follow_up(saved, lines, "2025-04-01", "2025-04-14").collect()}
+    assert rows == {"pvc_pipe__1_inch": (11.0, 9.0, 7.0, 99.0, 77.0), "gone__x": (None, 1.0, 0.0, 5.0, 0.0)}
