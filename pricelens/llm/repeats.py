@@ -9,6 +9,11 @@ document id. Each batch of them is sorted into an array of its strings, scanned
 against the arrays of earlier batches, and added to them; arrays of similar
 size are merged, so that there are only logarithmically many.
 
+A passage that very many documents share would bring them all under its
+anchors. Under such busy anchors each string travels alone, by its own hash:
+what surrounds the passage differs and spreads out, and of the strings inside
+it every batch of documents hands on only those of its smallest document.
+
 Arrays are sorted by a 64-bit hash of each string, since only equality counts.
 """
 
@@ -29,6 +34,9 @@ ANCHOR_BYTES = 20
 #: Repeated anchors are passed on as a bit set of this fixed size; a full one only sorts out less.
 FILTER_BITS = 1 << 27
 _BITMAP_BITS = 32_768
+#: Anchors in more documents than this are busy. Others may share a place in their bit set, which does no harm.
+BUSY_DOCUMENTS = 10_000
+BUSY_BITS = 1 << 22
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 BATCH_BYTES = 4_000_000
 
@@ -88,8 +96,25 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nda
             yield np.array(ids), np.array(list(map(len, texts))), np.frombuffer(b"".join(texts), np.uint8)
 
 
-def repeated_anchors(documents: DataFrame, length: int = LENGTH) -> np.ndarray:
-    """Bit set of the anchors that occur in more than one document; its size is ``FILTER_BITS`` whatever the corpus."""
+def _stretches(seen: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last string of each unbroken stretch of seen strings of one run."""
+    new = run[1:] != run[:-1]
+    first, last = seen.copy(), seen.copy()
+    first[1:] &= new | ~seen[:-1]
+    last[:-1] &= new | ~seen[1:]
+    return np.flatnonzero(first), np.flatnonzero(last)
+
+
+def _is_set(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    place = anchor.view(np.int64) % (8 * len(bits))
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def repeated_anchors(documents: DataFrame, length: int = LENGTH, busy: int = BUSY_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
+    """Bit sets of the anchors that occur in more than one and in more than ``busy`` documents.
+
+    Their sizes are ``FILTER_BITS`` and ``BUSY_BITS`` whatever the corpus.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, sizes, buffer in _texts(batches):
             runs = _runs(buffer, sizes, length)
@@ -102,12 +127,13 @@ def repeated_anchors(documents: DataFrame, length: int = LENGTH) -> np.ndarray:
 
     place = F.pmod("anchor", F.lit(FILTER_BITS)) + 1
     parts = (documents.mapInPandas(count, "anchor long, documents long").groupBy("anchor").agg(F.sum("documents").alias("documents"))
-             .where("documents > 1").groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .where("documents > 1")
+             .groupBy(F.bitmap_bucket_number(place).alias("part"), (F.col("documents") > busy).alias("busy"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    found = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    found = np.zeros((2, FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
     for part in parts:
-        found[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
-    return found.ravel()
+        found[int(part["busy"]), part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return (found[0] | found[1]).ravel(), np.bitwise_or.reduce(found[1].reshape(-1, BUSY_BITS // 8), axis=0)
 
 
 @dataclass
@@ -139,43 +165,64 @@ class StringIndex:
         return seen
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(documents: DataFrame, length: int = LENGTH, busy: int = BUSY_DOCUMENTS) -> DataFrame:
     """Byte ranges ``start`` to ``end`` (exclusive) of each ``doc_id`` that strings of smaller documents cover; ranges may overlap."""
     spark = documents.sparkSession
-    known = spark.sparkContext.broadcast(repeated_anchors(documents, length))
+    known = spark.sparkContext.broadcast(repeated_anchors(documents, length, busy))
+
+    def strings_alone(runs: Runs, buffer: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Ranges that a smaller document of the batch covers, and all other strings one by one."""
+        run = np.repeat(np.arange(len(runs.start)), runs.count)
+        at = np.arange(len(run)) + (runs.start - np.cumsum(runs.count) + runs.count)[run]
+        string, document = _hashes(buffer, length)[at], runs.document[run]
+        doc_id, start = ids[document], at - offsets[document]
+        seen = StringIndex().add(string, doc_id)
+        first, last = _stretches(seen, run)
+        yield pd.DataFrame({"key": doc_id[first], "doc_id": doc_id[first], "start": start[first], "end": start[last] + length, "run": None})
+        rest = np.flatnonzero(~seen)
+        for i in range(0, len(rest), BATCH_BYTES // 8):
+            part = rest[i:i + BATCH_BYTES // 8]
+            yield pd.DataFrame({"key": string[part].view(np.int64), "doc_id": doc_id[part], "start": start[part], "end": 0, "run": None})
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        repeated, crowded = known.value
         for ids, sizes, buffer in _texts(batches):
-            runs, raw = _runs(buffer, sizes, length), buffer.tobytes()
-            place = runs.anchor.view(np.int64) % FILTER_BITS
-            some = np.flatnonzero(known.value[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            runs, raw, offsets = _runs(buffer, sizes, length), buffer.tobytes(), np.cumsum(sizes) - sizes
+            some, busy_ones = _is_set(repeated, runs.anchor), _is_set(crowded, runs.anchor)
+            some, alone = some & ~busy_ones, some & busy_ones
             start, document = runs.start[some], runs.document[some]
             stop = start + runs.count[some] + length - 1
-            yield pd.DataFrame({"anchor": runs.anchor[some].view(np.int64), "doc_id": ids[document],
-                                "start": start - (np.cumsum(sizes) - sizes)[document],
-                                "run": [raw[a:b] for a, b in zip(start.tolist(), stop.tolist())]})
+            yield pd.DataFrame({"key": runs.anchor[some].view(np.int64), "doc_id": ids[document], "start": start - offsets[document],
+                                "end": 0, "run": [raw[a:b] for a, b in zip(start.tolist(), stop.tolist())]})
+            if alone.any():
+                yield from strings_alone(Runs(runs.document[alone], runs.start[alone], runs.count[alone], runs.anchor[alone]),
+                                         buffer, ids, offsets)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = StringIndex()
         for batch in batches:
-            sizes = batch["run"].map(len).to_numpy(np.int64)
-            hashes, counts = _hashes(np.frombuffer(b"".join(batch["run"]), np.uint8), length), sizes - length + 1
-            row = np.repeat(np.arange(len(batch)), counts)
+            covered, alone = batch["end"].to_numpy() > 0, batch["run"].isna().to_numpy()
+            yield batch.loc[covered, ["doc_id", "start", "end"]]
+            runs, single = batch[~alone], batch[alone & ~covered]
+            sizes = runs["run"].map(len).to_numpy(np.int64)
+            counts = np.append(sizes - length + 1, np.ones(len(single), np.int64))
+            row = np.repeat(np.arange(len(counts)), counts)
             place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            seen = index.add(hashes[(np.cumsum(sizes) - sizes)[row] + place], batch["doc_id"].to_numpy()[row])
-            change = np.diff(seen.astype(np.int8), prepend=0, append=0)
-            begin = np.flatnonzero((change[:-1] == 1) | (seen & (place == 0)))
-            last = np.flatnonzero((change[1:] == -1) | (seen & (place == counts[row] - 1)))
-            start = batch["start"].to_numpy()
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[row[begin]], "start": start[row[begin]] + place[begin],
+            inside = len(row) - len(single)
+            strings = _hashes(np.frombuffer(b"".join(runs["run"]), np.uint8), length)[
+                (np.cumsum(sizes) - sizes)[row[:inside]] + place[:inside]]
+            doc_id = np.append(runs["doc_id"].to_numpy(np.int64), single["doc_id"].to_numpy(np.int64))
+            start = np.append(runs["start"].to_numpy(np.int64), single["start"].to_numpy(np.int64))
+            seen = index.add(np.append(strings, single["key"].to_numpy(np.int64).view(np.uint64)), doc_id[row])
+            first, last = _stretches(seen, row)
+            yield pd.DataFrame({"doc_id": doc_id[row[first]], "start": start[row[first]] + place[first],
                                 "end": start[row[last]] + place[last] + length})
 
-    return (documents.mapInPandas(gather, "anchor long, doc_id long, start long, run binary")
-            .repartition("anchor").sortWithinPartitions("doc_id").select("doc_id", "start", "run")
-            .mapInPandas(scan, "doc_id long, start long, end long"))
+    return (documents.mapInPandas(gather, "key long, doc_id long, start long, end long, run binary")
+            .repartition("key").sortWithinPartitions("doc_id").mapInPandas(scan, "doc_id long, start long, end long"))
 
 
-def drop_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeats(documents: DataFrame, length: int = LENGTH, busy: int = BUSY_DOCUMENTS) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that remain), ``n_bytes``, ``n_removed`` and ``n_spans`` of each document.
 
     A null text counts as empty. Rows without a doc_id are left out; rows that
@@ -184,7 +231,7 @@ def drop_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     folder = job_folder(spark, "repeats")
-    repeated_spans(texts, length).write.parquet(folder)
+    repeated_spans(texts, length, busy).write.parquet(folder)
     spans = spark.read.parquet(folder).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")

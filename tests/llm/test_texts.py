@@ -148,7 +148,8 @@ def test_random_strings_are_secrets_and_known_forms_are_not(spark):
 
 # -- repeated passages ---------------------------------------------------------
 
-def test_repeated_strings_are_removed_as_by_brute_force(spark, nothing):
+@pytest.mark.parametrize("busy", [repeats.BUSY_DOCUMENTS, 5])
+def test_repeated_strings_are_removed_as_by_brute_force(spark, nothing, busy):
     draw = random.Random(3)
     base = "".join(draw.choice("abcd é") for _ in range(400))
     texts = [base[(a := draw.randrange(300)):a + draw.randrange(100)] + draw.choice(["", "x", "yy"]) + base[:draw.randrange(90)]
@@ -161,7 +162,7 @@ def test_repeated_strings_are_removed_as_by_brute_force(spark, nothing):
             if first.setdefault(raw[j:j + 50], i) < i:
                 gone[j:j + 50] = b"\1" * 50
         wanted[i] = bytes(b for b, g in zip(raw, gone) if not g), len(re.findall(b"\1+", gone))
-    got = {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in repeats.drop_repeats(table(spark, texts).repartition(5)).collect()}
+    got = {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in repeats.drop_repeats(table(spark, texts).repartition(5), busy=busy).collect()}
     assert got == wanted
     assert repeats.drop_repeats(nothing).count() == 0
 
