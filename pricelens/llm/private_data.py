@@ -5,7 +5,7 @@ as a name or a nickname, can still tell whose they were. How much it tells is
 measured over the whole corpus: the pointwise mutual information of term and
 address, as a share of the information that the address itself carries. It is
 1 for a term that stands nowhere else. Terms at or above ``MIN_DISCLOSURE`` are
-hidden wherever they stand beside that address.
+hidden wherever they stand, in every text.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.spans import SPANS, Kind, find_spans, masked, no_spans
+from pricelens.llm.spans import SPANS, Kind, find_spans, masked
 from pricelens.sources.storage import checkpoint_root
 
 
@@ -53,66 +53,87 @@ MIN_DISCLOSURE = 0.95
 
 
 def _row_key() -> Column:
-    """Tells rows apart that share a doc_id."""
-    return F.xxhash64("text").alias("text_key")
+    """Finds a row's terms again. Rows that share a key lose nothing, since a revealing term is hidden in all of them."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
+def _plain(text: Column) -> Column:
+    """``text`` with e-mail addresses blanked out at equal length, since their parts are no words of the text."""
+    pattern = KINDS[0].pattern
+    blanks = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda v: F.repeat(F.lit(" "), F.length(v)))
+    parts = F.zip_with(F.split(text, pattern, -1), blanks, lambda gap, blank: F.concat(gap, F.coalesce(blank, F.lit(""))))
+    return F.when(F.contains(text, F.lit("@")), F.array_join(parts, "")).otherwise(text)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORDS[0].pattern), F.lit(0))
 
 
 def revealing_terms(documents: DataFrame) -> DataFrame:
-    """Spans of terms that reveal a protected value beside them: ``doc_id``, ``text_key``, ``terms``.
+    """Terms, in lower case, that reveal a protected value beside them: ``term``.
 
     A term counts from ``MIN_CONTEXTS`` different surroundings on, so that
     copies of one passage prove nothing. All counts cover the whole corpus.
     """
     spark = documents.sparkSession
     folder = f"{checkpoint_root(spark).rstrip('/')}/private-{uuid.uuid4().hex}"
-    found = find_spans(documents.select("doc_id", "text"), KINDS)
-    near = (found.where(F.size("spans") > 0).select("doc_id", _row_key(), "text", F.explode("spans").alias("span"))
-            .select("doc_id", "text_key", F.lower("span.value").alias("entity"), F.explode(F.array(
-                F.struct(F.greatest(F.col("span.start") - NEAR_CHARACTERS, F.lit(0)).alias("at"), F.col("span.start").alias("to")),
-                F.struct(F.col("span.end").alias("at"), (F.col("span.end") + NEAR_CHARACTERS).alias("to")))).alias("side"), "text")
-            .select("doc_id", "text_key", "entity", F.col("side.at").alias("at"),
+    found = find_spans(documents.select("text"), KINDS).where(F.size("spans") > 0)
+    # Windows are one character wider on either side, so that words cut by their edge can be told and left out.
+    near = (found.select(F.monotonically_increasing_id().alias("row"), _plain(F.col("text")).alias("text"), F.explode("spans").alias("span"))
+            .select("row", "text", F.lower("span.value").alias("entity"),
+                    (F.col("span.start") - NEAR_CHARACTERS).alias("from"), (F.col("span.end") + NEAR_CHARACTERS).alias("upto"),
+                    F.explode(F.array(
+                        F.struct(F.greatest(F.col("span.start") - NEAR_CHARACTERS - 1, F.lit(0)).alias("at"), F.col("span.start").alias("to")),
+                        F.struct(F.col("span.end").alias("at"), (F.col("span.end") + NEAR_CHARACTERS + 1).alias("to")))).alias("side"))
+            .select("row", "entity", "from", "upto", F.col("side.at").alias("at"),
                     F.substring("text", F.col("side.at") + 1, F.col("side.to") - F.col("side.at")).alias("around")))
     near = find_spans(near, WORDS, "around", "words").select(
-        "doc_id", "text_key", "entity", "at", F.xxhash64("around").alias("context"), F.explode("words").alias("word"))
-    near.select("doc_id", "text_key", "entity", "context", F.lower("word.value").alias("term"),
-                (F.col("at") + F.col("word.start")).alias("start"), (F.col("at") + F.col("word.end")).alias("end")
-                ).write.parquet(f"{folder}/near")
+        "row", "entity", "from", "upto", "at", F.xxhash64("around").alias("context"), F.explode("words").alias("word"))
+    (near.where((F.col("at") + F.col("word.start") >= F.col("from")) & (F.col("at") + F.col("word.end") <= F.col("upto")))
+     .select("row", "entity", "context", F.lower("word.value").alias("term"), (F.col("at") + F.col("word.start")).alias("start"))
+     .write.parquet(f"{folder}/near"))
     near = spark.read.parquet(f"{folder}/near")
 
-    entities = near.select("doc_id", "text_key", "entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entity_rows"))
-    (near.groupBy("entity", "term", "context").agg(F.count("*").alias("rows"))
-     .groupBy("entity", "term").agg(F.sum("rows").alias("together"), F.count("*").alias("contexts"))
+    entities = near.select("row", "entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entity_rows"))
+    (near.groupBy("entity", "term").agg(F.count_distinct("row", "start").alias("together"), F.count_distinct("context").alias("contexts"))
      .where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity").write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
 
-    # Spark sends the written terms to all tasks if they are few and else joins by term.
-    words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORDS[0].pattern), F.lit(0))).alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("everywhere"))
+    # Counted before the join, so that frequent words arrive as one row from each part of the corpus.
+    terms = (documents.select(F.explode(_words(_plain(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("rows"))
+             .groupBy(F.lower("word").alias("term")).agg(F.sum("rows").alias("everywhere")))
     corpus = documents.agg(F.sum(F.length("text") / (2 * NEAR_CHARACTERS) + 1).alias("places"))
-    disclosure = (F.log2(F.col("together") * F.col("places") / (F.col("entity_rows") * F.col("everywhere")))
-                  / F.log2(F.col("places") / F.col("entity_rows")))
-    revealing = (pairs.join(terms, "term").join(F.broadcast(corpus)).where(disclosure >= MIN_DISCLOSURE)
-                 .select("entity", "term"))
-    (near.join(revealing, ["entity", "term"])
-     .select("doc_id", "text_key", F.struct("start", F.lit(TERM).alias("kind"), "end", F.col("term").alias("value")).alias("span"))
-     .groupBy("doc_id", "text_key").agg(F.collect_set("span").cast(SPANS).alias("terms")).write.parquet(f"{folder}/terms"))
+    # Disclosure is log2(together * places / (entity_rows * everywhere)) / log2(places / entity_rows), written without a division by zero.
+    share, rarity = F.col("together") / F.col("everywhere"), F.col("entity_rows") / F.col("places")
+    (pairs.join(terms, "term").join(F.broadcast(corpus)).where((rarity < 1) & (share >= F.pow(rarity, F.lit(1 - MIN_DISCLOSURE))))
+     .select("term").distinct().write.parquet(f"{folder}/terms"))
     return spark.read.parquet(f"{folder}/terms")
 
 
+def _with_spans(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """``rows``, which have ``text`` and ``row_key``, with the ``spans`` of all personal data, sorted by position."""
+    # Spark sends the written terms to all tasks if they are few and else joins by term.
+    words = documents.select(_row_key(), F.explode(F.array_distinct(_words(_plain(F.col("text"))))).alias("word"))
+    terms = (words.join(revealing_terms(documents), F.lower("word") == F.col("term"))
+             .groupBy("row_key").agg(F.array_join(F.collect_set("word"), "|").alias("words")))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), "words", F.lit(r")(?!\p{L})"))
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    found = find_spans(rows.join(terms, "row_key", "left").select(*columns, pattern.alias("pattern"), _plain(F.col("text")).alias("plain")), KINDS)
+    found = find_spans(found, (Kind("term", F.col("pattern")),), "plain", "terms")
+    named = F.transform("terms", lambda s: s.withField("kind", F.lit(TERM)))
+    return found.select(*columns, F.array_sort(F.concat("spans", named.cast(SPANS))).alias("spans"))
+
+
 def private_spans(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``spans``: all personal data of each whole text, sorted by position.
 
-    Null texts have no spans. Rows without a doc_id get the fixed forms only.
+    Null texts have no spans.
     """
-    found = find_spans(documents.select("doc_id", "text", _row_key()), KINDS)
-    return (found.join(revealing_terms(documents), ["doc_id", "text_key"], "left")
-            .select("doc_id", "text", F.array_sort(F.concat("spans", F.coalesce("terms", no_spans()))).alias("spans")))
+    return _with_spans(documents.select("doc_id", "text", _row_key()), documents).select("doc_id", "text", "spans")
 
 
 def hide_private_data(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data replaced by its kind, such as ``[EMAIL]``; all rows and columns stay."""
     row = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
-    found = find_spans(documents.select(row, "doc_id", "text", _row_key()), KINDS)
-    hidden = (found.join(revealing_terms(documents), ["doc_id", "text_key"], "left")
-              .select("row", masked(F.col("text"), F.array_sort(F.concat("spans", F.coalesce("terms", no_spans()))), NAMES).alias("text")))
+    hidden = _with_spans(documents.select(row, "text", _row_key()), documents).select("row", masked(F.col("text"), F.col("spans"), NAMES).alias("text"))
     return hidden.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))

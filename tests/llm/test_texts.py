@@ -125,6 +125,20 @@ def test_terms_that_reveal_an_address_are_hidden(spark, nothing):
     assert private_data.private_spans(nothing).count() == 0
 
 
+def test_revealing_terms_are_hidden_in_every_text(spark):
+    # Invented people: the name also stands far from its address, in a text without one and in a row without an id.
+    texts = [f"{w} Zebulon wrote from zebulon@corp.example about {w} things" for w in map("item{}".format, range(40))]
+    texts[0] += " were wrote from here about things" * 10 + ", says ZEBULON."
+    texts += ["things about Zebulon were wrote from here"] + [f"things about {i} were wrote from here" for i in range(300)]
+    docs = table(spark, texts).selectExpr("nullif(doc_id, 40) doc_id", "text")
+    found = {r["doc_id"]: r["text"] for r in private_data.hide_private_data(docs).collect()}
+    assert found[0].endswith(", says [TERM].") and "[TERM] wrote from [EMAIL] about" in found[0]
+    assert found[None] == "things about [TERM] were wrote from here"
+    assert all(found[i] == texts[i] for i in range(41, len(texts)))
+    spans_found = {r["doc_id"]: r["spans"] for r in private_data.private_spans(docs).collect()}
+    assert [(s["start"], s["end"]) for s in spans_found[None]] == [(13, 20)]
+
+
 def test_entropy_of_sliding_windows(spark):
     from math import log2
     values = ["abcdefghij0123456789", "a" * 30, "a" * 20 + "bcdefghij0123456789xyz", "short"]
