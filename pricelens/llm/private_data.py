@@ -4,8 +4,9 @@ Addresses, numbers and cards are found by their form. A term beside them, such
 as a name or a nickname, can still tell whose they were. How much it tells is
 measured over the whole corpus: the pointwise mutual information of term and
 address, as a share of the information that the address itself carries. It is
-1 for a term that stands nowhere else. Terms at or above ``MIN_DISCLOSURE`` are
-hidden wherever they stand, in every text.
+1 for a term that stands nowhere else, and less the fewer different surroundings
+speak for it. Terms at or above ``MIN_DISCLOSURE`` are hidden wherever they
+stand, in every text.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ NAMES = [*(k.name for k in KINDS), "term"]
 
 WORDS = (Kind("word", r"(?<!\p{L})\p{L}{3,}+"),)
 NEAR_CHARACTERS = 60
-MIN_CONTEXTS = 3
+#: Each term is taken to stand this many times more where the address is not, which weakens rare terms most.
+UNSEEN = 0.5
 MIN_DISCLOSURE = 0.95
 
 
@@ -72,8 +74,8 @@ def _words(text: Column) -> Column:
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """Terms, in lower case, that reveal a protected value beside them: ``term``.
 
-    A term counts from ``MIN_CONTEXTS`` different surroundings on, so that
-    copies of one passage prove nothing. All counts cover the whole corpus.
+    Copies of one passage count as one surrounding, so they add no support.
+    All counts cover the whole corpus.
     """
     spark = documents.sparkSession
     folder = f"{checkpoint_root(spark).rstrip('/')}/private-{uuid.uuid4().hex}"
@@ -96,15 +98,17 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
 
     entities = near.select("row", "entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entity_rows"))
     (near.groupBy("entity", "term").agg(F.count_distinct("row", "start").alias("together"), F.count_distinct("context").alias("contexts"))
-     .where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity").write.parquet(f"{folder}/pairs"))
+     .join(entities, "entity").write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     # Counted before the join, so that frequent words arrive as one row from each part of the corpus.
     terms = (documents.select(F.explode(_words(_plain(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("rows"))
              .groupBy(F.lower("word").alias("term")).agg(F.sum("rows").alias("everywhere")))
     corpus = documents.agg(F.sum(F.length("text") / (2 * NEAR_CHARACTERS) + 1).alias("places"))
-    # Disclosure is log2(together * places / (entity_rows * everywhere)) / log2(places / entity_rows), written without a division by zero.
-    share, rarity = F.col("together") / F.col("everywhere"), F.col("entity_rows") / F.col("places")
+    # Disclosure is log2(share * places / entity_rows) / log2(places / entity_rows), written without a division by zero.
+    # The share of a term's places that are beside the address is estimated from different surroundings only.
+    share = F.col("contexts") / (F.col("contexts") * F.col("everywhere") / F.col("together") + UNSEEN)
+    rarity = F.col("entity_rows") / F.col("places")
     (pairs.join(terms, "term").join(F.broadcast(corpus)).where((rarity < 1) & (share >= F.pow(rarity, F.lit(1 - MIN_DISCLOSURE))))
      .select("term").distinct().write.parquet(f"{folder}/terms"))
     return spark.read.parquet(f"{folder}/terms")

@@ -139,6 +139,16 @@ def test_revealing_terms_are_hidden_in_every_text(spark):
     assert [(s["start"], s["end"]) for s in spans_found[None]] == [(13, 20)]
 
 
+def test_an_address_seen_once_has_revealing_terms(spark):
+    # Invented people: one name stands only beside its address, the other one also in other texts.
+    texts = ["things from Zebulon at zeb@corp.example about here", "things from Quentin at quen@corp.example about here",
+             "about Quentin here", "things from Quentin", "things from here about " * 40_000]
+    found = {r["doc_id"]: r["text"] for r in private_data.hide_private_data(table(spark, texts)).collect()}
+    assert found[0] == "things from [TERM] at [EMAIL] about here"
+    assert found[1] == "things from Quentin at [EMAIL] about here"
+    assert all(found[i] == texts[i] for i in range(2, len(texts)))
+
+
 def test_entropy_of_sliding_windows(spark):
     from math import log2
     values = ["abcdefghij0123456789", "a" * 30, "a" * 20 + "bcdefghij0123456789xyz", "short"]
