@@ -5,7 +5,9 @@ each candidate. One step of the window changes two character counts, so the
 entropy follows from the last one: with ``n`` characters in the window it is
 ``log2(n) - sum(c * log2(c)) / n``, and only two terms of the sum change. The
 limit depends on the characters that a candidate is made of. Forms that are
-known to be harmless are on an allow-list.
+known to be harmless are on an allow-list. Strings without a digit are harmless
+if they read like words: most neighbouring letters of words and compounds form
+pairs that are common in European languages, those of random keys do not.
 """
 
 from __future__ import annotations
@@ -25,15 +27,27 @@ KINDS = (
 )
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}+" % WINDOW
+LETTERS = r"^[A-Za-z/_=+-]+$"
 #: Character classes and the bits per character from which a window looks random; the first that fits counts.
 MIN_ENTROPY = (
     (r"^[0-9a-fA-F]+$", 3.0),
+    (LETTERS, 3.1),
     (r"^[A-Za-z0-9]+$", 3.6),
     (r"^[A-Za-z0-9+/_=-]+$", 3.8),
 )
-#: Words and compounds, plain numbers and dates, UUIDs, and paths of short lower-case names.
+#: Letter pairs that are common in English, German, French and Spanish words.
+COMMON_PAIRS = (
+    r"a[bcdghilmnprstuvy]|b[aelu]|c[aehiklortu]|d[adeios]|e[acdefghilmnpqrstuvxz]|f[aefilorstu]|"
+    r"g[ehirsu]|h[aeilnortu]|i[abcdefglmnoprstvz]|j[a]|k[eist]|l[adeilostuy]|"
+    r"m[aeiop]|n[acdefgikostuz]|o[bcdfhilmnoprstuvw]|p[aefiloprtuy]|q[u]|r[acdegikmnorstuyz]|"
+    r"s[aceghiopstu]|t[acehioprstuyz]|u[aeghilmnprstx]|v[aei]|w[ahior]|x[cpt]|"
+    r"y[ps]|z[eu]"
+)
+#: Share of common pairs in every window of a compound. A window of random letters reaches it about once in a hundred times.
+MIN_COMMON = 0.65
+#: The alphabet, plain numbers and dates, UUIDs, and paths of short lower-case names.
 ALLOWED = (
-    r"^[A-Za-z/_=+-]+$",
+    r"^(?i:abcdefghijklmnopqrstuvwxyz)+$",
     r"^[0-9/_=+-]+$",
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
     r"^/?(?:[a-z0-9_-]{1,15}/)+[a-z0-9_-]{0,15}$",
@@ -70,12 +84,29 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(value) >= window, math.log2(window) - least / window)
 
 
+def reads_like_words(value: Column) -> Column:
+    """True if common letter pairs prevail in each ``WINDOW`` characters in a row."""
+
+    def common(place: Column) -> Column:
+        part = F.lower(F.substring(value, place, F.lit(WINDOW)))
+        return F.regexp_count(part, F.lit(f"(?={COMMON_PAIRS})")) >= MIN_COMMON * F.regexp_count(part, F.lit("(?=[a-z]{2})"))
+
+    return F.forall(F.sequence(F.lit(1), F.greatest(F.length(value) - WINDOW + 1, F.lit(1))), common)
+
+
+def _parts(value: Column, step: int = 200) -> Column:
+    """``value`` in short parts that hold all its windows, as reaching far into a long string takes long."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(value) - WINDOW + 1, F.lit(1)), F.lit(step))
+    return F.transform(starts, lambda at: F.substring(value, at, F.lit(step + WINDOW - 1)))
+
+
 def looks_random(value: Column) -> Column:
     limit = F.coalesce(*(F.when(value.rlike(pattern), F.lit(bits)) for pattern, bits in MIN_ENTROPY))
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    return F.when(allowed, False).otherwise(highest_entropy(value) >= limit)
+    return F.when(allowed, False).when(value.rlike(LETTERS) & F.forall(_parts(value), reads_like_words), False).otherwise(
+        F.exists(_parts(value), lambda part: highest_entropy(part) >= limit))
 
 
 RANDOM = Kind("random", CANDIDATE, looks_random)

@@ -170,6 +170,15 @@ def test_random_strings_are_secrets_and_known_forms_are_not(spark):
     assert got == [1, 0, 0, 0, 0]
 
 
+def test_random_letters_are_secrets_and_compounds_are_not(spark):
+    # Invented keys.
+    keys = ["qXvTzRkWpLmNbJhGfDsYc", "key is kqzvxwjthbpgmdcyfrnl", "my-key-of-the-service-ZqWvKxTgBpMjRdHcFnLy", "ab QJXKVZWPGHMBTDFCYLNR"]
+    words = ["Donaudampfschifffahrtsgesellschaft", "getElementsByTagNameAndClass", "state-of-the-art-technology", "MAX_CONNECTION_TIMEOUT_SECONDS",
+             "anticonstitutionnellement", "abcdefghijklmnopqrstuvwxyz", "-" * 40, "x" * 60_000]
+    got = [len(r["spans"]) for r in secrets.secret_spans(table(spark, keys + words)).orderBy("doc_id").collect()]
+    assert got == [1] * len(keys) + [0] * len(words)
+
+
 # -- repeated passages ---------------------------------------------------------
 
 @pytest.mark.parametrize("busy", [repeats.BUSY_DOCUMENTS, 5])
