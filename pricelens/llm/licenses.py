@@ -2,16 +2,18 @@
 
 A classifier reads one paragraph at a time: logistic regression over sparse
 word n-grams, with one output per licence family and one for ordinary text.
-It learns from short standard notices, varied by leaving out words and adding
+It learns from headings and short standard notices, varied by leaving out words and adding
 names and years, and from a bounded sample of the corpus's own paragraphs. The
 probability from which a family is believed is calibrated on paragraphs that
 were not trained on. A family counts only if the paragraph also shares enough
-word pairs with one of that family's notices.
+word pairs with one of that family's notices. SPDX tags name their licences in
+a fixed form and are read as such.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,49 +26,59 @@ from pricelens.llm.samples import smallest_draws
 #: Usual wordings of licence notices, by SPDX-like family name.
 NOTICES = {
     "MIT": (
+        "MIT License", "License: MIT", "MIT licensed",
         "Released under the MIT License.",
         "Licensed under the MIT license. See LICENSE file in the project root for full license information.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ),
     "Apache-2.0": (
+        "Apache License", "License: Apache", "Licensed under the Apache 2.0 license", "Apache licensed",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "This project is released under the Apache 2.0 license.",
     ),
     "GPL": (
+        "GNU General Public License", "GPL License", "License: GPL", "Licensed under the GPL", "GPLv3 License", "License: GPLv3", "GPLv2 License", "License: GPLv2",
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "You should have received a copy of the GNU General Public License along with this program.",
         "Distributed under the GNU GPL version 2 or later.",
     ),
     "LGPL": (
+        "GNU Lesser General Public License", "LGPL License", "License: LGPL", "Licensed under the LGPL",
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     ),
     "BSD": (
+        "BSD License", "License: BSD", "BSD 3-Clause License", "BSD 2-Clause License", "BSD licensed",
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
     "MPL-2.0": (
+        "Mozilla Public License", "License: MPL 2.0", "Licensed under MPL 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
     ),
     "CC-BY": (
+        "Creative Commons Attribution 4.0 International", "License: CC BY 4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
     ),
     "CC-BY-SA": (
+        "Creative Commons Attribution-ShareAlike 4.0 International", "License: CC BY-SA 4.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
     ),
     "CC-BY-NC": (
+        "Creative Commons Attribution-NonCommercial 4.0 International", "License: CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
     ),
     "CC0": (
+        "CC0 1.0 Universal", "License: CC0 1.0",
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
         "Released into the public domain under CC0 1.0.",
     ),
@@ -81,9 +93,16 @@ ORDINARY = (
     "She moved to Boston to study at MIT.", "The Apache helicopter is used by several armies.",
     "The software was released in spring and has two versions.", "He reserved a table for four, all by himself.",
     "The licensed premises close at eleven.", "Creative work needs common sense.", "The public library has a copy of the book.",
-    "All the rooms were reserved.", "The foundation gave free meals to the public.", "This work is hard.",
+    "We run Apache 2.0 on the old server.", "All the rooms were reserved.", "The foundation gave free meals to the public.", "This work is hard.",
 )
 FAMILIES = tuple(NOTICES)
+#: Beginnings of SPDX identifiers, the longer ones first, and their families.
+SPDX_FAMILIES = (
+    ("licenseref-proprietary", "Proprietary"), ("cc-by-nc-", "CC-BY-NC"), ("cc-by-sa-", "CC-BY-SA"), ("apache-2.0", "Apache-2.0"),
+    ("mpl-2.0", "MPL-2.0"), ("cc-by-", "CC-BY"), ("lgpl-", "LGPL"), ("cc0-", "CC0"), ("gpl-", "GPL"), ("bsd-", "BSD"), ("mit", "MIT"),
+)
+_ID = r"\(*[\w.+-]+\)*"
+SPDX_TAG = re.compile(rf"SPDX-License-Identifier:\s*({_ID}(?:\s+(?:AND|OR|WITH)\s+{_ID})*)", re.IGNORECASE)
 WORD = re.compile(r"\w+")
 SAMPLE_PARAGRAPHS = 4_000
 MIN_SHARED = 0.5
@@ -98,7 +117,24 @@ def _grams(words: list[str]) -> set:
 
 
 NOTICE_PAIRS = {name: [frozenset(zip(w, w[1:])) for w in map(_words, notices)] for name, notices in NOTICES.items()}
-KNOWN_WORDS = frozenset(w for notices in NOTICES.values() for n in notices for w in _words(n))
+#: The notices, by number, that each word pair stands in, and how many pairs a text must share with each.
+PAIR_NOTICES: dict[tuple[str, str], list[int]] = {}
+NEEDED = [MIN_SHARED * len(notice) for notices in NOTICE_PAIRS.values() for notice in notices]
+for _number, _notice in enumerate(n for notices in NOTICE_PAIRS.values() for n in notices):
+    for _pair in _notice:
+        PAIR_NOTICES.setdefault(_pair, []).append(_number)
+
+
+def _near_a_notice(pairs: set) -> bool:
+    """Whether ``pairs`` has enough in common with any notice; most texts end at the first step."""
+    shared = Counter(n for pair in pairs & PAIR_NOTICES.keys() for n in PAIR_NOTICES[pair])
+    return any(count >= NEEDED[n] for n, count in shared.items())
+
+
+def tagged_families(paragraph: str) -> list[str]:
+    """Families that the SPDX tags of a paragraph name, each once."""
+    ids = [i.strip("()").lower() for tag in SPDX_TAG.findall(paragraph) for i in re.split(r"\s+(?:AND|OR|WITH)\s+", tag, flags=re.IGNORECASE)]
+    return list(dict.fromkeys(f for i in ids if (f := next((f for start, f in SPDX_FAMILIES if i.startswith(start)), None))))
 
 
 @dataclass(frozen=True)
@@ -118,16 +154,24 @@ class LicenseModel:
     def classify(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, probability and share of word pairs in common with its closest notice; None for other text."""
         words = _words(paragraph)
-        if sum(w in KNOWN_WORDS for w in words) < 3:
+        pairs = set(zip(words, words[1:]))
+        if not _near_a_notice(pairs):
             return None
         chance = self.probabilities(words)
         best = int(chance[:-1].argmax())
         if chance[best] < self.threshold:
             return None
-        pairs = set(zip(words, words[1:]))
         shared = max(len(pairs & notice) / len(notice) for notice in NOTICE_PAIRS[FAMILIES[best]])
         return (FAMILIES[best], float(chance[best]), shared) if shared >= MIN_SHARED else None
 
+    def notices(self, paragraph: str) -> list[tuple[str, float, float]]:
+        """All families that a paragraph names, by tags first, in the form of ``classify``."""
+        if "spdx" not in paragraph.lower():
+            return [found] if (found := self.classify(paragraph)) else []
+        tagged = tagged_families(paragraph)
+        found = self.classify(SPDX_TAG.sub(" ", paragraph))
+        return [(f, 1.0, 1.0) for f in tagged] + ([found] if found and found[0] not in tagged else [])
+
 
 def _examples(paragraphs: list[str]) -> tuple[list[list[str]], np.ndarray]:
     texts, labels = [], []
@@ -189,6 +233,6 @@ def license_notices(text: Column, model: LicenseModel) -> Column:
     @F.pandas_udf("array<struct<paragraph:int,family:string,probability:double,similarity:double>>")
     def scan(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"paragraph": i, "family": found[0], "probability": found[1], "similarity": found[2]}
-                           for i, p in enumerate((t or "").split("\n")) if (found := model.classify(p))] for t in texts], dtype=object)
+                           for i, p in enumerate((t or "").split("\n")) for found in model.notices(p)] for t in texts], dtype=object)
 
     return scan(text)

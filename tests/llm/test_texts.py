@@ -303,6 +303,20 @@ def test_license_notices(spark, odd, nothing):
     assert licenses.fit(nothing).classify("All rights reserved.")[0] == "Proprietary"
 
 
+def test_license_headings_tags_and_other_wordings():
+    model = licenses.train([])
+    wanted = {
+        "MIT License": ["MIT"], "# The MIT License (MIT)": ["MIT"], "SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"], "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */": ["GPL", "MIT"],
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": ["CC-BY-NC"], "SPDX-License-Identifier: ISC": [],
+        "Distributed under the MIT license.": ["MIT"], "The code is available under the Apache License 2.0": ["Apache-2.0"],
+        "Apache License, Version 2.0, January 2004": ["Apache-2.0"], "GNU GENERAL PUBLIC LICENSE": ["GPL"], "Version 3 of the GNU Lesser General Public License": ["LGPL"],
+        "BSD 2-Clause License": ["BSD"], "Mozilla Public License Version 2.0": ["MPL-2.0"], "License: GPLv3": ["GPL"],
+        "She lost her license at MIT.": [], "We run Apache 2.0 there.": [], "The general public needs no license.": [],
+    }
+    assert {text: [n[0] for n in model.notices(text)] for text in wanted} == wanted
+
+
 def test_digest_of_no_spans_is_that_of_an_empty_string(spark):
     from pricelens.llm import jobs
     row = jobs._span_report(secrets.secret_spans(table(spark, [None])), secrets.NAMES, 3).first()
