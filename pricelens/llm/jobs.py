@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import exact_topk, licenses, mixing, neighbours, pieces, private_data, repeats, secrets, simhash, spans, toxicity
+from pricelens.llm import (exact_topk, lexical_search, licenses, mixing, neighbours, pieces, private_data, repeats, repetition, secrets,
+                           simhash, spans, toxicity)
+from pricelens.sources.storage import job_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +93,27 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     found = documents.select("doc_id", licenses.license_notices(F.col("text"), licenses.fit(documents)).alias("notices"))
     return found.select("doc_id", F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"), "notices")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for the text of each benchmark item."""
+    folder = job_folder(spark, "lexical-index")
+    lexical_search.build_index(_table(spark, data_dir, "documents")).write.parquet(folder)
+    return lexical_search.search(spark.read.parquet(folder), _table(spark, data_dir, "benchmark"), 50)
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Every document's periodic runs: how many, the longest, and digests of all runs and of the text without them."""
+    found = repetition.find_runs(documents.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2(repetition.collapse(F.col("text"), F.col("runs")), 256).alias("collapsed_sha256"))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periodic runs of every document, see ``run_report``."""
+    return run_report(_table(spark, data_dir, "documents"))
