@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import (exact_topk, lexical_search, licenses, mixing, neighbours, pieces, private_data, repeats, repetition, secrets,
+from pricelens.llm import (exact_topk, language_model, lexical_search, licenses, mixing, neighbours, pieces, private_data, repeats, repetition, secrets,
                            simhash, spans, toxicity)
 from pricelens.sources.storage import job_folder
 
@@ -117,3 +117,12 @@ def run_report(documents: DataFrame) -> DataFrame:
 def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periodic runs of every document, see ``run_report``."""
     return run_report(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model that learns from six sevenths of them."""
+    documents = _table(spark, data_dir, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = language_model.fit(documents.where(~apart))
+    return language_model.score(documents, model).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
