@@ -138,6 +138,8 @@ def fit(texts: DataFrame) -> LanguageModel:
     tokens = int(groups["times"].sum())
     frequent = (counts.where((F.col("times") * FREQUENT >= tokens) | (F.col("word") == END)).toPandas()
                 .assign(rest=lambda rows: rows["word"] != END).sort_values(["rest", "times", "word"], ascending=[True, False, True]))
+    if frequent.empty:
+        frequent = pd.DataFrame({"word": [END], "ending": [-1], "times": [0]})
     own = frequent.iloc[:OWN_SYMBOLS]
     sizes = np.ones(ENDINGS, np.int64)
     for rows, sign in ((groups, 1), (own.assign(words=1), -1)):

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.vector_blocks import Best
 from pricelens.llm.words import LETTERS, chunks, number_words
+from pricelens.sources.storage import job_folder
 
 BLOCK_DOCUMENTS = 256
 #: Queries that one task works on together.
@@ -172,7 +173,10 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         .groupBy("part", "term").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
     held = index.join(asked.select("term").distinct(), "term").groupBy("term").agg(F.sum("documents").alias("held"))
     weight = F.floor(1000 * F.log((2.0 * corpus.documents + 2) / (2 * F.col("held") + 1))).cast("long")
-    lists = (index.join(asked.join(held, "term").withColumn("weight", weight), "term")
+    # Read back from a table, the terms have a known size, and Spark need not shuffle the index to meet a few of them.
+    folder = job_folder(index.sparkSession, "asked-terms")
+    asked.join(held, "term").withColumn("weight", weight).write.parquet(folder)
+    lists = (index.join(index.sparkSession.read.parquet(folder), "term")
              .select("part", "shard", "term", "items", "weight", "heads", "postings")
              .repartition("part", "shard").sortWithinPartitions("part", "shard", "term"))
 
