@@ -194,7 +194,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
             totals = [np.bincount(text, values, size) for values in (np.ones(len(text)), met[token] > 0, base, own)]
             yield pa.RecordBatch.from_arrays(
                 [*part.select(["doc_id", "digest"]).take(rows).columns,
-                 pa.concat_arrays([pa.nulls(size, pa.string()), words.take(pa.array(rare % len(words)))]),
+                 pa.concat_arrays([pc.binary_join_element_wise("", part.column("digest").cast(pa.string()), " "), words.take(pa.array(rare % len(words)))]),
                  pa.array(np.append(np.zeros(size, np.int64), times)),
                  *(pa.array(np.append(t, np.zeros(more)).astype(kind)) for t, kind in zip(totals, (np.int64, np.int64, float, float)))],
                 ["doc_id", "digest", "word", "times", "n_tokens", "n_known", "base_score", "score"])
@@ -202,8 +202,9 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     rated = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text").mapInArrow(
         rate, "doc_id long, digest long, word string, times long, n_tokens long, n_known long, base_score double, score double")
     rare = model.counts.where((F.col("times") * FREQUENT < vocabulary.tokens) & (F.col("word") != END)).select("word", F.col("times").alias("met"))
+    # A row with times = 0 stands for the text itself; its word, unlike any real one, holds a blank and spreads texts over all tasks.
     # Rows that are equal in both keys are copies: their sums are shared out among them.
-    copies = F.count_if(F.col("word").isNull())
+    copies = F.count_if(F.col("times") == 0)
     gain = F.coalesce(F.col("times") * F.log10(F.col("met") + 1.0), F.lit(0.0))
     return (rated.join(rare, "word", "left").groupBy("doc_id", "digest").agg(
         copies.alias("copies"), F.sum("n_tokens").alias("n_tokens"),
