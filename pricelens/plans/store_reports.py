@@ -1,12 +1,13 @@
-"""Jobs over the store-level sales: demand panel and competitor prices."""
+"""Jobs over the store-level sales: demand panel, elasticities, profit-maximising prices and competitor prices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import features, metrics
-from pricelens.plans.publish import publish
+from pricelens.operators import features, metrics, pooled_elasticity, profit
+from pricelens.plans.publish import publish, published
 from pricelens.sources.readers import read_table
+from pricelens.sources.writers import write_elasticities, write_optimized
 
 
 def store_elasticity_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +52,27 @@ SELECT *, price_gap / nullif(competitor_price, 0) AS price_gap_pct, price_gap >
        avg(CASE WHEN price_gap > 0 THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY product_id) AS weeks_above_share
 FROM d
 """
+
+
+def store_elasticity_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each product's own-price elasticity from store sales and write the store elasticity table.
+
+    Products with little history get the elasticity of their category.
+    """
+    sales = read_table(spark, data_dir, "store_sales")
+    found = pooled_elasticity.store_elasticities(features.store_elasticity_panel(sales), sales)
+    return publish(spark, found, "store_elasticity_estimation", "elasticities", data_dir, writer=write_elasticities, inputs=["store_sales"])
+
+
+def store_price_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend the most profitable price of each product in each store and write the optimised table.
+
+    Elasticities come from the saved table, which is made first where it is
+    missing or older than the sales.
+    """
+    elasticities = published(spark, "store_elasticity_estimation", "elasticities", data_dir, ["store_sales"])
+    if elasticities is None:
+        elasticities = store_elasticity_estimation(spark, data_dir)
+    baseline = profit.store_baseline(read_table(spark, data_dir, "store_sales"))
+    prices = profit.optimize_store_prices(baseline, elasticities, read_table(spark, data_dir, "pricing_rules"))
+    return publish(spark, prices, "store_price_optimization", "optimized", data_dir, writer=write_optimized)
