@@ -18,10 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from pricelens.plans import demand_jobs, enrichment_jobs, ingest_jobs, pricing_jobs, sales_reports, store_reports, stream_jobs
+from pricelens.plans import (demand_jobs, enrichment_jobs, ingest_jobs, movement_reports, pricing_jobs, sales_reports, store_reports,
+                             stream_jobs)
 from pricelens.sources.writers import write_table
 
-_MODULES = (sales_reports, store_reports, demand_jobs, pricing_jobs, enrichment_jobs, ingest_jobs, stream_jobs)
+_MODULES = (sales_reports, movement_reports, store_reports, demand_jobs, pricing_jobs, enrichment_jobs, ingest_jobs, stream_jobs)
 
 
 def find_job(name: str):

@@ -7,6 +7,8 @@ search adds no shuffle and no Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,3 +227,26 @@ def price_what_if(proposals: DataFrame, baseline: DataFrame) -> DataFrame:
         units.alias("predicted_units"), revenue.alias("predicted_revenue"),
         (F.try_divide(revenue, p0 * q0) - F.lit(1.0)).alias("revenue_change_pct"),
     )
+
+
+def price_scenarios(priced: DataFrame, changes: Sequence[int] = (-10, -5, 0, 5, 10)) -> DataFrame:
+    """Units, revenue and profit per category if all its prices changed by each of ``changes`` percent.
+
+    ``priced`` is the baseline with elasticities. Costs grow with the units.
+    Products without an elasticity or without a positive price and units stay
+    as they are in every scenario.
+    """
+    p0, q0 = F.col("base_price").cast("double"), F.col("units_sold").cast("double")
+    e = F.nanvl(F.col("price_elasticity").cast("double"), F.lit(None).cast("double"))
+    moves = e.isNotNull() & (p0 > 0) & (q0 > 0)
+    ratio = 1 + F.col("price_change_percent") / 100
+    price = F.when(moves, p0 * ratio).otherwise(p0)
+    growth = F.when(moves, F.pow(ratio, e)).otherwise(1.0)
+    cost = (F.col("revenue") - F.col("profit")).cast("double")
+    each = priced.withColumn("price_change_percent", F.explode(F.array(*(F.lit(c).cast("long") for c in changes))))
+    return each.groupBy("product_category", "price_change_percent").agg(
+        F.count(F.lit(1)).alias("n_products"), F.sum(q0 * growth).alias("units"), F.sum(p0 * q0).alias("base_revenue"),
+        F.sum(price * q0 * growth).alias("new_revenue"), F.sum(p0 * q0 - cost).alias("base_profit"),
+        F.sum((price * q0 - cost) * growth).alias("new_profit")).select(
+        "product_category", "price_change_percent", "n_products", "units", "base_revenue", F.col("new_revenue").alias("revenue"),
+        "base_profit", F.col("new_profit").alias("profit"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import config
-from pricelens.operators import distribution, features, models
+from pricelens.operators import cross_price, distribution, features, models
 from pricelens.plans.publish import publish, published
 from pricelens.sources.readers import read_table
 from pricelens.sources.writers import write_elasticities
@@ -160,3 +160,9 @@ def top_models_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def elasticity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated elasticities of the saved table in twenty equal-width bins."""
     return distribution.equal_width_histogram(current_elasticities(spark, data_dir), "price_elasticity", 20)
+
+
+def cross_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product the five products whose prices move its demand most, as substitutes or complements."""
+    panel = publish(spark, panel_from(spark, data_dir), "cross_price_elasticity", "weekly_panel", data_dir)
+    return cross_price.cross_price_elasticity(panel, _lines(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import config
-from pricelens.operators import features, pricing, reporting
+from pricelens.operators import features, pricing, proposals, reporting
 from pricelens.plans.demand_jobs import current_elasticities
 from pricelens.plans.publish import publish, published
 from pricelens.sources.readers import read_elasticities, read_optimized, read_table
@@ -171,3 +171,28 @@ SELECT proposal_id, product_id, base_price, base_units, proposed_price, predicte
        proposed_price * predicted_units / (base_price * base_units) - 1 AS revenue_change_pct
 FROM u
 """
+
+
+def price_scenario_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and profit per category if all its prices rose or fell by the same percentage."""
+    return pricing.price_scenarios(pricing.attach_elasticity(baseline_from(spark, data_dir), current_elasticities(spark, data_dir)))
+
+
+def price_proposal_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planners' proposed prices against the last price charged before each proposal and the category's limits."""
+    return proposals.review_proposals(read_table(spark, data_dir, "price_proposals"), _lines(spark, data_dir), _rules(spark, data_dir))
+
+
+PRICE_PROPOSAL_REVIEW_SQL = f"""
+WITH l AS (SELECT {_SLUG_ID} AS product_id, product_category, invoice_date, avg(selling_price) AS price FROM invoice_lines GROUP BY 1, 2, 3),
+p AS (SELECT DISTINCT ON (proposal_id) *, {_SLUG_ID} AS product_id, CAST(submitted_at AT TIME ZONE 'UTC' AS DATE) AS day FROM price_proposals),
+j AS (SELECT p.*, l.invoice_date AS last_sale_date, l.price AS last_price, r.max_unit_drop AS fall,
+             CASE WHEN l.price > 0 THEN l.price END AS p0, CASE WHEN p.proposed_price > 0 THEN p.proposed_price END AS p1,
+             least(r.max_abs_increase, r.max_pct_increase * l.price) AS rise
+      FROM p ASOF LEFT JOIN l ON p.product_id = l.product_id AND p.product_category = l.product_category AND p.day > l.invoice_date
+      JOIN pricing_rules r ON r.category = lower(p.product_category))
+SELECT proposal_id, product_id, proposed_price, last_sale_date, last_price, p0 + rise AS max_price, p1 / p0 - 1 AS price_change_pct,
+       pow(p1 / p0, assumed_elasticity) - 1 AS unit_change_pct, p1 <= p0 + rise + 1e-9 AS price_allowed,
+       pow(p1 / p0, assumed_elasticity) - 1 >= -fall - 1e-9 AS volume_allowed
+FROM j
+"""

@@ -32,6 +32,8 @@ STORE_SALES = _schema(
     ("promotion_flag", _B), ("quantity_sold", _L), ("revenue", _D), ("profit", _D),
 )
 
+ORDERS = _schema(("o_orderkey", _L), ("o_custkey", _L), ("o_orderdate", T.TimestampNTZType()))
+
 PRICE_PROPOSALS = _schema(
     ("proposal_id", _L), ("product_name", _S), ("specification", _S),
     ("product_category", _S), ("proposed_price", _D), ("assumed_elasticity", _D),
@@ -90,6 +92,7 @@ RECOMMENDATIONS = _schema(
 TABLES = {
     "invoice_lines": INVOICE_LINES,
     "store_sales": STORE_SALES,
+    "orders": ORDERS,
     "price_proposals": PRICE_PROPOSALS,
     "pricing_rules": PRICING_RULES,
     "price_periods": PRICE_PERIODS,

@@ -10,7 +10,7 @@ import pandas as pd
 
 
 def _norm(value):
-    if value is None or value is pd.NA:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
@@ -21,8 +21,6 @@ def _norm(value):
     if isinstance(value, (np.bool_,)):
         return bool(value)
     if isinstance(value, pd.Timestamp):
-        if value is pd.NaT:
-            return None
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime()
@@ -34,8 +32,6 @@ def _norm(value):
         return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(_norm(v) for v in value)
-    if value is pd.NaT:
-        return None
     return value
 
 
