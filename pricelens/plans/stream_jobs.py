@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.sources.readers import table_path
 from pricelens.sources.storage import table_folder
-from pricelens.streaming import jobs
+from pricelens.streaming import jobs, price_jumps
 from pricelens.streaming.common import invoice_line_stream
 
 
@@ -47,6 +47,13 @@ def streaming_below_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.alerts_table(spark, folders)
 
 
+def streaming_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every arriving line whose list price jumps by more than eight percent from its product's line before."""
+    folders = jobs.StreamFolders(table_folder(spark, "streaming_price_jump_alerts", data_dir))
+    price_jumps.price_jump_stream(_stream(spark, data_dir), folders)
+    return price_jumps.price_jumps_table(spark, folders)
+
+
 _SLUG_ID = ("trim(regexp_replace(lower(coalesce(product_name, 'nan')), '[^a-z0-9]+', '_', 'g'), '_') || '__' || "
             "trim(regexp_replace(lower(coalesce(specification, 'nan')), '[^a-z0-9]+', '_', 'g'), '_')")
 
@@ -75,3 +82,14 @@ SELECT product_id, week_start_date, count(*)::BIGINT AS n_lines, sum(quantity)::
 FROM w WHERE loaded_at < CAST(week_start_date + INTERVAL 35 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
 GROUP BY product_id, week_start_date
 """
+
+STREAMING_PRICE_JUMP_ALERTS_SQL = f"""
+WITH l AS (SELECT *, {_SLUG_ID} AS product_id FROM ({_ARRIVED_ONCE})
+           WHERE product_name IS NOT NULL AND specification IS NOT NULL
+             AND loaded_at < CAST(invoice_date + INTERVAL 3 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'),
+p AS (SELECT *, lag(mrp) OVER w AS previous_mrp, lag(loaded_at) OVER w AS previous_at
+      FROM l WINDOW w AS (PARTITION BY product_id ORDER BY loaded_at, invoice_id))
+SELECT invoice_id, loaded_at, product_id, invoice_date, mrp, previous_mrp, mrp / previous_mrp - 1 AS price_change_pct
+FROM p WHERE previous_at >= loaded_at - INTERVAL 28 DAY AND previous_mrp > 0
+         AND abs(mrp::DECIMAL(18,2) - previous_mrp::DECIMAL(18,2)) * 100 > previous_mrp::DECIMAL(18,2) * 8
+"""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelens.sources import schemas
 from pricelens.sources.batch_log import BATCH_COL, append_batch, read_log
 
-__all__ = ["BATCH_COL", "append_batch", "read_log", "invoice_line_stream", "new_arrivals", "micros_before_day",
+__all__ = ["BATCH_COL", "append_batch", "read_log", "invoice_line_stream", "new_arrivals", "micros_before_day", "utc_month",
            "run_until_caught_up", "for_each_batch"]
 
 
@@ -28,7 +28,8 @@ _SEEN = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("
                       T.StructField("loaded_month", T.DateType())])
 
 
-def _utc_month(time: str):
+def utc_month(time: str):
+    """First day of a timestamp's month in UTC, whatever the session's time zone."""
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int")), "month")
 
 
@@ -42,12 +43,12 @@ def new_arrivals(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     result is cached; the caller releases it.
     """
     spark = batch.sparkSession
-    keyed = batch.dropDuplicates(["invoice_id", "loaded_at"]).withColumn("loaded_month", _utc_month("loaded_at"))
-    months = [r["loaded_month"] for r in keyed.select("loaded_month").distinct().collect()]
+    keyed = batch.dropDuplicates(["invoice_id", "loaded_at"]).withColumn("loaded_month", utc_month("loaded_at"))
+    months = [r["loaded_month"] for r in batch.select(utc_month("loaded_at").alias("loaded_month")).distinct().collect()]
     seen = read_log(spark, seen_path, _SEEN, None).where(
         F.col("loaded_month").isin(months) & (F.col(BATCH_COL) != batch_id)).select("invoice_id", "loaded_at")
     fresh = keyed.join(seen, ["invoice_id", "loaded_at"], "left_anti").drop("loaded_month").persist()
-    keys = fresh.select("invoice_id", "loaded_at", _utc_month("loaded_at").alias("loaded_month"))
+    keys = fresh.select("invoice_id", "loaded_at", utc_month("loaded_at").alias("loaded_month"))
     append_batch(keys.hint("rebalance", "loaded_month"), seen_path, batch_id, ["loaded_month"])  # few files for each month
     return fresh
 
