@@ -64,7 +64,8 @@ def fit_elastic_net(X: np.ndarray, y: np.ndarray, alpha: float, l1_ratio: float
     Cyclic coordinate descent on the centred Gram matrix (Friedman, Hastie and
     Tibshirani, 2010). Every few sweeps the current support is solved exactly
     and accepted once it meets the optimality conditions. ``l1_ratio=1`` is
-    the Lasso. Features constant on the training rows keep a zero weight.
+    the Lasso. Features constant on the training rows keep a zero weight. A fit
+    that does not converge raises an error.
     """
     Xc, yc, xm, ym = _center(X, y)
     n, p = Xc.shape
@@ -89,6 +90,8 @@ def fit_elastic_net(X: np.ndarray, y: np.ndarray, alpha: float, l1_ratio: float
                 break
         if largest_step <= tol * (1.0 + float(np.abs(w).max())):
             break
+    else:
+        raise ArithmeticError(f"no optimum within {max_sweeps} sweeps (alpha={alpha}, l1_ratio={l1_ratio})")
     return w, ym - float(xm @ w)
 
 

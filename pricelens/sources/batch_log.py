@@ -32,23 +32,14 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, unique: Seque
     id and those columns; ``None`` leaves that to the caller.
     """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType(), True)])
-    rows = _read_or_empty(spark, path, full)
-    return rows if unique is None else rows.dropDuplicates([BATCH_COL, *unique])
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        rows = spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(full).parquet(path)
         rows.limit(0).collect()
-        return rows
     except AnalysisException as exc:
         if not (exc.getCondition() or "").startswith("PATH_NOT_FOUND"):
             raise
-        return spark.createDataFrame([], schema)
-
-
-SNAPSHOT_DIR = "_snapshot"
-COVERED_COL = "_covered"
+        rows = spark.createDataFrame([], full)
+    return rows if unique is None else rows.dropDuplicates([BATCH_COL, *unique])
 
 
 class CurrentTable:
@@ -57,10 +48,7 @@ class CurrentTable:
     ``upsert`` appends the latest version per key of a batch of arrivals;
     ``read`` returns one row per key, the one with the greatest version. An
     older version never replaces a newer one, and merging batches in any
-    grouping or order gives the same table. ``compact`` writes the current
-    rows as a snapshot so later reads skip the batches it covers. Batch ids
-    must grow with the order of appends (micro-batch ids, or the default
-    clock-based ids of batch upserts).
+    grouping or order gives the same table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
@@ -68,34 +56,27 @@ class CurrentTable:
         self.spark, self.path, self.schema, self.key, self.version = spark, path, schema, key, version
 
     def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
+        """Append the updates of micro-batch ``batch_id``; without one, only versions newer than those the table has.
+
+        Repeating an upsert of a whole table thus adds no rows, while a stream
+        need not look at earlier batches.
+        """
         from pricelens.operators.ingest import latest_versions
 
         batch = latest_versions(updates.select(*self.schema.fieldNames()), self.key, self.version)
+        if batch_id is None:
+            known = self._log().select(F.col(self.key).alias("_known"), F.col(self.version).alias("_since"))
+            batch = batch.join(known, (F.col(self.key) == F.col("_known")) & (F.col(self.version) <= F.col("_since")), "left_anti")
         append_batch(batch, self.path, time.time_ns() if batch_id is None else batch_id)
 
+    def _log(self) -> DataFrame:
+        return read_log(self.spark, self.path, self.schema, None)
+
     def read(self) -> DataFrame:
         from pricelens.operators.ingest import latest_versions
 
-        snapshot_schema = T.StructType([*self.schema.fields, T.StructField(COVERED_COL, T.LongType(), True)])
-        snapshots = _read_or_empty(self.spark, f"{self.path}/{SNAPSHOT_DIR}", snapshot_schema)
-        covered = snapshots.agg(F.coalesce(F.max(COVERED_COL), F.lit(-1).cast("long"))).scalar()
-        snapshot = snapshots.filter(F.col(COVERED_COL) == covered).drop(COVERED_COL)
         # Repeated versions need no separate removal: the latest-version pick collapses them.
-        log = read_log(self.spark, self.path, self.schema, None)
-        newer = log.filter(F.col(BATCH_COL) > covered).drop(BATCH_COL)
-        return latest_versions(snapshot.unionByName(newer), self.key, self.version)
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot covering every batch appended so far.
-
-        Nothing is deleted; reads then use the newest snapshot plus later batches.
-        """
-        log = read_log(self.spark, self.path, self.schema, None)
-        newest = log.agg(F.max(BATCH_COL)).first()[0]
-        if newest is None:
-            return
-        current = self.read()
-        current.write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT_DIR}/{COVERED_COL}={newest}")
+        return latest_versions(self._log().drop(BATCH_COL), self.key, self.version)
 
 
 class SummedTable:
@@ -104,8 +85,6 @@ class SummedTable:
     ``add`` appends one batch's partial sums; ``read`` adds the partials up
     per key (a replayed batch's repeats are dropped by batch id and key).
     Sums merge in any order, so totals do not depend on batch sizes.
-    ``compact`` writes the current totals as a snapshot so later reads only
-    add the batches after it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
@@ -116,26 +95,6 @@ class SummedTable:
     def add(self, partials: DataFrame, batch_id: int) -> None:
         append_batch(partials.select(*self.schema.fieldNames()), self.path, batch_id)
 
-    def _totals(self, rows: DataFrame) -> DataFrame:
-        agg = rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
-        return agg.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-
-    def read(self, last_batch: int | None = None) -> DataFrame:
-        """Current totals, or those up to ``last_batch``."""
-        snapshot_schema = T.StructType([*self.schema.fields, T.StructField(COVERED_COL, T.LongType(), True)])
-        snapshots = _read_or_empty(self.spark, f"{self.path}/{SNAPSHOT_DIR}", snapshot_schema)
-        covered = snapshots.agg(F.coalesce(F.max(COVERED_COL), F.lit(-1).cast("long"))).scalar()
-        snapshot = snapshots.filter(F.col(COVERED_COL) == covered).drop(COVERED_COL)
-        log = read_log(self.spark, self.path, self.schema, self.keys)
-        if last_batch is not None:
-            log = log.filter(F.col(BATCH_COL) <= last_batch)
-        newer = log.filter(F.col(BATCH_COL) > covered).drop(BATCH_COL)
-        return self._totals(snapshot.unionByName(newer))
-
-    def compact(self) -> None:
-        """Write the totals of every batch added so far as a snapshot; batches that arrive meanwhile stay outside it."""
-        log = read_log(self.spark, self.path, self.schema, None)
-        newest = log.agg(F.max(BATCH_COL)).first()[0]
-        if newest is None:
-            return
-        self.read(newest).write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT_DIR}/{COVERED_COL}={newest}")
+    def read(self) -> DataFrame:
+        totals = read_log(self.spark, self.path, self.schema, self.keys).groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+        return totals.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])

@@ -187,40 +187,31 @@ def test_current_table_upserts_are_idempotent_and_order_free(spark):
     assert sorted(table.read().collect()) == sorted(latest_versions(df).collect())
 
 
-def test_compaction_keeps_the_same_current_rows(spark):
+def test_repeated_upserts_store_new_versions_only(spark):
     from pricelens.sources.batch_log import CurrentTable
 
-    rows = _arrivals()
-    df = lines_df(spark, rows)
+    df = lines_df(spark, _arrivals())
     first, second = df.filter("loaded_at < '2024-03-04'"), df.filter("loaded_at >= '2024-03-04'")
-    path = os.path.join(tempfile.mkdtemp(prefix="pricelens-compact-"), "t")
+    path = os.path.join(tempfile.mkdtemp(prefix="pricelens-upsert-"), "t")
     table = CurrentTable(spark, path, schemas.INVOICE_LINES)
-    table.upsert(first, batch_id=1)
-    table.compact()
-    table.upsert(second, batch_id=2)
-    table.upsert(first, batch_id=3)
-    expected = sorted(latest_versions(df).collect())
-    assert sorted(table.read().collect()) == expected
-    table.compact()
-    assert sorted(table.read().collect()) == expected
-    assert len(os.listdir(os.path.join(path, "_snapshot"))) == 2
-
-
-def test_summed_table_compaction_keeps_totals(spark):
+    stored = []
+    for arrivals in (first, df, first, second, df):
+        table.upsert(arrivals)
+        stored.append(spark.read.parquet(path).count())
+    assert stored[0] < stored[1] == stored[-1]
+    assert sorted(table.read().collect()) == sorted(latest_versions(df).collect())
+
+
+def test_totals_count_a_replayed_batch_once(spark):
     from pyspark.sql import types as T
 
     from pricelens.sources.batch_log import SummedTable
 
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType()),
                            T.StructField("v", T.DoubleType())])
-    path = os.path.join(tempfile.mkdtemp(prefix="pricelens-sums-"), "t")
-    table = SummedTable(spark, path, schema, ["k"], ["n", "v"])
-    table.add(spark.createDataFrame([("a", 1, 1.5), ("b", 2, 2.0)], schema), 0)
-    table.add(spark.createDataFrame([("a", 1, 1.5), ("b", 2, 2.0)], schema), 0)  # a replayed batch
-    table.compact()
-    table.add(spark.createDataFrame([("a", 3, 0.5)], schema), 1)
-    assert sorted(table.read().collect()) == [("a", 4, 2.0), ("b", 2, 2.0)]
-    table.compact()
+    table = SummedTable(spark, os.path.join(tempfile.mkdtemp(prefix="pricelens-sums-"), "t"), schema, ["k"], ["n", "v"])
+    for rows, batch in (([("a", 1, 1.5), ("b", 2, 2.0)], 0), ([("a", 1, 1.5), ("b", 2, 2.0)], 0), ([("a", 3, 0.5)], 1)):
+        table.add(spark.createDataFrame(rows, schema), batch)
     assert sorted(table.read().collect()) == [("a", 4, 2.0), ("b", 2, 2.0)]
 
 
@@ -248,22 +239,3 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark,
     run_until_caught_up(for_each_batch(stream, flaky), folders.checkpoint)
     assert crashed == [1]
     assert sorted(table.read().collect()) == sorted(latest_versions(lines_df(spark, rows)).collect())
-
-
-def test_compaction_leaves_out_batches_that_arrive_meanwhile(spark, monkeypatch):
-    from pyspark.sql import types as T
-
-    from pricelens.sources.batch_log import SummedTable
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    table = SummedTable(spark, os.path.join(tempfile.mkdtemp(prefix="pricelens-meanwhile-"), "t"), schema, ["k"], ["n"])
-    table.add(spark.createDataFrame([("a", 1)], schema), 0)
-    read = table.read
-
-    def late_arrival(last_batch=None):
-        table.add(spark.createDataFrame([("a", 10)], schema), 1)
-        return read(last_batch)
-
-    monkeypatch.setattr(table, "read", late_arrival)
-    table.compact()
-    assert read().collect() == [("a", 11)]
