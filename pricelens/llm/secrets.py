@@ -8,6 +8,8 @@ limit depends on the characters that a candidate is made of. Forms that are
 known to be harmless are on an allow-list. Strings without a digit are harmless
 if they read like words: most neighbouring letters of words and compounds form
 pairs that are common in European languages, those of random keys do not.
+Strings too short for the window get a smaller one, and must mix capital and
+small letters with digits without reading like words.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ KINDS = (
     Kind("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+"),
 )
 WINDOW = 20
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}+" % WINDOW
+SHORT_WINDOW, SHORT_ENTROPY = 12, 3.2
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}+" % SHORT_WINDOW
+MIXED = r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9]+$"
 LETTERS = r"^[A-Za-z/_=+-]+$"
 #: Character classes and the bits per character from which a window looks random; the first that fits counts.
 MIN_ENTROPY = (
@@ -105,7 +109,8 @@ def looks_random(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    return F.when(allowed, False).when(value.rlike(LETTERS) & F.forall(_parts(value), reads_like_words), False).otherwise(
+    short = value.rlike(MIXED) & ~reads_like_words(value) & (highest_entropy(value, SHORT_WINDOW) >= SHORT_ENTROPY)
+    return F.when(F.length(value) < WINDOW, short).when(allowed, False).when(value.rlike(LETTERS) & F.forall(_parts(value), reads_like_words), False).otherwise(
         F.exists(_parts(value), lambda part: highest_entropy(part) >= limit))
 
 
@@ -116,9 +121,10 @@ NAMES = [*(k.name for k in KINDS), RANDOM.name]
 def secret_spans(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: all secrets of each whole text, sorted by position.
 
-    Random strings that overlap a fixed form are left out. Null texts have no spans.
+    Random strings that lie within a fixed form are left out; one that reaches
+    beyond it stays whole, so no part of a key is missed. Null texts have no spans.
     """
     found = find_spans(documents.select("doc_id", "text"), (*KINDS, RANDOM))
     fixed = F.filter("spans", lambda s: s["kind"] < len(KINDS))
     return found.select("doc_id", F.filter("spans", lambda s: (s["kind"] < len(KINDS)) | ~F.exists(
-        fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))).alias("spans"))
+        fixed, lambda f: (f["start"] <= s["start"]) & (s["end"] <= f["end"]))).alias("spans"))

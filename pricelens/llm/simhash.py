@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
@@ -93,6 +93,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``documents`` with only the first document (smallest doc_id) of each group of near duplicates."""
-    gone = near_duplicates(documents, shingle_words).where("doc_id <> component_id").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row of each group of near duplicates: that with the smallest doc_id.
+
+    Rows that share a doc_id count as one document. It goes if any of its texts
+    is close to an earlier document; otherwise one row stays, chosen by the hash
+    of its text. Rows without a doc_id are only compared for equal texts, of
+    which one stays.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    gone = (near_duplicates(documents, shingle_words).groupBy("doc_id").agg(F.min("component_id").alias("component"))
+            .where("doc_id <> component").select("doc_id"))
+    kept = documents.join(gone, "doc_id", "left_anti").select(row.alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
+    # Almost every row is alone under its doc_id, so this moves the rows once and drops copies on the way.
+    order = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("digest"))).orderBy("digest")
+    return kept.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")

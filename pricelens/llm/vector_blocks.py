@@ -82,7 +82,7 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, dtype: str,
     kind = np.dtype(dtype)
 
     def unpack(row) -> Block:
-        return Block(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["values"], kind).reshape(-1, row["width"]))
+        return Block(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["values"], kind).reshape(len(row["ids"]) // 8, row["width"]))
 
     def rows(query: Block, best: Best) -> pd.DataFrame:
         found = best.ids < np.iinfo(np.int64).max

@@ -72,6 +72,15 @@ def test_one_document_of_each_group_stays(spark, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_repeated_rows_leave_one_row(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    rows = [(1, text, "a"), (1, text, "a"), (2, "another text", "b"), (2, "quite something else", "b"), (None, "no id", "c"), (None, "no id", "c"),
+            (None, None, "d"), (5, text + " end", "e"), (6, "still new", "f")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, `a.b` string").repartition(4))
+    assert kept.columns == ["doc_id", "text", "a.b"]
+    assert sorted(r[2] for r in kept.collect()) == ["a", "b", "c", "d", "f"]
+
+
 # -- spans -----------------------------------------------------------------
 
 def digits(value):
@@ -170,6 +179,15 @@ def test_random_strings_are_secrets_and_known_forms_are_not(spark):
     assert got == [1, 0, 0, 0, 0]
 
 
+def test_whole_keys_are_found_also_short_ones(spark):
+    # Invented keys: one holds a fixed form, one stands in a fixed form, two are short.
+    long = "Zk3xQ9vLmPw7TRy0123456789abcdef01234567zRt8KqWxYbN2"
+    texts = [f"see {long} there", f"token={long}", "aB3xQ9zLk2Pw8RtY5u", "x9Kq2LmZ7vTb", "iPhone12ProMax", "version2Release", "Zusammenhang12"]
+    got = [[(s["start"], s["end"]) for s in r["spans"] if s["kind"] == 3] for r in secrets.secret_spans(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [[(4, 4 + len(long))], [], [(0, 18)], [(0, 12)], [], [], []]
+    assert secrets.secret_spans(table(spark, texts).limit(0)).count() == 0
+
+
 def test_random_letters_are_secrets_and_compounds_are_not(spark):
     # Invented keys.
     keys = ["qXvTzRkWpLmNbJhGfDsYc", "key is kqzvxwjthbpgmdcyfrnl", "my-key-of-the-service-ZqWvKxTgBpMjRdHcFnLy", "ab QJXKVZWPGHMBTDFCYLNR"]

@@ -40,3 +40,9 @@ def test_few_or_no_candidates(spark, search):
     table = spark.createDataFrame([(0, [1.0, 2.0], 0), (1, [1.0], 0), (None, [1.0, 1.0], 0)], SCHEMA)
     assert [tuple(r)[:3] for r in search(table, table.where("vec_id = 0"), 5).collect()] == [(0, 1, 1)]
     assert search(table.limit(0), table.limit(0), 5).count() == 0
+
+
+@pytest.mark.parametrize("search", [exact_topk, nearest_neighbours])
+def test_vectors_without_components(spark, search):
+    table = spark.createDataFrame([(i, [], 0) for i in range(3)], SCHEMA)
+    assert {tuple(r)[:3] for r in search(table, table.where("vec_id = 0"), 5).collect()} in ({(0, 1, 1), (0, 2, 2)}, set())
