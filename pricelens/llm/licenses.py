@@ -1,13 +1,15 @@
 """Licence notices in texts.
 
-A classifier reads one paragraph at a time: logistic regression over sparse
-word n-grams, with one output per licence family and one for ordinary text.
+A classifier reads one paragraph at a time, with the lines of wrapped text joined
+and comment marks taken off: logistic regression over sparse word n-grams, with
+one output per licence family and one for ordinary text.
 It learns from headings and short standard notices, varied by leaving out words and adding
 names and years, and from a bounded sample of the corpus's own paragraphs. The
 probability from which a family is believed is calibrated on paragraphs that
-were not trained on. A family counts only if the paragraph also shares enough
-word pairs with one of that family's notices. SPDX tags name their licences in
-a fixed form and are read as such.
+were not trained on. Every family is weighed against ordinary text, as a paragraph
+can name several. One counts only if a notice of its own is the closest to the
+paragraph or stands in it complete. SPDX tags name their licences in a fixed
+form and are read as such.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ NOTICES = {
         "GNU General Public License", "GPL License", "License: GPL", "Licensed under the GPL", "GPLv3 License", "License: GPLv3", "GPLv2 License", "License: GPLv2",
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation",
         "You should have received a copy of the GNU General Public License along with this program.",
         "Distributed under the GNU GPL version 2 or later.",
     ),
@@ -51,6 +54,14 @@ NOTICES = {
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     ),
+    "AGPL": (
+        "GNU Affero General Public License", "AGPL License", "License: AGPL", "Licensed under the AGPL", "AGPLv3 License", "License: AGPLv3",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ),
+    "EPL": (
+        "Eclipse Public License", "EPL License", "License: EPL", "Licensed under the EPL",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    ),
     "BSD": (
         "BSD License", "License: BSD", "BSD 3-Clause License", "BSD 2-Clause License", "BSD licensed",
         "Released under the BSD 3-Clause License.",
@@ -99,11 +110,13 @@ FAMILIES = tuple(NOTICES)
 #: Beginnings of SPDX identifiers, the longer ones first, and their families.
 SPDX_FAMILIES = (
     ("licenseref-proprietary", "Proprietary"), ("cc-by-nc-", "CC-BY-NC"), ("cc-by-sa-", "CC-BY-SA"), ("apache-2.0", "Apache-2.0"),
-    ("mpl-2.0", "MPL-2.0"), ("cc-by-", "CC-BY"), ("lgpl-", "LGPL"), ("cc0-", "CC0"), ("gpl-", "GPL"), ("bsd-", "BSD"), ("mit", "MIT"),
+    ("mpl-2.0", "MPL-2.0"), ("cc-by-", "CC-BY"), ("lgpl-", "LGPL"), ("agpl-", "AGPL"), ("epl-", "EPL"), ("cc0-", "CC0"), ("gpl-", "GPL"), ("bsd-", "BSD"), ("mit", "MIT"),
 )
 _ID = r"\(*[\w.+-]+\)*"
 SPDX_TAG = re.compile(rf"SPDX-License-Identifier:\s*({_ID}(?:\s+(?:AND|OR|WITH)\s+{_ID})*)", re.IGNORECASE)
 WORD = re.compile(r"\w+")
+#: Signs that open or close a line of a comment.
+COMMENT = re.compile(r"^\s*(?:#+|//+|/?\*+/?|;+|--+|%+|<!--+|\.\.)\s*|\s*(?:\*+/|--+>)\s*$")
 SAMPLE_PARAGRAPHS = 4_000
 MIN_SHARED = 0.5
 
@@ -137,6 +150,20 @@ def tagged_families(paragraph: str) -> list[str]:
     return list(dict.fromkeys(f for i in ids if (f := next((f for start, f in SPDX_FAMILIES if i.startswith(start)), None))))
 
 
+def split_paragraphs(text: str) -> list[tuple[int, str]]:
+    """Paragraphs with the number of their first line: lines without comment marks, joined until one ends a sentence or is empty."""
+    found, lines, first = [], [], 0
+    for number, line in enumerate(text.split("\n")):
+        line = COMMENT.sub("", line)
+        if line.strip():
+            first = first if lines else number
+            lines.append(line)
+        if lines and (not line.strip() or line.rstrip()[-1] in ".:!?"):
+            found.append((first, " ".join(lines)))
+            lines = []
+    return [*found, (first, " ".join(lines))] if lines else found
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """Weights per n-gram for every family and, last, for ordinary text."""
@@ -151,26 +178,30 @@ class LicenseModel:
         score = np.exp(score - score.max())
         return score / score.sum()
 
-    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
-        """Family, probability and share of word pairs in common with its closest notice; None for other text."""
+    def classify_all(self, paragraph: str) -> list[tuple[str, float, float]]:
+        """Family, probability and share of word pairs in common with its closest notice, the likeliest family first."""
         words = _words(paragraph)
         pairs = set(zip(words, words[1:]))
         if not _near_a_notice(pairs):
-            return None
+            return []
         chance = self.probabilities(words)
-        best = int(chance[:-1].argmax())
-        if chance[best] < self.threshold:
-            return None
-        shared = max(len(pairs & notice) / len(notice) for notice in NOTICE_PAIRS[FAMILIES[best]])
-        return (FAMILIES[best], float(chance[best]), shared) if shared >= MIN_SHARED else None
+        chance = chance[:-1] / (chance[:-1] + chance[-1])
+        shared = [max(len(pairs & notice) / len(notice) for notice in notices) for notices in NOTICE_PAIRS.values()]
+        least = max(MIN_SHARED, max(shared))
+        return [(FAMILIES[i], float(chance[i]), shared[i]) for i in np.argsort(-chance, kind="stable")
+                if shared[i] >= least and chance[i] >= self.threshold]
+
+    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
+        """The likeliest family, as in ``classify_all``; None for other text."""
+        return next(iter(self.classify_all(paragraph)), None)
 
     def notices(self, paragraph: str) -> list[tuple[str, float, float]]:
         """All families that a paragraph names, by tags first, in the form of ``classify``."""
         if "spdx" not in paragraph.lower():
-            return [found] if (found := self.classify(paragraph)) else []
+            return self.classify_all(paragraph)
         tagged = tagged_families(paragraph)
-        found = self.classify(SPDX_TAG.sub(" ", paragraph))
-        return [(f, 1.0, 1.0) for f in tagged] + ([found] if found and found[0] not in tagged else [])
+        found = self.classify_all(SPDX_TAG.sub(" ", paragraph))
+        return [(f, 1.0, 1.0) for f in tagged] + [f for f in found if f[0] not in tagged]
 
 
 def _examples(paragraphs: list[str]) -> tuple[list[list[str]], np.ndarray]:
@@ -204,8 +235,8 @@ def train(paragraphs: list[str], rounds: int = 300) -> LicenseModel:
         slope[-1] = miss.sum(0)
         weights -= slope + 1e-4 * weights
     model = LicenseModel(grams, weights, 0.5)
-    plain = [model.probabilities(_words(p))[:-1].max() for p in (*ORDINARY, *paragraphs[1::2])]
-    return LicenseModel(grams, weights, float(max(0.5, min(0.8, np.quantile(plain, 0.999)))))
+    plain = [(chance[:-1] / (chance[:-1] + chance[-1])).max() for p in (*ORDINARY, *paragraphs[1::2]) for chance in [model.probabilities(_words(p))]]
+    return LicenseModel(grams, weights, float(max(0.5, np.quantile(plain, 0.999))))
 
 
 def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenseModel:
@@ -213,7 +244,8 @@ def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> Lic
 
     One paragraph of each sampled document is taken, drawn by hash of id and
     text, so that copies of a text fill no more than their share; paragraphs
-    that share half of a notice's word pairs are left out.
+    that share half of a notice's word pairs are left out. Of a line longer
+    than 2,000 characters the model learns from the first 2,000.
     """
     lines, draw = F.split("text", "\n"), F.xxhash64("doc_id", "text")
     line = F.substring(F.element_at(lines, (F.pmod(draw, F.size(lines)) + 1).cast("int")), 1, 2000)
@@ -229,10 +261,10 @@ def fit(documents: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> Lic
 
 
 def license_notices(text: Column, model: LicenseModel) -> Column:
-    """Licence paragraphs of each whole text: number from 0, family, probability, similarity. Empty for a null text."""
+    """Licences that each whole text names: number of the paragraph's first line, family, probability, similarity. Empty for a null text."""
     @F.pandas_udf("array<struct<paragraph:int,family:string,probability:double,similarity:double>>")
     def scan(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"paragraph": i, "family": found[0], "probability": found[1], "similarity": found[2]}
-                           for i, p in enumerate((t or "").split("\n")) for found in model.notices(p)] for t in texts], dtype=object)
+                           for i, p in split_paragraphs(t or "") for found in model.notices(p)] for t in texts], dtype=object)
 
     return scan(text)

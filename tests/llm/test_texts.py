@@ -335,6 +335,30 @@ def test_license_headings_tags_and_other_wordings():
     assert {text: [n[0] for n in model.notices(text)] for text in wanted} == wanted
 
 
+def test_wrapped_headers_and_several_licenses():
+    model = licenses.train([])
+    headers = {
+        """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.""": ["GPL"],
+        """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU Affero General Public License as published by
+ * the Free Software Foundation, either version 3 of the License.
+ */""": ["AGPL"],
+        "it under the terms of the GNU General Public License as published by": ["GPL"],
+        "it under the terms of the GNU Lesser General Public License as published by": ["LGPL"],
+        "Eclipse Public License - v 2.0": ["EPL"],
+        "Dual licensed under the MIT license and the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: AGPL-3.0-only": ["AGPL"],
+        "// Licensed under the Apache License,\n// Version 2.0 (the \"License\");": ["Apache-2.0"],
+    }
+    found = {text: sorted({n[0] for _, paragraph in licenses.split_paragraphs(text) for n in model.notices(paragraph)}) for text in headers}
+    assert found == headers
+    assert licenses.split_paragraphs("a\nb.\n\n c \nd") == [(0, "a b."), (3, " c  d")] and licenses.split_paragraphs("") == []
+
+
 def test_digest_of_no_spans_is_that_of_an_empty_string(spark):
     from pricelens.llm import jobs
     row = jobs._span_report(secrets.secret_spans(table(spark, [None])), secrets.NAMES, 3).first()
