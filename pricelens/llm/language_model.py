@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pricelens.llm.words import LOWER, chunks, number_words
 from pricelens.sources.storage import job_folder
 
+#: Text that a task works on at once; each of its words takes up to a hundred bytes meanwhile.
+TEXT_BYTES = 2_000_000
 #: Words with a smaller share of all training text are looked up by a join.
 FREQUENT = 1 << 18
 OWN_SYMBOLS = 1024
@@ -58,7 +60,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarra
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in chunks(batches):
+    for part in chunks(batches, TEXT_BYTES):
         _, codes, words, ending = _words(part.column("text"))
         yield pa.RecordBatch.from_arrays([pa.concat_arrays([words.cast(pa.string()), pa.array([END])]), pa.array(np.append(ending, -1)),
                                           pa.array(np.append(np.bincount(codes, minlength=len(words)), len(part)))], ["word", "ending", "times"])
@@ -148,7 +150,7 @@ def fit(texts: DataFrame) -> LanguageModel:
     vocabulary = Vocabulary(pa.array(frequent["word"], pa.string()), frequent["times"].to_numpy(np.int64), sizes, tokens, int(groups["words"].sum()))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
+        for part in chunks(batches, TEXT_BYTES):
             symbol = vocabulary.symbols(part.column("text"))[1]
             pair, times = np.unique(np.append(0, symbol[:-1]) * SYMBOLS + symbol, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times)], ["pair", "times"])
@@ -181,7 +183,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     table = model.log_probabilities()
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
+        for part in chunks(batches, TEXT_BYTES):
             text, symbol, token, place, words = vocabulary.symbols(part.column("text"))
             met = np.where(place >= 0, vocabulary.times[place], 0)
             raised = np.log10(met + 1.0)[token]

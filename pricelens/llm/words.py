@@ -18,8 +18,8 @@ LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)
 AS_WRITTEN = bytes(range(256))
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with a few megabytes of ``text`` at a time; null texts become empty."""
+def chunks(batches: Iterator[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows with up to ``size`` bytes (or ``CHUNK_BYTES``) of ``text`` at a time; null texts become empty."""
     for batch in batches:
         at = batch.schema.get_field_index("text")
         batch = batch.set_column(at, "text", pc.fill_null(batch.column(at), ""))
@@ -27,7 +27,7 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = 0
         while first < len(batch):
             before = sizes[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(sizes, before + CHUNK_BYTES, side="right")))
+            last = max(first + 1, int(np.searchsorted(sizes, before + (size or CHUNK_BYTES), side="right")))
             yield batch.slice(first, last - first)
             first = last
 
