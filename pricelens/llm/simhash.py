@@ -1,12 +1,13 @@
 """Near-duplicate documents by SimHash and multi-index hashing.
 
-A fingerprint has 64 bits. Two fingerprints that differ in at most two bits
-have a value between them that is at most one bit away from either. So each
-fingerprint enumerates, within each of its segments, the values at most one
-bit away, and is entered in a lookup table under each of them. Fingerprints
-that meet under one value are compared in full and linked. One table value is
-within one bit of 65 fingerprints only, so however many near copies a corpus
-holds, no table entry grows beyond that and no bucket needs a cap.
+A fingerprint has 64 bits in two segments. Of two fingerprints that differ in
+at most two bits, one segment differs in at most one. So each fingerprint is
+entered in a table under the value of each segment, looks up the 33 values at
+most one bit away from its own, and is compared in full with what it finds.
+
+Large groups of near copies share segment values, and comparing all that meet
+there would grow with the square of the group. Such crowded entries are split by
+the other segment, see ``_crowd_links``.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pricelens.sources.storage import reliable_checkpoint
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-SEGMENTS, SEGMENT_BITS = 4, 16
+SEGMENTS, SEGMENT_BITS = 2, 32
+#: Table entries with more fingerprints than this are split by the other segment. The links found are the same.
+CROWDED = 8
 HASH_SEED = 42
 _CHUNK = 1 << 16
 
@@ -54,24 +57,57 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
-def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that join fingerprints at most two bits apart.
+def _ball(value: Column, bits: int) -> Column:
+    """``value`` and all values that differ from it in one of its lowest ``bits`` bits."""
+    return F.array(value, *(value.bitwiseXOR(F.lit(1 << bit if bit < 63 else -(1 << 63))) for bit in range(bits)))
+
+
+def _segments(value: Column, bits: int = 0) -> Column:
+    """Number and value of each segment, and of all values that differ in one of its lowest ``bits`` bits."""
+    def entries(number: int) -> Column:
+        part = F.shiftrightunsigned(value, number * SEGMENT_BITS).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+        return F.transform(_ball(part, bits), lambda v: F.struct(F.lit(number).alias("number"), v.alias("value")))
+
+    return F.flatten(F.array(*map(entries, range(SEGMENTS))))
+
+
+def _close(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
+
+
+def fingerprint_links(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Links ``a``, ``b`` between fingerprints at most two bits apart.
 
     ``fingerprints`` has one row per distinct ``fingerprint`` and its ``node``.
-    Each node is linked to the smallest one that shares a table value with it,
-    which keeps exactly the groups that all close pairs would form.
+    The links form exactly the groups that all close pairs would form.
     """
-    balls = [F.col("fingerprint")] + [
-        F.col("fingerprint").bitwiseXOR(F.lit(1 << (segment * SEGMENT_BITS + bit) if segment * SEGMENT_BITS + bit < 63 else -(1 << 63)))
-        for segment in range(SEGMENTS) for bit in range(SEGMENT_BITS)]
-    table = fingerprints.select("node", "fingerprint", F.explode(F.array(*balls)).alias("value"))
+    place = F.row_number().over(Window.partitionBy("segment").orderBy("node"))
+    # One row more than the limit tells that an entry is crowded; the rest of it need not travel.
+    table = (fingerprints.select(F.explode(_segments(F.col("fingerprint"))).alias("segment"), "node", F.col("fingerprint").alias("found"))
+             .withColumn("place", place).where(F.col("place") <= crowded + 1)
+             .select("segment", F.col("node").alias("other"), "found", (F.col("place") > crowded).alias("crowded")))
+    lookups = fingerprints.select("node", "fingerprint", F.explode(_segments(F.col("fingerprint"), SEGMENT_BITS)).alias("segment"))
+    met = reliable_checkpoint(fingerprints.sparkSession, lookups.join(table, "segment").where(
+        F.col("crowded") | ((F.col("node") != F.col("other")) & _close("fingerprint", "found"))).select("node", "fingerprint", "other", "crowded"))
+    links = met.where(~F.col("crowded")).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    return links.union(_crowd_links(met.where("crowded").select("node", "fingerprint").distinct())).distinct()
+
+
+def _crowd_links(fingerprints: DataFrame) -> DataFrame:
+    """Links between fingerprints that looked up crowded entries.
+
+    Two of them that are close have a value between them that is at most one
+    bit away from either, over both segments. Each is entered under all 65 such
+    values and linked to the smallest node there. No value is that near to more
+    than 65 fingerprints, however many near copies there are.
+    """
+    entered = fingerprints.select("node", "fingerprint", F.explode(_ball(F.col("fingerprint"), 64)).alias("value"))
     first = F.col("members")[0]
-    return (table.groupBy("value").agg(F.sort_array(F.collect_list(F.struct("node", "fingerprint"))).alias("members"))
+    return (entered.groupBy("value").agg(F.sort_array(F.collect_list(F.struct("node", "fingerprint"))).alias("members"))
             .where(F.size("members") > 1)
             .select(first.alias("first"), F.explode("members").alias("other"))
-            .where((F.col("first.node") != F.col("other.node"))
-                   & (F.bit_count(F.col("first.fingerprint").bitwiseXOR(F.col("other.fingerprint"))) <= MAX_BITS))
-            .select(F.col("first.node").alias("a"), F.col("other.node").alias("b")).distinct())
+            .where((F.col("first.node") != F.col("other.node")) & _close("first.fingerprint", "other.fingerprint"))
+            .select(F.col("first.node").alias("a"), F.col("other.node").alias("b")))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -100,10 +136,14 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     of its text. Rows without a doc_id are only compared for equal texts, of
     which one stays.
     """
-    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
-    gone = (near_duplicates(documents, shingle_words).groupBy("doc_id").agg(F.min("component_id").alias("component"))
-            .where("doc_id <> component").select("doc_id"))
-    kept = documents.join(gone, "doc_id", "left_anti").select(row.alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
-    # Almost every row is alone under its doc_id, so this moves the rows once and drops copies on the way.
+    spark = documents.sparkSession
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    # Few ids are of interest here, so that nearly all rows are passed on from where they are read.
+    marked = reliable_checkpoint(spark, near_duplicates(documents, shingle_words).groupBy("doc_id").agg(
+        (F.min("component_id") < F.col("doc_id")).alias("gone"), F.count("*").alias("rows")).where("gone or rows > 1"))
+    alone = documents.where("doc_id is not null").join(marked, "doc_id", "left_anti").select(*columns)
+    repeated = documents.join(marked.where("not gone"), "doc_id", "left_semi").select(*columns).union(documents.where("doc_id is null"))
     order = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("digest"))).orderBy("digest")
-    return kept.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
+    first = (repeated.select(F.struct(*columns).alias("row"), "doc_id", F.xxhash64("text").alias("digest"))
+             .withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*"))
+    return alone.union(first)

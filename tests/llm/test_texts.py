@@ -45,7 +45,8 @@ def test_fingerprints_follow_the_definition(spark, odd):
     assert found == {i: plain_fingerprint(t) for i, t in enumerate(ODD_TEXTS)}
 
 
-def test_fingerprints_at_most_two_bits_apart_are_linked(spark):
+@pytest.mark.parametrize("crowded", [0, 3, 1000])
+def test_fingerprints_at_most_two_bits_apart_are_linked(spark, crowded):
     from pricelens.llm.components import connected_components
     draw = random.Random(1)
     near = [0]
@@ -57,7 +58,7 @@ def test_fingerprints_at_most_two_bits_apart_are_linked(spark):
         for i, a in enumerate(values):
             group[i] = min(group[j] for j, b in enumerate(values) if (a ^ b).bit_count() <= 2)
     rows = [(i, v - (1 << 64) if v >> 63 else v) for i, v in enumerate(values)]
-    links = simhash.fingerprint_links(spark.createDataFrame(rows, "node long, fingerprint long"))
+    links = simhash.fingerprint_links(spark.createDataFrame(rows, "node long, fingerprint long"), crowded)
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert [found.get(i, i) for i in range(len(values))] == group
 
