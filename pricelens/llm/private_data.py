@@ -7,6 +7,11 @@ address, as a share of the information that the address itself carries. It is
 1 for a term that stands nowhere else, and less the fewer different surroundings
 speak for it. Terms at or above ``MIN_DISCLOSURE`` are hidden wherever they
 stand, in every text.
+
+A word that stands once in the corpus stands beside an address by chance as
+often as anywhere else. How often that is, is measured away from all addresses.
+If chance explains more than ``MAX_CHANCE`` of the once-only words beside
+addresses, one surrounding is not taken as evidence.
 """
 
 from __future__ import annotations
@@ -52,6 +57,7 @@ NEAR_CHARACTERS = 60
 #: Each term is taken to stand this many times more where the address is not, which weakens rare terms most.
 UNSEEN = 0.5
 MIN_DISCLOSURE = 0.95
+MAX_CHANCE = 0.2
 
 
 def _row_key() -> Column:
@@ -102,18 +108,32 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     # Counted before the join, so that frequent words arrive as one row from each part of the corpus.
-    terms = (documents.select(F.explode(_words(_plain(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("rows"))
-             .groupBy(F.lower("word").alias("term")).agg(F.sum("rows").alias("everywhere")))
-    corpus = documents.agg(F.sum(F.length("text") / (2 * NEAR_CHARACTERS) + 1).alias("places"))
+    (documents.select(F.explode(_words(_plain(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("rows"))
+     .groupBy(F.lower("word").alias("term")).agg(F.sum("rows").alias("everywhere")).write.parquet(f"{folder}/counts"))
+    terms = spark.read.parquet(f"{folder}/counts")
+    pairs.join(terms, "term").write.parquet(f"{folder}/counted")
+    counted = spark.read.parquet(f"{folder}/counted")
+    corpus = (documents.agg(F.sum(F.length("text") / (2 * NEAR_CHARACTERS) + 1).alias("places"))
+              .join(F.broadcast(_chance(counted, terms, entities))))
     # Disclosure is log2(share * places / entity_rows) / log2(places / entity_rows), written without a division by zero.
     # The share of a term's places that are beside the address is estimated from different surroundings only.
     share = F.col("contexts") / (F.col("contexts") * F.col("everywhere") / F.col("together") + UNSEEN)
     rarity = F.col("entity_rows") / F.col("places")
-    (pairs.join(terms, "term").join(F.broadcast(corpus)).where((rarity < 1) & (share >= F.pow(rarity, F.lit(1 - MIN_DISCLOSURE))))
+    (counted.join(F.broadcast(corpus)).where((rarity < 1) & (share >= F.pow(rarity, F.lit(1 - MIN_DISCLOSURE))))
+     .where((F.col("contexts") > 1) | (F.col("once") * F.col("near_places") <= MAX_CHANCE * F.col("near_once") * (F.col("places") - F.col("near_places"))))
      .select("term").distinct().write.parquet(f"{folder}/terms"))
     return spark.read.parquet(f"{folder}/terms")
 
 
+def _chance(counted: DataFrame, terms: DataFrame, entities: DataFrame) -> DataFrame:
+    """One row: words that stand once in the corpus, beside addresses (``near_once``) and elsewhere (``once``), and ``near_places``."""
+    single = F.col("everywhere") == 1
+    near = counted.where(single).agg(F.count_distinct("term").alias("near_once"))
+    everywhere = terms.where(single).agg(F.count("*").alias("all_once"))
+    places = entities.agg((F.coalesce(F.sum("entity_rows"), F.lit(0)) / 2).alias("near_places"))  # each side of an address is half a place
+    return near.join(everywhere).join(places).select("near_once", (F.col("all_once") - F.col("near_once")).alias("once"), "near_places")
+
+
 def _with_spans(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """``rows``, which have ``text`` and ``row_key``, with the ``spans`` of all personal data, sorted by position."""
     # Spark sends the written terms to all tasks if they are few and else joins by term.

@@ -159,6 +159,17 @@ def test_an_address_seen_once_has_revealing_terms(spark):
     assert all(found[i] == texts[i] for i in range(2, len(texts)))
 
 
+def test_rare_words_beside_an_address_stay_if_they_are_as_common_elsewhere(spark):
+    # Invented words that all stand once, beside addresses seen once and away from them; one name stands by its address in three texts.
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choice("abcdefghijklmnop") for _ in range(9))
+    texts = [" ".join([*(word() for _ in range(40)), f"{word()}@corp.example", *(word() for _ in range(40))]) for _ in range(60)]
+    texts += [f"{word()} Zebulon at zeb@corp.example {word()}" for _ in range(3)]
+    found = {r["doc_id"]: r["text"] for r in private_data.hide_private_data(table(spark, texts)).collect()}
+    assert all(found[i] == re.sub(r"\S+@\S+", "[EMAIL]", texts[i]) for i in range(60))
+    assert all(found[i] == re.sub(r"\S+@\S+", "[EMAIL]", texts[i]).replace("Zebulon", "[TERM]") for i in range(60, 63))
+
+
 def test_entropy_of_sliding_windows(spark):
     from math import log2
     values = ["abcdefghij0123456789", "a" * 30, "a" * 20 + "bcdefghij0123456789xyz", "short"]
