@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with the ids of sampled pieces, which decode to exactly their text."""
+    """All documents with the ids of sampled ``pieces``, which decode to exactly their text; a column of that name is replaced."""
     return docs.withColumn("pieces", pieces.sample_pieces(F.col("doc_id"), F.col("text"), pieces.load_vocabulary()))
 
 

@@ -30,10 +30,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = re.compile(r" *[^ \n]+|\n| +")
+_WORD_START = re.compile(r"(?<=[^ \n])[ \n]")
 RANK_OFFSET = 10.0
 SEED = 7
 BATCH_CHARACTERS = 1_000_000
 _TOP = 45
+#: Conditional probabilities are counted in this many parts.
+_SHARES = 2.0 ** 30
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_END = np.uint64(0x110000)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -120,7 +123,7 @@ def _filtered_lattice(codes: np.ndarray, begins: np.ndarray, vocabulary: Vocabul
         at, value, length = at[known], value[known], length + 1
     start, end, piece = map(np.concatenate, (starts, ends, pieces))
     depth = np.arange(len(codes)) - np.repeat(begins, np.diff(np.append(begins, len(codes))))
-    order = np.argsort(depth[end] * len(codes) + end)
+    order = np.argsort(depth[end] * len(codes) + end, kind="stable")
     start, end, piece = start[order], end[order], piece[order]
     weight = vocabulary.weights[np.maximum(piece, -1)]
 
@@ -133,7 +136,8 @@ def _filtered_lattice(codes: np.ndarray, begins: np.ndarray, vocabulary: Vocabul
         arriving, groups = filtered[start[edges]] + weight[edges], new[low:high] - new[low]
         top = np.maximum.reduceat(arriving, groups)
         filtered[node[low:high]] = top + np.log(np.add.reduceat(np.exp(arriving - np.repeat(top, sizes[low:high])), groups))
-    total = np.cumsum(np.exp(filtered[start] + weight - filtered[end]))
+    # Whole numbers add up without rounding, so that a draw does not depend on the other words of the batch.
+    total = np.cumsum(np.rint(np.exp(filtered[start] + weight - filtered[end]) * _SHARES))
     first, before, after = np.zeros(len(codes), np.int64), np.zeros(len(codes)), np.zeros(len(codes))
     first[node], after[node] = new, total[new + sizes - 1]
     before[node] = np.append(0.0, total)[new]
@@ -150,7 +154,7 @@ def _sample(lattice: _Lattice, begin: np.ndarray, end: np.ndarray, state: np.nda
     """Pieces of all words one after another, and how many each word has. Walks all words back at once."""
     count, node, active, steps = np.zeros(len(end), np.int64), end, np.arange(len(end)), []
     while active.size:
-        target = lattice.before[node] + _uniform(state) * (lattice.after[node] - lattice.before[node])
+        target = lattice.before[node] + 1 + np.floor(_uniform(state) * (lattice.after[node] - lattice.before[node]))
         edge = lattice.first[node]
         late = np.flatnonzero(lattice.total[edge] < target)
         while late.size:
@@ -181,8 +185,11 @@ def _with_bytes(pieces: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray,
     return ids.astype(np.int32), width
 
 
-def encode_texts(keys: list, texts: list[str], vocabulary: Vocabulary, seed: int = SEED) -> list[np.ndarray]:
-    """One sampled encoding of each text; equal keys and texts give equal encodings."""
+def encode_texts(keys: list, texts: list[str], vocabulary: Vocabulary, seed: int = SEED, first: int = 0) -> list[np.ndarray]:
+    """One sampled encoding of each text; equal keys and texts give equal encodings.
+
+    ``first`` is the number of words that stand before each text, if it is part of a longer one.
+    """
     words = [WORD.findall(t) for t in texts]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     index = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
@@ -196,7 +203,7 @@ def encode_texts(keys: list, texts: list[str], vocabulary: Vocabulary, seed: int
         "".join(index).encode("utf-32-le", "surrogatepass"), np.uint32)
     word = np.fromiter(map(index.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
     key = np.array([xxhash.xxh64_intdigest(str(k), seed) for k in keys], np.uint64)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    place = first + np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     state = np.repeat(key, sizes) + (place.astype(np.uint64) + np.uint64(1)) * _MIX[1]
     pieces, count = _sample(_filtered_lattice(codes, begins, vocabulary), begins[word], ends[word], state)
     ids, width = _with_bytes(pieces, vocabulary)
@@ -205,6 +212,17 @@ def encode_texts(keys: list, texts: list[str], vocabulary: Vocabulary, seed: int
     return [ids[a:b] for a, b in zip(ends_at[:-1].tolist(), ends_at[1:].tolist())]
 
 
+def encode_long_text(key, text: str, vocabulary: Vocabulary, seed: int = SEED, size: int = BATCH_CHARACTERS) -> np.ndarray:
+    """The same encoding as by ``encode_texts``, worked out for about ``size`` characters at a time."""
+    found, at, words = [], 0, 0
+    while at < len(text):
+        cut = _WORD_START.search(text, at + size)
+        part = text[at:cut.start() if cut else len(text)]
+        found += encode_texts([key], [part], vocabulary, seed, words)
+        at, words = at + len(part), words + sum(1 for _ in WORD.finditer(part))
+    return np.concatenate(found) if found else np.zeros(0, np.int32)
+
+
 def decode_ids(ids, vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.decoded.__getitem__, ids)).decode("utf-8", "surrogatepass")
 
@@ -218,7 +236,10 @@ def sample_pieces(key: Column, text: Column, vocabulary: Vocabulary, seed: int =
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for keys, texts in batches:
             for part in _parts(texts):
-                yield pd.Series(encode_texts(keys.iloc[part].tolist(), texts.iloc[part].tolist(), vocabulary, seed), dtype=object)
+                rows = list(zip(keys.iloc[part], texts.iloc[part]))
+                short = encode_texts([k for k, _ in rows], [t if len(t) <= BATCH_CHARACTERS else "" for _, t in rows], vocabulary, seed)
+                yield pd.Series([ids if len(t) <= BATCH_CHARACTERS else encode_long_text(k, t, vocabulary, seed)
+                                 for ids, (k, t) in zip(short, rows)], dtype=object)
 
     return F.when(text.isNotNull(), encode(key.cast("string"), F.coalesce(text, F.lit(""))))
 

@@ -288,6 +288,19 @@ def test_cuts_are_drawn_in_proportion_to_their_weight(vocabulary):
         assert abs(got.count(cut) / draws - weight / sum(chances.values())) < 0.02
 
 
+def test_long_texts_are_encoded_part_by_part(spark, nothing, vocabulary):
+    from pyspark.sql import functions as F
+    draw = random.Random(8)
+    texts = [t for t in ODD_TEXTS if t is not None] + ["".join(draw.choice([" ", "  ", "\n", "the", "é", "word", "."]) for _ in range(500)) for _ in range(20)]
+    whole = pieces.encode_texts(list(range(len(texts))), texts, vocabulary)
+    for key, (text, ids) in enumerate(zip(texts, whole)):
+        assert pieces.encode_long_text(key, text, vocabulary, size=70 if len(text) < 5000 else 9000).tolist() == ids.tolist()
+    long = spark.createDataFrame([(1, "some words\n " * 100_000), (2, "short"), (None, None)], "doc_id long, text string").coalesce(1)
+    ids = pieces.sample_pieces(F.col("doc_id"), F.col("text"), vocabulary)
+    assert long.where(~pieces.decode_pieces(ids, vocabulary).eqNullSafe(F.col("text"))).count() == 0
+    assert nothing.select(ids).count() == 0
+
+
 # -- classifiers -----------------------------------------------------------
 
 def test_samples_hold_the_smallest_draws(spark, nothing):
