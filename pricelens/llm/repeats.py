@@ -3,52 +3,66 @@
 Every string of ``length`` bytes that also starts in a document with a smaller
 id is removed. The strings of a document fall into runs with the same smallest
 k-byte hash, so equal strings of two documents always have the same anchor.
-Anchors that occur in one document only, which are most, are sorted out first.
-The runs under the others are gathered by anchor and arrive in order of
-document id. Each batch of them is sorted into an array of its strings, scanned
-against the arrays of earlier batches, and added to them; arrays of similar
-size are merged, so that there are only logarithmically many.
-
-A passage that very many documents share would bring them all under its
-anchors. Under such busy anchors each string travels alone, by its own hash:
-what surrounds the passage differs and spreads out, and of the strings inside
-it every batch of documents hands on only those of its smallest document.
-
-Arrays are sorted by a 64-bit hash of each string, since only equality counts.
+The runs are gathered by anchor and arrive in order of document id. Each batch
+of them is sorted into an array of its strings, scanned against the arrays of
+earlier batches, and added to them; arrays of similar size are merged, so that
+there are only logarithmically many. Arrays are sorted by a 64-bit hash of each
+string; strings with equal hashes are compared byte by byte.
+
+A task keeps the arrays of one anchor only, and at most ``open_strings`` strings
+of it. If an anchor has more, as short common phrases do, the strings that no
+earlier one of the same part equals are written out and compared across parts
+by a second shuffle, each under its own bytes. Of equal runs that are read
+together, only those of the smallest document are sent, so a passage that very
+many documents share does not load the task of its anchor.
+
+Most anchors occur in one document only. A bit set of fixed size keeps their
+runs from being sent. The result does not depend on it: runs that it lets
+through are sorted out under their anchor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.sources.storage import job_folder
 
 LENGTH = 50
 ANCHOR_BYTES = 20
-#: Repeated anchors are passed on as a bit set of this fixed size; a full one only sorts out less.
+#: Places in the bit set of repeated anchors; a full one only sorts out less.
 FILTER_BITS = 1 << 27
 _BITMAP_BITS = 32_768
-#: Anchors in more documents than this are busy. Others may share a place in their bit set, which does no harm.
-BUSY_DOCUMENTS = 10_000
-BUSY_BITS = 1 << 22
+#: Strings of one anchor that a task keeps at once, about 80 bytes each.
+OPEN_STRINGS = 500_000
+HASH_BITS = 64
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 BATCH_BYTES = 4_000_000
 
 
+def _word_places(length: int) -> list[int]:
+    """Where 8-byte words start that together cover ``length`` (8 or more) bytes."""
+    return [*range(0, length - 8, 8), length - 8]
+
+
+def _words(buffer: np.ndarray) -> np.ndarray:
+    """The 8-byte word from each position on."""
+    return np.ndarray((max(len(buffer) - 7, 0),), np.uint64, np.ascontiguousarray(buffer), 0, (1,))
+
+
 def _hashes(buffer: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` (8 or more) bytes from each position on."""
     count = len(buffer) - length + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    words = np.ndarray((len(buffer) - 7,), np.uint64, np.ascontiguousarray(buffer), 0, (1,))
-    value = np.full(count, _ODD[2])
-    for at in [*range(0, length - 8, 8), length - 8]:
+    words, value = _words(buffer), np.full(count, _ODD[2])
+    for at in _word_places(length):
         value = (value ^ words[at:at + count]) * _ODD[0]
         value ^= value >> np.uint64(29)
     value *= _ODD[1]
@@ -110,11 +124,8 @@ def _is_set(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def repeated_anchors(documents: DataFrame, length: int = LENGTH, busy: int = BUSY_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
-    """Bit sets of the anchors that occur in more than one and in more than ``busy`` documents.
-
-    Their sizes are ``FILTER_BITS`` and ``BUSY_BITS`` whatever the corpus.
-    """
+def repeated_anchors(documents: DataFrame, length: int = LENGTH) -> np.ndarray:
+    """Bit set, of ``FILTER_BITS`` places whatever the corpus, of the anchors that occur in more than one document."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, sizes, buffer in _texts(batches):
             runs = _runs(buffer, sizes, length)
@@ -127,112 +138,179 @@ def repeated_anchors(documents: DataFrame, length: int = LENGTH, busy: int = BUS
 
     place = F.pmod("anchor", F.lit(FILTER_BITS)) + 1
     parts = (documents.mapInPandas(count, "anchor long, documents long").groupBy("anchor").agg(F.sum("documents").alias("documents"))
-             .where("documents > 1")
-             .groupBy(F.bitmap_bucket_number(place).alias("part"), (F.col("documents") > busy).alias("busy"))
+             .where("documents > 1").groupBy(F.bitmap_bucket_number(place).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    found = np.zeros((2, FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    found = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
     for part in parts:
-        found[int(part["busy"]), part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
-    return (found[0] | found[1]).ravel(), np.bitwise_or.reduce(found[1].reshape(-1, BUSY_BITS // 8), axis=0)
+        found[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return found.ravel()
+
+
+@dataclass(frozen=True)
+class Strings:
+    """Strings with their hash, document, position in it and bytes (as 8-byte words, one row each)."""
+
+    key: np.ndarray
+    document: np.ndarray
+    start: np.ndarray
+    words: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.key)
+
+    def merge(self, other: Strings) -> Strings:
+        key = np.append(self.key, other.key)
+        order = np.argsort(key)
+        return Strings(key[order], np.append(self.document, other.document)[order], np.append(self.start, other.start)[order],
+                       np.concatenate([self.words, other.words])[order])
 
 
-@dataclass
 class StringIndex:
-    """Sorted arrays of strings (as hashes) with the first document of each, the largest array first."""
-
-    levels: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def add(self, strings: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """Add a batch; tells for each string whether a smaller document has it too."""
-        order = np.lexsort((documents, strings))
-        value, document = strings[order], documents[order]
-        new = np.flatnonzero(np.append(True, value[1:] != value[:-1])[:len(value)])
-        keys, first = value[new], document[new]
-        for level, owners in self.levels:
-            at = np.minimum(np.searchsorted(level, keys), len(level) - 1)
-            first = np.where(level[at] == keys, np.minimum(first, owners[at]), first)
-        seen = np.empty(len(strings), bool)
-        seen[order] = np.repeat(first, np.diff(np.append(new, len(value)))) < document
-        if len(keys):
-            self.levels.append((keys, first))
-        while len(self.levels) > 1 and len(self.levels[-2][0]) < 2 * len(self.levels[-1][0]):
-            (a, b), (c, d) = self.levels.pop(), self.levels.pop()
-            keys, first = np.append(a, c), np.append(b, d)
-            order = np.lexsort((first, keys))
-            keys, first = keys[order], first[order]
-            new = np.append(True, keys[1:] != keys[:-1])
-            self.levels.append((keys[new], first[new]))
+    """Sorted arrays of the strings that no smaller document has, the largest array first.
+
+    Batches arrive in order of document. Different strings with one hash are
+    kept apart: the later one moves on to the next free value, as it does again
+    whenever it is looked up.
+    """
+
+    def __init__(self, length: int = LENGTH):
+        self.places, self.levels = _word_places(length), []
+
+    def __len__(self) -> int:
+        return sum(map(len, self.levels))
+
+    def add(self, buffer: np.ndarray, at: np.ndarray, key: np.ndarray, document: np.ndarray, start: np.ndarray,
+            keep: bool = True) -> np.ndarray:
+        """Tells for each string, at ``at`` in ``buffer``, whether a smaller document has it too; with ``keep``, adds those without."""
+        words, key, seen, todo = _words(buffer), key.copy(), np.zeros(len(at), bool), np.arange(len(at))
+        while len(todo):
+            order = todo[np.argsort(key[todo])]
+            new = np.flatnonzero(np.append(True, key[order[1:]] != key[order[:-1]]))
+            sizes = np.diff(np.append(new, len(order)))
+            group, first = np.repeat(np.arange(len(new)), sizes), np.minimum.reduceat(order, new)
+            owner, several, stored = document[first], sizes > 1, []
+            for level in self.levels:
+                place = np.minimum(np.searchsorted(level.key, key[first]), len(level) - 1)
+                found = np.flatnonzero(level.key[place] == key[first])
+                owner[found], several[found] = level.document[place[found]], True
+                stored.append((found, level.words[place[found]]))
+            shared, other = np.flatnonzero(several[group]), np.zeros(len(order), bool)
+            for column, offset in enumerate(self.places):
+                held = words[at[first] + offset]
+                for found, known in stored:
+                    held[found] = known[:, column]
+                other[shared] |= words[at[order[shared]] + offset] != held[group[shared]]
+            seen[order] = ~other & (owner[group] < document[order])
+            if keep:
+                self._store(order[~other & ~seen[order]], words, at, key, document, start)
+            todo = order[other]
+            key[todo] += np.uint64(1)
         return seen
 
+    def _store(self, some: np.ndarray, words: np.ndarray, at: np.ndarray, key: np.ndarray, document: np.ndarray, start: np.ndarray) -> None:
+        if len(some):
+            self.levels.append(Strings(key[some], document[some], start[some], words[at[some][:, None] + self.places]))
+        while len(self.levels) > 1 and len(self.levels[-2]) < 2 * len(self.levels[-1]):
+            self.levels.append(self.levels.pop().merge(self.levels.pop()))
+
+    def take(self) -> Iterator[pd.DataFrame]:
+        """Empty the index and hand out its strings, with their bytes."""
+        levels, self.levels = self.levels, []
+        for level in levels:
+            width = level.words.shape[1] * 8
+            for i in range(0, len(level), 50_000):
+                part = slice(i, i + 50_000)
+                raw = level.words[part].tobytes()
+                yield pd.DataFrame({"doc_id": level.document[part], "start": level.start[part], "end": 0,
+                                    "string": [raw[j:j + width] for j in range(0, len(raw), width)]})
+
+
+def _scan(batches: Iterator[pd.DataFrame], length: int, open_strings: int, hash_bits: int) -> Iterator[pd.DataFrame]:
+    """Ranges that smaller documents cover, and strings still to be compared, from runs in order of anchor and document."""
+    index, anchor, divided = StringIndex(length), None, False
+    mask = np.uint64((1 << hash_bits) - 1)
+
+    def covered(runs: pd.DataFrame, into: StringIndex, keep: bool) -> pd.DataFrame:
+        buffer = np.frombuffer(b"".join(runs["run"]), np.uint8)
+        sizes = runs["run"].map(len).to_numpy(np.int64)
+        counts = sizes - length + 1
+        row = np.repeat(np.arange(len(runs)), counts)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = (np.cumsum(sizes) - sizes)[row] + place
+        document, start = runs["doc_id"].to_numpy()[row], runs["start"].to_numpy()[row] + place
+        first, last = _stretches(into.add(buffer, at, _hashes(buffer, length)[at] & mask, document, start, keep), row)
+        return pd.DataFrame({"doc_id": document[first], "start": start[first], "end": start[last] + length, "string": None})
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH, busy: int = BUSY_DOCUMENTS) -> DataFrame:
+    for batch in batches:
+        known = batch["end"].to_numpy() > 0
+        yield batch.loc[known, ["doc_id", "start", "end"]].assign(string=None)
+        runs = batch[~known]
+        if runs.empty:
+            continue
+        keys, documents = runs["key"].to_numpy(), runs["doc_id"].to_numpy()
+        going_on = int(np.searchsorted(keys, keys[0], "right")) if keys[0] == anchor else 0
+        last = int(np.searchsorted(keys, keys[-1]))
+        for begin, end in pairwise(sorted({0, going_on, last, len(keys)})):
+            if keys[begin] != anchor and divided:
+                yield from index.take()
+            if keys[begin] != anchor:
+                index, anchor, divided = StringIndex(length), keys[begin] if begin == last else None, False
+            if anchor is None:  # whole anchors; those of one document have nothing to compare
+                new = np.flatnonzero(np.append(True, keys[begin + 1:end] != keys[begin:end - 1]))
+                sizes = np.diff(np.append(new, end - begin))
+                several = documents[begin + new] < documents[begin + new + sizes - 1]
+                yield covered(runs[begin:end][np.repeat(several, sizes)], index, False)
+                continue
+            yield covered(runs[begin:end], index, True)
+            if len(index) > open_strings:
+                yield from index.take()
+                divided = True
+    if divided:
+        yield from index.take()
+
+
+def repeated_spans(documents: DataFrame, length: int = LENGTH, open_strings: int = OPEN_STRINGS, hash_bits: int = HASH_BITS) -> DataFrame:
     """Byte ranges ``start`` to ``end`` (exclusive) of each ``doc_id`` that strings of smaller documents cover; ranges may overlap."""
     spark = documents.sparkSession
-    known = spark.sparkContext.broadcast(repeated_anchors(documents, length, busy))
-
-    def strings_alone(runs: Runs, buffer: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> Iterator[pd.DataFrame]:
-        """Ranges that a smaller document of the batch covers, and all other strings one by one."""
-        run = np.repeat(np.arange(len(runs.start)), runs.count)
-        at = np.arange(len(run)) + (runs.start - np.cumsum(runs.count) + runs.count)[run]
-        string, document = _hashes(buffer, length)[at], runs.document[run]
-        doc_id, start = ids[document], at - offsets[document]
-        seen = StringIndex().add(string, doc_id)
-        first, last = _stretches(seen, run)
-        yield pd.DataFrame({"key": doc_id[first], "doc_id": doc_id[first], "start": start[first], "end": start[last] + length, "run": None})
-        rest = np.flatnonzero(~seen)
-        for i in range(0, len(rest), BATCH_BYTES // 8):
-            part = rest[i:i + BATCH_BYTES // 8]
-            yield pd.DataFrame({"key": string[part].view(np.int64), "doc_id": doc_id[part], "start": start[part], "end": 0, "run": None})
+    repeated = spark.sparkContext.broadcast(repeated_anchors(documents, length))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        repeated, crowded = known.value
         for ids, sizes, buffer in _texts(batches):
             runs, raw, offsets = _runs(buffer, sizes, length), buffer.tobytes(), np.cumsum(sizes) - sizes
-            some, busy_ones = _is_set(repeated, runs.anchor), _is_set(crowded, runs.anchor)
-            some, alone = some & ~busy_ones, some & busy_ones
-            start, document = runs.start[some], runs.document[some]
-            stop = start + runs.count[some] + length - 1
-            yield pd.DataFrame({"key": runs.anchor[some].view(np.int64), "doc_id": ids[document], "start": start - offsets[document],
-                                "end": 0, "run": [raw[a:b] for a, b in zip(start.tolist(), stop.tolist())]})
-            if alone.any():
-                yield from strings_alone(Runs(runs.document[alone], runs.start[alone], runs.count[alone], runs.anchor[alone]),
-                                         buffer, ids, offsets)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = StringIndex()
-        for batch in batches:
-            covered, alone = batch["end"].to_numpy() > 0, batch["run"].isna().to_numpy()
-            yield batch.loc[covered, ["doc_id", "start", "end"]]
-            runs, single = batch[~alone], batch[alone & ~covered]
-            sizes = runs["run"].map(len).to_numpy(np.int64)
-            counts = np.append(sizes - length + 1, np.ones(len(single), np.int64))
-            row = np.repeat(np.arange(len(counts)), counts)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            inside = len(row) - len(single)
-            strings = _hashes(np.frombuffer(b"".join(runs["run"]), np.uint8), length)[
-                (np.cumsum(sizes) - sizes)[row[:inside]] + place[:inside]]
-            doc_id = np.append(runs["doc_id"].to_numpy(np.int64), single["doc_id"].to_numpy(np.int64))
-            start = np.append(runs["start"].to_numpy(np.int64), single["start"].to_numpy(np.int64))
-            seen = index.add(np.append(strings, single["key"].to_numpy(np.int64).view(np.uint64)), doc_id[row])
-            first, last = _stretches(seen, row)
-            yield pd.DataFrame({"doc_id": doc_id[row[first]], "start": start[row[first]] + place[first],
-                                "end": start[row[last]] + place[last] + length})
-
-    return (documents.mapInPandas(gather, "key long, doc_id long, start long, end long, run binary")
-            .repartition("key").sortWithinPartitions("doc_id").mapInPandas(scan, "doc_id long, start long, end long"))
-
-
-def drop_repeats(documents: DataFrame, length: int = LENGTH, busy: int = BUSY_DOCUMENTS) -> DataFrame:
+            some = _is_set(repeated.value, runs.anchor)
+            begin, document = runs.start[some], runs.document[some]
+            end = begin + runs.count[some] + length - 1
+            texts = np.empty(len(begin), object)
+            texts[:] = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+            doc_id, start, equal = ids[document], begin - offsets[document], pd.factorize(texts)[0]
+            smallest = np.full(len(begin), np.iinfo(np.int64).max)
+            np.minimum.at(smallest, equal, doc_id)
+            copy = smallest[equal] < doc_id
+            texts[copy] = None
+            yield pd.DataFrame({"key": np.where(copy, doc_id, runs.anchor[some].view(np.int64)), "doc_id": doc_id, "start": start,
+                                "end": np.where(copy, start + end - begin, 0), "run": texts})
+
+    folder = job_folder(spark, "repeats")
+    (documents.mapInPandas(gather, "key long, doc_id long, start long, end long, run binary")
+     .repartition("key").sortWithinPartitions("key", "doc_id")
+     .mapInPandas(lambda batches: _scan(batches, length, open_strings, hash_bits), "doc_id long, start long, end long, string binary")
+     .write.parquet(folder))
+    found = spark.read.parquet(folder)
+    divided = found.where("string is not null").withColumn("first", F.min("doc_id").over(Window.partitionBy("string")))
+    return found.where("string is null").select("doc_id", "start", "end").union(
+        divided.where("doc_id > first").select("doc_id", "start", F.col("start") + length))
+
+
+def drop_repeats(documents: DataFrame, length: int = LENGTH, open_strings: int = OPEN_STRINGS, hash_bits: int = HASH_BITS) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that remain), ``n_bytes``, ``n_removed`` and ``n_spans`` of each document.
 
     A null text counts as empty. Rows without a doc_id are left out; rows that
-    share a doc_id must share their text.
+    share a doc_id must share their text. ``open_strings`` bounds the memory of a
+    task; neither it nor ``hash_bits``, the bits used of each hash, changes the result.
     """
-    spark = documents.sparkSession
     texts = documents.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    folder = job_folder(spark, "repeats")
-    repeated_spans(texts, length, busy).write.parquet(folder)
-    spans = spark.read.parquet(folder).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = (repeated_spans(texts, length, open_strings, hash_bits)
+             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:

@@ -211,8 +211,8 @@ def test_random_letters_are_secrets_and_compounds_are_not(spark):
 
 # -- repeated passages ---------------------------------------------------------
 
-@pytest.mark.parametrize("busy", [repeats.BUSY_DOCUMENTS, 5])
-def test_repeated_strings_are_removed_as_by_brute_force(spark, nothing, busy):
+@pytest.mark.parametrize("limits", [{}, {"open_strings": 40}, {"hash_bits": 6}, {"open_strings": 40, "hash_bits": 3}])
+def test_repeated_strings_are_removed_as_by_brute_force(spark, nothing, limits):
     draw = random.Random(3)
     base = "".join(draw.choice("abcd é") for _ in range(400))
     texts = [base[(a := draw.randrange(300)):a + draw.randrange(100)] + draw.choice(["", "x", "yy"]) + base[:draw.randrange(90)]
@@ -225,8 +225,14 @@ def test_repeated_strings_are_removed_as_by_brute_force(spark, nothing, busy):
             if first.setdefault(raw[j:j + 50], i) < i:
                 gone[j:j + 50] = b"\1" * 50
         wanted[i] = bytes(b for b, g in zip(raw, gone) if not g), len(re.findall(b"\1+", gone))
-    got = {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in repeats.drop_repeats(table(spark, texts).repartition(5), busy=busy).collect()}
-    assert got == wanted
+    rows_at_once = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for rows in ("10000", "7"):  # few rows at once, so that anchors span several batches
+        spark.conf.set(rows_at_once, rows)
+        try:
+            got = {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in repeats.drop_repeats(table(spark, texts).repartition(5), **limits).collect()}
+        finally:
+            spark.conf.unset(rows_at_once)
+        assert got == wanted
     assert repeats.drop_repeats(nothing).count() == 0
 
 
