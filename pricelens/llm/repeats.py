@@ -24,12 +24,13 @@ through are sorted out under their anchor.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.sources.storage import job_folder
@@ -124,6 +125,21 @@ def _is_set(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside free their shuffle files when they end, not when Spark's driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def repeated_anchors(documents: DataFrame, length: int = LENGTH) -> np.ndarray:
     """Bit set, of ``FILTER_BITS`` places whatever the corpus, of the anchors that occur in more than one document."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,9 +153,11 @@ def repeated_anchors(documents: DataFrame, length: int = LENGTH) -> np.ndarray:
             yield pd.DataFrame({"anchor": value.view(np.int64), "documents": documents_with})
 
     place = F.pmod("anchor", F.lit(FILTER_BITS)) + 1
-    parts = (documents.mapInPandas(count, "anchor long, documents long").groupBy("anchor").agg(F.sum("documents").alias("documents"))
-             .where("documents > 1").groupBy(F.bitmap_bucket_number(place).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    bits = (documents.mapInPandas(count, "anchor long, documents long").groupBy("anchor").agg(F.sum("documents").alias("documents"))
+            .where("documents > 1").groupBy(F.bitmap_bucket_number(place).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    with _shuffles_freed(documents.sparkSession):
+        parts = bits.collect()
     found = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
     for part in parts:
         found[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
@@ -291,10 +309,11 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, open_strings: int
                                 "end": np.where(copy, start + end - begin, 0), "run": texts})
 
     folder = job_folder(spark, "repeats")
-    (documents.mapInPandas(gather, "key long, doc_id long, start long, end long, run binary")
-     .repartition("key").sortWithinPartitions("key", "doc_id")
-     .mapInPandas(lambda batches: _scan(batches, length, open_strings, hash_bits), "doc_id long, start long, end long, string binary")
-     .write.parquet(folder))
+    with _shuffles_freed(spark):
+        (documents.mapInPandas(gather, "key long, doc_id long, start long, end long, run binary")
+         .repartition("key").sortWithinPartitions("key", "doc_id")
+         .mapInPandas(lambda batches: _scan(batches, length, open_strings, hash_bits), "doc_id long, start long, end long, string binary")
+         .write.parquet(folder))
     found = spark.read.parquet(folder)
     divided = found.where("string is not null").withColumn("first", F.min("doc_id").over(Window.partitionBy("string")))
     return found.where("string is null").select("doc_id", "start", "end").union(
