@@ -1,56 +1,68 @@
 """Streaming jobs run over the invoice lines of a data folder until caught up.
 
 Output and progress of a job have a fixed folder per data folder, so the next
-run resumes where the last one stopped.
+run resumes where the last one stopped. New lines must come as new files: a run
+fails if a file that was read before has been replaced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.sources.readers import table_path
 from pricelens.sources.storage import table_folder
 from pricelens.streaming import jobs, price_jumps
-from pricelens.streaming.common import invoice_line_stream
+from pricelens.streaming.common import invoice_line_stream, unreplaced_files
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    # A pattern accepts both a single file and a folder of part files; this one matches the table alone.
-    return invoice_line_stream(spark, table_path(data_dir, "invoice_lines").removesuffix("t") + "[t]")
+@contextmanager
+def _lines(spark: SparkSession, data_dir: str, folders: jobs.StreamFolders) -> Iterator[DataFrame]:
+    path = table_path(data_dir, "invoice_lines")
+    with unreplaced_files(spark, path, folders.table("files_read")):
+        # A pattern accepts both a single file and a folder of part files; this one matches the table alone.
+        yield invoice_line_stream(spark, path.removesuffix("t") + "[t]")
 
 
 def invoice_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the line stream into the current sales table (one row per invoice line)."""
     folders = jobs.StreamFolders(table_folder(spark, "invoice_stream_ingest", data_dir))
-    jobs.ingest_invoice_stream(_stream(spark, data_dir), folders)
+    with _lines(spark, data_dir, folders) as lines:
+        jobs.ingest_invoice_stream(lines, folders)
     return jobs.current_invoice_table(spark, folders)
 
 
 def streaming_weekly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales per product from the line stream, accepting lines up to 28 days late."""
     folders = jobs.StreamFolders(table_folder(spark, "streaming_weekly_product_sales", data_dir))
-    jobs.weekly_product_sales_stream(_stream(spark, data_dir), folders, grace_days=28)
+    with _lines(spark, data_dir, folders) as lines:
+        jobs.weekly_product_sales_stream(lines, folders, grace_days=28)
     return jobs.weekly_product_sales_table(spark, folders)
 
 
 def streaming_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per category from the line stream, accepting lines within three days."""
     folders = jobs.StreamFolders(table_folder(spark, "streaming_daily_category_revenue", data_dir))
-    jobs.daily_category_revenue_stream(_stream(spark, data_dir), folders, accept_days=3)
+    with _lines(spark, data_dir, folders) as lines:
+        jobs.daily_category_revenue_stream(lines, folders, accept_days=3)
     return jobs.daily_category_revenue_table(spark, folders)
 
 
 def streaming_below_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every arriving line sold below its unit cost."""
     folders = jobs.StreamFolders(table_folder(spark, "streaming_below_cost_alerts", data_dir))
-    jobs.below_cost_alert_stream(_stream(spark, data_dir), folders)
+    with _lines(spark, data_dir, folders) as lines:
+        jobs.below_cost_alert_stream(lines, folders)
     return jobs.alerts_table(spark, folders)
 
 
 def streaming_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every arriving line whose list price jumps by more than eight percent from its product's line before."""
     folders = jobs.StreamFolders(table_folder(spark, "streaming_price_jump_alerts", data_dir))
-    price_jumps.price_jump_stream(_stream(spark, data_dir), folders)
+    with _lines(spark, data_dir, folders) as lines:
+        price_jumps.price_jump_stream(lines, folders)
     return price_jumps.price_jumps_table(spark, folders)
 
 

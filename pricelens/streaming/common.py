@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +15,7 @@ from pricelens.sources import schemas
 from pricelens.sources.batch_log import BATCH_COL, append_batch, read_log
 
 __all__ = ["BATCH_COL", "append_batch", "read_log", "invoice_line_stream", "new_arrivals", "micros_before_day", "utc_month",
-           "run_until_caught_up", "for_each_batch"]
+           "run_until_caught_up", "for_each_batch", "unreplaced_files"]
 
 
 def invoice_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,6 +26,38 @@ def invoice_line_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
+_FILES = "path string, size long, changed timestamp"
+
+
+@contextmanager
+def unreplaced_files(spark: SparkSession, path: str, log: str) -> Iterator[None]:
+    """Fail if a file under ``path`` that an earlier run has read was replaced since.
+
+    A stream knows the files it has read by name only and would pass over the
+    new lines without a word. Sizes and times of the files found at the start are
+    added to the folder ``log`` once the run inside has succeeded. A file that is
+    gone is no fault: files that have been read may be moved away.
+    """
+    files = spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("changed"))
+    try:
+        known = spark.read.schema(_FILES).parquet(log)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = spark.createDataFrame([], _FILES)
+    replaced = files.alias("now").join(known.alias("then"), "path").where(
+        "now.size <> then.size or now.changed <> then.changed").select("path").first()
+    if replaced:
+        raise ValueError(f"{replaced['path']} was replaced after its lines had been read; add new lines as new files")
+    yield
+    new = files.join(known, "path", "left_anti").persist()
+    if not new.isEmpty():
+        new.write.mode("append").parquet(log)
+    new.unpersist()
+
+
 _SEEN = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("loaded_at", T.TimestampType()),
                       T.StructField("loaded_month", T.DateType())])
 

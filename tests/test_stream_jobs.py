@@ -117,3 +117,17 @@ def test_streams_do_not_depend_on_arrival_order_or_batches(spark, odd, lines, or
     assert counted == (lines.loaded_at < lines.invoice_date + pd.Timedelta(days=3)).sum()
     assert counted + jobs.dropped_late_lines(spark, daily).first()[0] == len(lines)
     assert jobs.alerts_table(spark, alerts).count() == (lines.selling_price < lines.unit_cost).sum()
+
+
+def test_a_replaced_file_fails_and_a_new_one_is_read(spark, odd, tmp_path):
+    lines = pd.read_parquet(os.path.join(odd, "invoice_lines.parquet")).drop_duplicates("invoice_id")
+    table = tmp_path / "invoice_lines.parquet"
+    table.mkdir()
+    lines[:50].to_parquet(table / "a.parquet")
+    assert stream_jobs.invoice_stream_ingest(spark, str(tmp_path)).count() == 50
+    lines[50:80].to_parquet(table / "b.parquet")
+    assert stream_jobs.invoice_stream_ingest(spark, str(tmp_path)).count() == 80
+    assert stream_jobs.invoice_stream_ingest(spark, str(tmp_path)).count() == 80
+    lines[80:200].to_parquet(table / "a.parquet")
+    with pytest.raises(ValueError, match="a.parquet was replaced"):
+        stream_jobs.invoice_stream_ingest(spark, str(tmp_path))
