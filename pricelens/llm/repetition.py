@@ -56,25 +56,23 @@ def _z(words: np.ndarray, at: int, period: int, room: int, step: int) -> int:
 def _tile(words: np.ndarray, boundary: int, periods: np.ndarray, left: int, right: int) -> Iterator[tuple[int, int, int]]:
     """Period, start and end of the stretches in one tile whose words equal those a period later.
 
-    Two long stretches with a common part repeat themselves at a shorter
-    period, which belongs to another octave. They and their multiples are
-    left out, so a tile never has many.
+    Stretches that also repeat themselves at a divisor of the period belong to
+    another octave. They are left out in every tile that they cross, since a
+    part of one would look like a run of its own. So a tile never has many.
     """
-    found: list[tuple[int, int, int]] = []
-    composite = set()
     while len(periods):
         period, periods = int(periods[0]), periods[1:]
         start = boundary - _z(words, boundary - 1, period, boundary - left, -1)
         end = boundary + _z(words, boundary, period, right - period - boundary, 1)
         if end - start < (MIN_PERIODS - 1) * period:
             continue
-        for other, first, last in found:
-            if min(end + period, last + other) - max(start, first) >= period + other:
-                composite |= {period, other}
-                shorter = np.gcd(period, other)
-                periods = periods[(periods % shorter > 0) | (boundary + periods >= end + period)]
-        found.append((period, start, end))
-    return (one for one in found if one[0] not in composite)
+        divisors = np.arange(1, period // 2 + 1)
+        divisors = divisors[period % divisors == 0].tolist()
+        shorter = next((one for one in divisors if _z(words, start, one, period, 1) == period), None)
+        if shorter is None:
+            yield period, start, end
+        else:  # and so do its multiples
+            periods = periods[(periods % shorter > 0) | (boundary + periods >= end + period)]
 
 
 def _fragments(words: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:

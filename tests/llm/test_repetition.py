@@ -56,6 +56,14 @@ def test_runs_equal_a_plain_search(spark):
         assert [tuple(r) for r in row["runs"]] == plain_runs(words_of(row["text"])), row["text"][:200]
 
 
+def test_a_run_that_ends_anywhere_is_found_once(spark):
+    """Multiples of a short period must not leave parts of the run behind."""
+    texts = [" ".join(str(i % period) for i in range(length)) for period in (1, 2, 3, 5, 6) for length in range(100, 180, 3)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in repetition.find_runs(table).collect():
+        assert [tuple(r) for r in row["runs"]] == plain_runs(row["text"].split()), row["text"]
+
+
 def test_report_names_the_longest_run_and_collapses_the_text(spark):
     texts = some_texts()[:60]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
