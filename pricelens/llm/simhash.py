@@ -87,7 +87,8 @@ def fingerprint_links(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFr
              .withColumn("place", place).where(F.col("place") <= crowded + 1)
              .select("segment", F.col("node").alias("other"), "found", (F.col("place") > crowded).alias("crowded")))
     lookups = fingerprints.select("node", "fingerprint", F.explode(_segments(F.col("fingerprint"), SEGMENT_BITS)).alias("segment"))
-    met = reliable_checkpoint(fingerprints.sparkSession, lookups.join(table, "segment").where(
+    # Spark takes the lookups for as small as the fingerprints alone and would send them all through the driver.
+    met = reliable_checkpoint(fingerprints.sparkSession, lookups.join(table.hint("merge"), "segment").where(
         F.col("crowded") | ((F.col("node") != F.col("other")) & _close("fingerprint", "found"))).select("node", "fingerprint", "other", "crowded"))
     links = met.where(~F.col("crowded")).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
     return links.union(_crowd_links(met.where("crowded").select("node", "fingerprint").distinct())).distinct()
