@@ -63,6 +63,15 @@ def test_fingerprints_at_most_two_bits_apart_are_linked(spark, crowded):
     assert [found.get(i, i) for i in range(len(values))] == group
 
 
+def test_lookups_of_fingerprints_are_not_broadcast(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(simhash, "reliable_checkpoint", lambda session, df: df)
+    links = simhash.fingerprint_links(spark.range(50).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint")))
+    links.collect()
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(spark, nothing):
     text = " ".join(f"word{i}" for i in range(400))
     docs = table(spark, [text, text, text + " end", "quite another text", None])
