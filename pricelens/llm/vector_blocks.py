@@ -103,7 +103,8 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, dtype: str,
             yield rows(query, best)
 
     score_type = "double" if kind.kind == "f" else "long"
-    found = asked.join(dealt, "slice").select("query", "block").mapInPandas(run, f"query_id long, vec_id long, score {score_type}")
+    # The copies are too many to go through the driver, which Spark would try: it takes them for as small as the query blocks alone.
+    found = asked.join(dealt.hint("merge"), "slice").select("query", "block").mapInPandas(run, f"query_id long, vec_id long, score {score_type}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

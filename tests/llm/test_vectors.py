@@ -46,3 +46,11 @@ def test_few_or_no_candidates(spark, search):
 def test_vectors_without_components(spark, search):
     table = spark.createDataFrame([(i, [], 0) for i in range(3)], SCHEMA)
     assert {tuple(r)[:3] for r in search(table, table.where("vec_id = 0"), 5).collect()} in ({(0, 1, 1), (0, 2, 2)}, set())
+
+
+@pytest.mark.parametrize("search", [exact_topk])
+def test_copies_of_queries_are_not_broadcast(spark, vectors, search):
+    table = spark.createDataFrame(vectors, SCHEMA)
+    found = search(table, table.where("vec_id % 20 = 0"), 7)
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
