@@ -173,3 +173,11 @@ def test_validating_an_empty_table(spark, tmp_path):
 
     spark.createDataFrame([], schemas.INVOICE_LINES).write.parquet(str(tmp_path / "invoice_lines.parquet"))
     assert ingest_jobs.invoice_validation_quarantine(spark, str(tmp_path)).count() == 0
+
+
+def test_a_product_with_more_returns_than_sales_does_not_stop_the_report(spark, data_root, monkeypatch):
+    from pricelens.sources import schemas
+
+    prices = spark.createDataFrame([("a__1", "Pipe", 100, 100, -20, -20.0, -2000, -2000.0, 0.0)], schemas.OPTIMIZED)
+    monkeypatch.setattr(pricing_jobs, "current_prices", lambda session, data_dir: prices)
+    assert pricing_jobs.pricing_recommendations(spark, f"{data_root}/sf0.001").count() == 1
