@@ -82,6 +82,20 @@ def test_scenarios_follow_each_product(spark, data_root):
         assert row.profit == pytest.approx((revenue - cost).sum()) and row.base_revenue == pytest.approx((own["base_price"] * own["units_sold"]).sum())
 
 
+def test_quick_strengths_agree_with_exact_fits():
+    draw = np.random.default_rng(5)
+    own = np.column_stack([np.ones(120), draw.normal(size=(120, 3)), np.arange(120) < 30])
+    prices, y = draw.normal(3, 1, size=(120, 40)), draw.normal(size=120)
+    prices[draw.random(prices.shape) < 0.2] = np.nan
+    prices[:30, :10] = np.nan  # the last regressor is constant over the weeks left
+    prices[:, 39] = own[:, 1]  # tells nothing that the regressors do not
+    quick = cross_price.rough_strengths(y, own, prices)
+    assert np.isinf(quick[39]) and np.isfinite(quick[:39]).all()
+    for i in range(39):
+        weeks = ~np.isnan(prices[:, i])
+        assert quick[i] == pytest.approx(abs(cross_price.price_effects(y[weeks], own[weeks], prices[weeks][:, [i]])[1][0]), rel=1e-6)
+
+
 def test_cross_prices_equal_separate_fits(spark, data_root, monkeypatch):
     monkeypatch.setattr(cross_price, "BLOCK_PRODUCTS", 5)
     data_dir = os.path.join(data_root, "sf0.01")
