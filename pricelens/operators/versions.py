@@ -34,19 +34,26 @@ def table_changes(before: DataFrame, after: DataFrame, key: str, amount: str) ->
 
     The versions are compared as multisets of whole rows, null equal to null:
     the order of rows does not matter, the number of copies does. Both must
-    have the same columns.
+    have the same columns. Rows are compared by two 64-bit hashes, so that only
+    these, the key and the amount are shuffled.
     """
     parts = changed_parts(before, after, key)
-    columns = before.columns
-    sides = before.withColumn("side", F.lit(1)).unionByName(after.withColumn("side", F.lit(-1)))
-    near = sides.withColumn("part", _part(key)).join(parts, "part", "left_semi")
-    # Copies of a row add up before the shuffle, so a row repeated very often is no burden.
-    rows = near.groupBy(*columns).agg(F.count_if(F.col("side") == 1).alias("old"), F.count_if(F.col("side") == -1).alias("new"))
-    money = F.col(amount).cast("decimal(18,2)")
-    totals = rows.groupBy(key).agg(
-        F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"), F.count_if(F.col("old") != F.col("new")).alias("different"),
-        F.sum(money * F.col("old")).alias("before"), F.sum(money * F.col("new")).alias("after"))
+    row = F.struct(*before.columns)
+
+    def digests(version: DataFrame, side: int) -> DataFrame:
+        return version.withColumn("part", _part(key)).join(parts, "part", "left_semi").select(
+            key, F.lit(side).cast("long").alias("side"), F.col(amount).cast("decimal(18,2)").alias("money"),
+            F.xxhash64(row).alias("first"), F.xxhash64(F.lit(1), row).alias("second"))
+
+    # Halves of hashes add up to a long for any number of rows; the later version's are taken off again.
+    halves = [half * F.col("side") for name in ("first", "second")
+              for half in (F.shiftright(name, 32), F.col(name).bitwiseAND(F.lit((1 << 32) - 1)))]
+    old, new = F.col("side") == 1, F.col("side") == -1
+    totals = digests(before, 1).union(digests(after.select(*before.columns), -1)).groupBy(key).agg(
+        F.count_if(old).alias("rows_before"), F.count_if(new).alias("rows_after"),
+        F.sum(F.when(old, F.col("money"))).alias("before"), F.sum(F.when(new, F.col("money"))).alias("after"),
+        *(F.sum(half).alias(f"half_{i}") for i, half in enumerate(halves)))
     change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
-    return totals.where("different > 0").select(
+    return totals.where("rows_before <> rows_after or half_0 <> 0 or half_1 <> 0 or half_2 <> 0 or half_3 <> 0").select(
         key, change.alias("change"), "rows_before", "rows_after",
         *(F.coalesce(F.col(side).cast("double"), F.lit(0.0)).alias(f"{amount}_{side}") for side in ("before", "after")))

@@ -82,6 +82,14 @@ def test_scenarios_follow_each_product(spark, data_root):
         assert row.profit == pytest.approx((revenue - cost).sum()) and row.base_revenue == pytest.approx((own["base_price"] * own["units_sold"]).sum())
 
 
+def test_whole_rows_are_not_shuffled_to_compare_versions(spark):
+    old, new = (spark.createDataFrame([(1, 1.0, note)], "key long, amount double, note string") for note in "ab")
+    changes = versions.table_changes(old, new, "key", "amount")
+    assert changes.count() == 1
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(key" in plan and not [row for row in plan.split("\n") if "hashpartitioning(key" in row and "note" in row]
+
+
 def test_quick_strengths_agree_with_exact_fits():
     draw = np.random.default_rng(5)
     own = np.column_stack([np.ones(120), draw.normal(size=(120, 3)), np.arange(120) < 30])
