@@ -283,6 +283,13 @@ def _grow_forest(X: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: i
     return feature, threshold, left, right, value
 
 
+def _between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Thresholds that part neighbouring values."""
+    middle = 0.5 * (low + high)
+    # Neighbouring values can be so close that their midpoint rounds up to the larger one.
+    return np.where(middle >= high, low, middle)
+
+
 def fit_predict_forest(X, y, X_new, n_trees: int, max_depth: int, seed: int) -> np.ndarray:
     """Average of bootstrapped squared-error trees using all features (Breiman, 2001)."""
     rng = np.random.default_rng(seed)
@@ -306,16 +313,72 @@ def fit_predict_forest(X, y, X_new, n_trees: int, max_depth: int, seed: int) ->
 
 
 def fit_predict_boosting(X, y, X_new, n_trees: int, max_depth: int, rate: float) -> np.ndarray:
-    """Squared-error gradient boosting from the mean (Friedman, 2001)."""
-    fitted = np.full(y.size, float(y.mean()))
-    out = np.full(X_new.shape[0], float(y.mean()))
-    ones = np.ones(y.size)
-    order = np.argsort(X, axis=0, kind="stable")
-    for _ in range(n_trees):
-        tree = grow_tree(X, y - fitted, ones, max_depth, order)
-        fitted += rate * predict_tree(tree, X)
-        out += rate * predict_tree(tree, X_new)
-    return out
+    """Squared-error gradient boosting from the mean (Friedman, 2001).
+
+    The trees are those of ``grow_tree``, but all nodes of a level are split at
+    once. Each keeps the common order of rows per feature, in which rows of
+    other nodes count as zero. A node that is not split hands all its rows to
+    its left child. New rows pass through all trees together at the end.
+    """
+    n, p = X.shape
+    order = np.argsort(X, axis=0, kind="stable").T.copy()
+    ranked = np.take_along_axis(X.T, order, axis=1)
+    cut_feature, cut_place = np.nonzero(ranked[:, 1:] > ranked[:, :-1])
+    cut_value = ranked[cut_feature, cut_place]
+    cuts, flat, by_first = cut_feature * n + cut_place, order.ravel(), order[0]
+    columns = np.ascontiguousarray(X.T)
+    levels = max_depth if cuts.size else 0
+    rows, slots = np.arange(n), np.arange(2 ** levels)
+    start = float(y.mean())
+    fitted = np.full(n, start)
+    nodes = np.zeros((n_trees, levels + 1, n), dtype=np.int64)
+    chosen = np.full((n_trees, levels, slots.size), -1)
+    values = np.zeros((n_trees, slots.size))
+    entry = np.ones(n, dtype=complex) * 1j  # as complex numbers, residuals and rows are summed in one pass
+    for tree in range(n_trees):
+        rest = y - fitted
+        entry.real = rest
+        node = nodes[tree, 0]
+        for depth in range(levels):
+            k = 2 ** depth
+            by_node = np.zeros(n * k, dtype=complex)
+            by_node[rows * k + node] = entry
+            sums = by_node.reshape(n, k).take(flat, axis=0).reshape(p, n, k).cumsum(axis=1)
+            total_s, total_w = sums[0, -1].real, sums[0, -1].imag
+            at_cuts = sums.reshape(p * n, k).take(cuts, axis=0)
+            gain, left_w = at_cuts.real.copy(), at_cuts.imag.copy()
+            right_s, right_w = total_s - gain, total_w - left_w
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain *= gain
+                gain /= left_w
+                right_s *= right_s
+                right_s /= right_w
+                gain += right_s
+                off = rest - (total_s / total_w).take(node)
+            np.putmask(gain, left_w * right_w == 0, -np.inf)
+            best = gain.argmax(axis=0)
+            split = (gain[best, slots[:k]] > -np.inf) & (np.bincount(node, off * off, k) > 1e-12)
+            chosen[tree, depth, :k] = np.where(split, best, -1)
+            limit = np.where(split, cut_value.take(best), np.inf)
+            x = columns.take((cut_feature.take(best) * n).take(node) + rows)
+            node = np.add(2 * node, x > limit.take(node), out=nodes[tree, depth + 1])
+        leaf = node.take(by_first)
+        grouped = leaf.argsort(kind="stable")
+        counts = np.bincount(leaf, minlength=slots.size)
+        padded = np.zeros(n + slots.size)  # a zero before each leaf's rows, so that no leaf is empty
+        padded[rows + 1 + leaf.take(grouped)] = rest.take(by_first.take(grouped))
+        values[tree] = np.add.reduceat(padded, counts.cumsum() - counts + slots) / np.maximum(counts, 1)
+        fitted += rate * values[tree].take(node)
+    trees, new_rows = np.arange(n_trees)[:, None], np.arange(len(X_new))
+    at = np.zeros((n_trees, len(X_new)), dtype=np.int64)
+    for depth in range(levels):
+        cut = chosen[:, depth, :2 ** depth]
+        low, feature = cut_value[cut], cut_feature[cut]
+        x = columns[feature]
+        later = (nodes[:, depth, None] == slots[:2 ** depth, None]) & (x > low[:, :, None])
+        threshold = np.where(cut < 0, np.inf, _between(low, np.where(later, x, np.inf).min(axis=2)))
+        at = 2 * at + (X_new[new_rows, feature[trees, at]] > threshold[trees, at])
+    return np.vstack([np.full(len(X_new), start), rate * values[trees, at]]).sum(axis=0)
 
 
 def fit_predict(model: str, X_train, y_train, X_test, params: dict):

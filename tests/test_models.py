@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -96,6 +97,33 @@ def test_forest_level_growth_matches_single_tree_growth():
     assert np.allclose(value[node], estimators.predict_tree(tree, X_new))
 
 
+def _boosted_tree_by_tree(X, y, X_new, n_trees, max_depth, rate):
+    fitted, out = np.full(len(y), y.mean()), np.full(len(X_new), y.mean())
+    for _ in range(n_trees):
+        tree = estimators.grow_tree(X, y - fitted, np.ones(len(y)), max_depth)
+        fitted += rate * estimators.predict_tree(tree, X)
+        out += rate * estimators.predict_tree(tree, X_new)
+    return out
+
+
+def test_boosting_gives_the_trees_grown_one_by_one_in_less_time():
+    rng = np.random.default_rng(11)
+    X = np.column_stack([rng.normal(size=(230, 5)), rng.integers(0, 2, 230), rng.integers(0, 12, (230, 2))]).astype(float)
+    y = np.sin(2 * X[:, 0]) + X[:, 5] + rng.normal(0, 0.3, 230)
+    X_new = X[rng.integers(0, 230, 60)] + rng.normal(0, 0.01, (60, 8))
+
+    def seconds(fit):
+        begun = time.process_time()
+        fit(X, y, X_new, 100, 3, 0.05)
+        return time.process_time() - begun
+
+    for rows in (1, 2, 9, 230):
+        for target in (y[:rows], np.ones(rows)):
+            assert np.array_equal(estimators.fit_predict_boosting(X[:rows], target, X_new, 100, 3, 0.05),
+                                  _boosted_tree_by_tree(X[:rows], target, X_new, 100, 3, 0.05))
+    assert min(seconds(estimators.fit_predict_boosting) for _ in range(3)) < 0.6 * min(seconds(_boosted_tree_by_tree) for _ in range(3))
+
+
 def _panel_pdf(products: dict[str, tuple[float, int]], seed=1) -> pd.DataFrame:
     rng = np.random.default_rng(seed)
     frames = []
