@@ -182,105 +182,83 @@ def predict_tree(tree, X: np.ndarray) -> np.ndarray:
 def _grow_forest(X: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: int):
     """Grow all trees of a forest together, one depth level at a time.
 
-    ``weights[t, i]`` is how often row i is in tree t's bootstrap sample. At
-    each level the sampled (tree, row) instances are ordered by node and, per
-    feature, by value (a stable radix sort of presorted instances), so running
-    sums within each node give the squared-error reduction of every threshold
-    of every node of every tree in a few array passes.
+    ``weights[t, i]`` is how often row i is in tree t's bootstrap sample. The
+    sampled (tree, row) instances are kept in one order per feature, by node
+    and then by value. Running sums within each node give the squared-error
+    reduction of every threshold of every node of every tree in a few array
+    passes, and a split parts its node's instances without sorting them again.
     """
-    n_trees, _ = weights.shape
-    n_features = X.shape[1]
     tree_of, row_of = np.nonzero(weights)
     w = weights[tree_of, row_of].astype(float)
-    yv = y[row_of]
-    wy = w * yv
-    inst_x = [X[row_of, f] for f in range(n_features)]
-    presorted = [np.argsort(inst_x[f], kind="stable") for f in range(n_features)]
-    node = tree_of.copy()
-    feature = np.full(n_trees, -1, dtype=np.int64)
-    threshold = np.zeros(n_trees)
-    left = np.full(n_trees, -1, dtype=np.int64)
-    right = np.full(n_trees, -1, dtype=np.int64)
-    value = np.bincount(node, wy, n_trees) / np.bincount(node, w, n_trees)
-    lo, hi = 0, n_trees
-    for _ in range(max_depth):
-        k = hi - lo
-        in_level = (node >= lo) & (node < hi)
-        if not in_level.any():
+    wy = w * y[row_of]
+    wyy = wy * y[row_of]
+    both = w + 1j * wy  # as complex numbers, weights and targets are summed in one pass
+    instance = np.zeros(weights.shape, dtype=np.int64)
+    instance[tree_of, row_of] = np.arange(w.size)
+    orders = [instance[:, ranked].take(np.flatnonzero(weights[:, ranked]))
+              for ranked in np.argsort(X, axis=0, kind="stable").T]
+    values = X.T[:, row_of]
+    alive, node, counts = np.arange(w.size), tree_of, np.bincount(tree_of)
+    levels, known = [], 0
+    for depth in range(max_depth + 1):
+        k = counts.size
+        known += k
+        total_w, total_s = np.bincount(node, w[alive], k), np.bincount(node, wy[alive], k)
+        feature, threshold, left, right = np.full(k, -1), np.zeros(k), np.full(k, -1), np.full(k, -1)
+        levels.append((feature, threshold, left, right, total_s / total_w))
+        if depth == max_depth:
             break
-        # Instances of finished leaves sort last and are ignored.
-        local = np.where(in_level, node - lo, k).astype(np.uint16 if k < 65535 else np.int64)
-        total_w = np.bincount(local, w, k + 1)[:k]
-        total_s = np.bincount(local, wy, k + 1)[:k]
-        total_ss = np.bincount(local, wy * yv, k + 1)[:k]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            impurity = total_ss / total_w - (total_s / total_w) ** 2
-        best_gain = np.full(k, -np.inf)
-        best_feature = np.full(k, -1, dtype=np.int64)
-        best_threshold = np.zeros(k)
-        for f in range(n_features):
-            by_node = local[presorted[f]]
-            ranked = np.argsort(by_node, kind="stable")
-            n_kept = int(np.count_nonzero(by_node < k))
-            order = presorted[f][ranked[:n_kept]]
-            s_node = by_node[ranked[:n_kept]].astype(np.int64)
-            s_x = inst_x[f][order]
-            s_w, s_wy = w[order], wy[order]
-            cum_w = np.cumsum(s_w)
-            cum_s = np.cumsum(s_wy)
-            starts = np.flatnonzero(np.r_[True, s_node[1:] != s_node[:-1]])
-            lengths = np.diff(np.r_[starts, s_node.size])
-            base_w = np.repeat(cum_w[starts] - s_w[starts], lengths)
-            base_s = np.repeat(cum_s[starts] - s_wy[starts], lengths)
-            left_w, left_s = cum_w - base_w, cum_s - base_s
-            seg_w, seg_s = total_w[s_node], total_s[s_node]
-            right_w, right_s = seg_w - left_w, seg_s - left_s
-            nxt_x = np.r_[s_x[1:], np.inf]
-            same = np.r_[s_node[1:] == s_node[:-1], False]
-            valid = same & (nxt_x > s_x) & (right_w > 1e-12)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = np.where(valid, left_s ** 2 / left_w + right_s ** 2 / right_w, -np.inf)
-            seg_best = np.maximum.reduceat(gain, starts)
-            hits = np.flatnonzero(gain == np.repeat(seg_best, lengths))
-            segs, first = np.unique(s_node[hits], return_index=True)
-            pos = hits[first]
-            top = gain[pos]
+        starts = counts.cumsum() - counts
+        last, place = starts + counts - 1, np.repeat(np.arange(k), counts)
+        all_w, all_s = total_w.take(place), total_s.take(place)
+        gains, best_gain = [], np.full(k, -np.inf)
+        for f, order in enumerate(orders):
+            entry = both.take(order)
+            sums = entry.cumsum()
+            sums -= np.repeat(sums[starts] - entry[starts], counts)
+            left_w, gain = sums.real.copy(), sums.imag.copy()
+            right_w, right_s = all_w - left_w, all_s - gain
+            right_w[last] = 1.0
+            gain *= gain
+            gain /= left_w
+            right_s *= right_s
+            right_s /= right_w
+            gain += right_s
+            x = values[f].take(order)
+            gain[np.flatnonzero(x[1:] == x[:-1])] = -np.inf
+            gain[last] = -np.inf
+            gains.append(gain)
+            top = np.maximum.reduceat(gain, starts)
             # A later feature must beat the best so far by more than rounding noise.
-            so_far = best_gain[segs]
-            margin = np.where(np.isfinite(so_far), 1e-12 * np.abs(so_far), 0.0)
-            better = top > so_far + margin
-            segs, pos, top = segs[better], pos[better], top[better]
-            best_gain[segs] = top
-            best_feature[segs] = f
-            cut = 0.5 * (s_x[pos] + nxt_x[pos])
-            # Neighbouring values can be so close that their midpoint rounds up to the larger one.
-            best_threshold[segs] = np.where(cut >= nxt_x[pos], s_x[pos], cut)
-        split = np.isfinite(best_gain) & (impurity > 1e-12)
-        chosen = np.flatnonzero(split)
-        if chosen.size == 0:
+            better = top > best_gain + np.where(np.isfinite(best_gain), 1e-12 * np.abs(best_gain), 0.0)
+            best_gain[better], feature[better] = top[better], f
+        feature[np.bincount(node, wyy[alive], k) / total_w - (total_s / total_w) ** 2 <= 1e-12] = -1
+        split = np.flatnonzero(feature >= 0)
+        if split.size == 0:
             break
-        child_left = hi + 2 * np.arange(chosen.size)
-        n_new = 2 * chosen.size
-        feature = np.concatenate([feature, np.full(n_new, -1, dtype=np.int64)])
-        threshold = np.concatenate([threshold, np.zeros(n_new)])
-        left = np.concatenate([left, np.full(n_new, -1, dtype=np.int64)])
-        right = np.concatenate([right, np.full(n_new, -1, dtype=np.int64)])
-        feature[lo + chosen] = best_feature[chosen]
-        threshold[lo + chosen] = best_threshold[chosen]
-        left[lo + chosen] = child_left
-        right[lo + chosen] = child_left + 1
-        moving = np.flatnonzero(in_level)
-        moving = moving[feature[node[moving]] >= 0]
-        at = node[moving]
-        goes_left = X[row_of[moving], feature[at]] <= threshold[at]
-        node[moving] = np.where(goes_left, left[at], right[at])
-        size = hi + n_new
-        sums_w = np.bincount(node, w, size)
-        sums_s = np.bincount(node, wy, size)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            value = np.concatenate([value, (sums_s / sums_w)[hi:size]])
-        lo, hi = hi, size
-    return feature, threshold, left, right, value
+        for f in np.unique(feature[split]):
+            hits = np.flatnonzero(gains[f] == np.where(feature == f, best_gain, np.nan).take(place))
+            hits = hits[np.unique(place[hits], return_index=True)[1]]
+            threshold[feature == f] = _between(values[f, orders[f][hits]], values[f, orders[f][hits + 1]])
+        child = np.full(k, -1)
+        child[split] = 2 * np.arange(split.size)
+        left[split], right[split] = known + child[split], known + child[split] + 1
+        moving = np.flatnonzero(child.take(node) >= 0)
+        alive, node = alive.take(moving), node.take(moving)
+        goes_right = values[feature.take(node), alive] > threshold.take(node)
+        node = child.take(node) + goes_right
+        side = np.full(w.size, -1, dtype=np.int8)
+        side[alive] = goes_right
+        counts = np.bincount(node, minlength=2 * split.size)
+        starts = counts.cumsum() - counts
+        # Nodes hold the same instances in every order, so each side goes to the same places in all of them.
+        places = [np.repeat(starts[s::2], counts[s::2]) + _numbered(counts[s::2]) for s in (0, 1)]
+        for f, order in enumerate(orders):
+            moved = side.take(order)
+            orders[f] = np.empty(alive.size, dtype=np.int64)
+            for s in (0, 1):
+                orders[f][places[s]] = order.take(np.flatnonzero(moved == s))
+    return tuple(map(np.concatenate, zip(*levels)))
 
 
 def _between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -290,6 +268,11 @@ def _between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.where(middle >= high, low, middle)
 
 
+def _numbered(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... within each of the consecutive groups of these sizes."""
+    return np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
+
+
 def fit_predict_forest(X, y, X_new, n_trees: int, max_depth: int, seed: int) -> np.ndarray:
     """Average of bootstrapped squared-error trees using all features (Breiman, 2001)."""
     rng = np.random.default_rng(seed)
